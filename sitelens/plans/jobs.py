@@ -20,7 +20,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.operators import cleaning, proximity, shortlist, zones
+from sitelens.operators import cleaning, proximity, raster, reports, scenes, shortlist, zones
 from sitelens.sources import files
 from sitelens.sources.tables import (
     read_band_tiles,
@@ -161,6 +161,173 @@ def sites_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str) -> Dat
     return files.read_csv(spark, path, files.all_text_schema(text.columns))
 
 
+# --------------------------------------------------------------------------
+# Imagery
+# --------------------------------------------------------------------------
+
+IMAGERY_CANDIDATES = "imagery_candidates"
+CROP_ATTEMPTS = "crop_attempts"
+ATTEMPT_SCORES = "attempt_scores"
+CHOSEN_SCENES = "chosen_scenes"
+CHIPS = "chips"
+PREVIEWS = "previews"
+MANIFEST = "manifest"
+MANIFEST_JSON = "manifest_json"
+
+MANIFEST_COLUMNS = ["site_id", "facility_name", "state", "slug", "lat", "lon", "buffer_m"] + [
+    f"{p}_{c}" for p in ("before", "after") for c in ("status", "item_id", "date", "cloud_cover")]
+
+ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
+
+
+def iso_utc(ts, spark: SparkSession):
+    """ISO-8601 UTC text of a timestamp, whatever the session time zone."""
+    tz = spark.conf.get("spark.sql.session.timeZone", "UTC")
+    return F.date_format(F.to_utc_timestamp(ts, tz), ISO_UTC_FORMAT)
+
+
+def build_manifest(spark: SparkSession, shortlist_df: DataFrame, requests: DataFrame,
+                   chosen: DataFrame, status: DataFrame, usable: DataFrame) -> DataFrame:
+    """One row per shortlisted site with before_* and after_* outcome fields."""
+    scene_info = usable.select("scene_id", "datetime", "cloud_cover")
+    per_request = (status.join(chosen.select("site_id", "period", "scene_id"),
+                               ["site_id", "period"], "left")
+                   .join(scene_info, "scene_id", "left")
+                   .select("site_id", "period", "status",
+                           F.col("scene_id").alias("item_id"),
+                           iso_utc(F.col("datetime"), spark).alias("date"),
+                           "cloud_cover"))
+    fields = []
+    for period in ("before", "after"):
+        for c in ("status", "item_id", "date", "cloud_cover"):
+            fields.append(F.max(F.when(F.col("period") == period, F.col(c))).alias(f"{period}_{c}"))
+    pivoted = per_request.groupBy("site_id").agg(*fields)
+    sites = (requests.select("site_id", "slug", "buffer_m").dropDuplicates(["site_id"])
+             .join(shortlist_df.select("site_id", "rank", "facility_name", "state", "lat",
+                                       F.col("long").alias("lon")), "site_id"))
+    return sites.join(pivoted, "site_id", "left").orderBy("rank").select(*MANIFEST_COLUMNS)
+
+
+@dataclass
+class ImageryResult:
+    manifest_path: str
+    chips_path: str
+    previews_path: str
+
+
+def run_imagery_job(spark: SparkSession, data_dir: str, clean_path: str, shortlist_path: str,
+                    out_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> ImageryResult:
+    """Shortlist to quality-checked chips, previews and the manifest.
+
+    Small intermediate relations (candidates, attempts, scores, choices) are
+    written once and read back, which cuts the lineage before the pixel work
+    and lets later steps reuse them without recomputing the scene search.
+    """
+    clean = spark.read.parquet(clean_path)
+    top = read_shortlist_csv(spark, shortlist_path)
+    tiles = read_band_tiles(spark, data_dir)
+    usable = scenes.usable_scenes(read_scenes(spark, data_dir))
+    requests = scenes.shortlisted_requests(top, clean)
+    ranked = scenes.least_cloudy(scenes.scene_matches(requests, usable))
+    candidates = (scenes.candidate_scenes(requests, ranked)
+                  .join(requests.select("site_id", "period", "lat", "long"), ["site_id", "period"]))
+    files.write_table(candidates, out(out_dir, IMAGERY_CANDIDATES))
+    candidates = spark.read.parquet(out(out_dir, IMAGERY_CANDIDATES))
+
+    files.write_table(raster.crop_attempts(candidates, tiles, size), out(out_dir, CROP_ATTEMPTS))
+    attempts = spark.read.parquet(out(out_dir, CROP_ATTEMPTS))
+    files.write_table(raster.attempt_scores(attempts, tiles, size), out(out_dir, ATTEMPT_SCORES))
+    scores = spark.read.parquet(out(out_dir, ATTEMPT_SCORES))
+    files.write_table(raster.choose_scene(raster.settle_buffer(scores), candidates),
+                      out(out_dir, CHOSEN_SCENES))
+    chosen = spark.read.parquet(out(out_dir, CHOSEN_SCENES))
+
+    chips = raster.chosen_chips(chosen, attempts, tiles, size).withColumn("nodata", F.lit(0))
+    files.write_table(chips, out(out_dir, CHIPS), partition_by=["period"])
+    previews = raster.chip_previews(spark.read.parquet(out(out_dir, CHIPS)))
+    files.write_table(previews, out(out_dir, PREVIEWS))
+
+    status = raster.chip_status(requests, chosen)
+    manifest = build_manifest(spark, top, requests, chosen, status, usable)
+    files.write_table(manifest.coalesce(1), out(out_dir, MANIFEST))
+    written = spark.read.parquet(out(out_dir, MANIFEST))
+    # The manifest has at most n rows; absent fields are left out of the JSON.
+    files.write_json_lines(written.coalesce(1), out(out_dir, MANIFEST_JSON), keep_nulls=False)
+    return ImageryResult(out(out_dir, MANIFEST), out(out_dir, CHIPS), out(out_dir, PREVIEWS))
+
+
+# --------------------------------------------------------------------------
+# Publishing
+# --------------------------------------------------------------------------
+
+DOCS = "docs"
+FEATURE_COLLECTION_OPEN = '{"type":"FeatureCollection","features":['
+FEATURE_COLLECTION_CLOSE = "]}"
+
+
+@dataclass
+class PublishResult:
+    docs_path: str
+    counts: dict
+
+
+def run_publish_job(spark: SparkSession, scored_path: str, coverage_path: str,
+                    manifest_path: str, previews_path: str, out_dir: str) -> PublishResult:
+    """GeoJSON, state summary, quality report and copies of manifest and previews."""
+    docs = out(out_dir, DOCS)
+    scored = spark.read.parquet(scored_path)
+    features = files.reject_non_finite(reports.facilities_features(scored))
+    files.write_json_document(reports.feature_json(features), out(docs, "facilities.geojson"),
+                              FEATURE_COLLECTION_OPEN, FEATURE_COLLECTION_CLOSE, "site_id",
+                              empty=FEATURE_COLLECTION_OPEN + FEATURE_COLLECTION_CLOSE)
+    summary = files.reject_non_finite(reports.state_summary(scored))
+    summary_json = summary.select("rank", F.to_json(F.struct(*summary.columns),
+                                                    {"ignoreNullFields": "false"}).alias("json"))
+    files.write_json_document(summary_json, out(docs, "state_summary.json"), "[", "]", "rank",
+                              empty="[]")
+    coverage = spark.read.parquet(coverage_path)
+    report = files.reject_non_finite(reports.quality_report(scored, coverage))
+    document = reports.quality_document(report)
+    (document.select(F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"})
+                     .alias("value"))
+     .coalesce(1).write.mode("overwrite").text(out(docs, "quality_report.json")))
+    manifest = spark.read.parquet(manifest_path)
+    files.write_json_lines(manifest.coalesce(1), out(docs, "manifest.json"), keep_nulls=False)
+    files.write_table(spark.read.parquet(previews_path), out(docs, "previews"))
+    counts_df = reports.export_counts(scored, manifest)
+    files.write_table(counts_df.coalesce(1), out(out_dir, "export_counts"))
+    counts = spark.read.parquet(out(out_dir, "export_counts")).first().asDict()
+    return PublishResult(docs, counts)
+
+
+# --------------------------------------------------------------------------
+# Whole refresh
+# --------------------------------------------------------------------------
+
+def refresh_all(spark: SparkSession, data_dir: str, out_dir: str,
+                size: int = raster.DEFAULT_CHIP_SIZE) -> dict:
+    """Run every stage in dependency order, replacing each output whole.
+
+    A rerun after a stop at any point rewrites every output from its inputs,
+    so the folder ends with exactly the outputs of one complete run.
+    """
+    clean = run_clean_job(spark, data_dir, out_dir)
+    zone_result = run_zones_job(spark, data_dir, out_dir)
+    prox = run_proximity_job(spark, clean.clean_path, zone_result.zones_path, out_dir)
+    shortlist_path = run_shortlist_job(spark, clean.clean_path, out_dir)
+    imagery = run_imagery_job(spark, data_dir, clean.clean_path, shortlist_path, out_dir, size)
+    published = run_publish_job(spark, prox.scored_path, out(out_dir, ZONE_COVERAGE),
+                                imagery.manifest_path, imagery.previews_path, out_dir)
+    return {
+        "clean_count": clean.stats["clean_count"],
+        "zone_count": spark.read.parquet(zone_result.zones_path).count(),
+        "scored_count": spark.read.parquet(prox.scored_path).count(),
+        "shortlist_count": read_shortlist_csv(spark, shortlist_path).count(),
+        "manifest_count": spark.read.parquet(imagery.manifest_path).count(),
+        "pairs": published.counts["pairs"],
+    }
+
+
 __all__ = [
     "run_clean_job", "run_zones_job", "run_proximity_job", "run_shortlist_job",
     "read_shortlist_csv", "sites_csv_roundtrip", "table_path", "read_scenes",

@@ -11,10 +11,11 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.operators import cleaning, proximity, scenes, shortlist, zones
+from sitelens.operators import cleaning, proximity, raster, reports, scenes, shortlist, zones
 from sitelens.plans import jobs
 from sitelens.session import work_dir
 from sitelens.sources.tables import (
+    read_band_tiles,
     read_census_blocks,
     read_scenes,
     read_sites_raw,
@@ -233,3 +234,178 @@ def request_scene_summary(spark: SparkSession, data_dir: str, k: int = 5) -> Dat
 
 def candidate_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return _candidates(spark, data_dir)
+
+
+# --------------------------------------------------------------------------
+# Raster: attempts, chips and selection
+# --------------------------------------------------------------------------
+
+
+def _candidate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Candidate scenes with the request's site position (lat, long)."""
+    requests = _requests(spark, data_dir)
+    usable = scenes.usable_scenes(read_scenes(spark, data_dir))
+    ranked = scenes.least_cloudy(scenes.scene_matches(requests, usable))
+    return (scenes.candidate_scenes(requests, ranked)
+            .join(requests.select("site_id", "period", "lat", "long"), ["site_id", "period"]))
+
+
+def _attempts(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return raster.crop_attempts(_candidate_inputs(spark, data_dir), read_band_tiles(spark, data_dir),
+                                size)
+
+
+def _scores(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return raster.attempt_scores(_attempts(spark, data_dir, size), read_band_tiles(spark, data_dir),
+                                 size)
+
+
+def _chosen(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    settled = raster.settle_buffer(_scores(spark, data_dir, size))
+    return raster.choose_scene(settled, _candidate_inputs(spark, data_dir))
+
+
+def utm_site_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
+    return raster.utm_site_bounds(_candidate_inputs(spark, data_dir))
+
+
+def buffer_ladder(spark: SparkSession, data_dir: str) -> DataFrame:
+    clean = _clean(spark, data_dir)
+    top = F.broadcast(shortlist.build_shortlist(clean).select("site_id"))
+    return raster.buffer_ladder(shortlist.aoi_buffers(clean).join(top, "site_id", "left_semi"))
+
+
+def crop_windows(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return _attempts(spark, data_dir, size).select(*raster.CROP_WINDOW_COLUMNS)
+
+
+def window_tiles(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return raster.window_tiles(_attempts(spark, data_dir, size), read_band_tiles(spark, data_dir),
+                               size)
+
+
+def chip_pixels(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return raster.chip_pixels(_attempts(spark, data_dir, size), read_band_tiles(spark, data_dir),
+                              size)
+
+
+def chip_nodata_fraction(spark: SparkSession, data_dir: str,
+                         size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return (_scores(spark, data_dir, size).where(F.col("error").isNull())
+            .select(*raster.ATTEMPT_KEYS, "nodata_fraction"))
+
+
+def chip_flat_bands(spark: SparkSession, data_dir: str,
+                    size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return (_scores(spark, data_dir, size).where(F.col("error").isNull())
+            .select(*raster.ATTEMPT_KEYS, "red_std", "green_std", "blue_std", "is_flat"))
+
+
+def settle_buffer(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return raster.settle_buffer(_scores(spark, data_dir, size))
+
+
+def choose_scene(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return _chosen(spark, data_dir, size).select(*raster.CHOOSE_SCENE_COLUMNS)
+
+
+def chip_status(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return raster.chip_status(_requests(spark, data_dir), _chosen(spark, data_dir, size))
+
+
+def chosen_chips(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    tiles = read_band_tiles(spark, data_dir)
+    return raster.chosen_chips(_chosen(spark, data_dir, size), _attempts(spark, data_dir, size),
+                               tiles, size)
+
+
+def chip_previews(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return raster.chip_previews(chosen_chips(spark, data_dir, size))
+
+
+# --------------------------------------------------------------------------
+# Imagery job and publishing
+# --------------------------------------------------------------------------
+
+
+def _imagery_run(spark: SparkSession, data_dir: str, size: int):
+    root = work_dir(spark, "imagery")
+    clean = jobs.run_clean_job(spark, data_dir, root)
+    shortlist_path = jobs.run_shortlist_job(spark, clean.clean_path, root)
+    return jobs.run_imagery_job(spark, data_dir, clean.clean_path, shortlist_path, root, size)
+
+
+def select_imagery(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    """Runs cleaning, shortlist and imagery jobs; returns the manifest it wrote."""
+    return spark.read.parquet(_imagery_run(spark, data_dir, size).manifest_path)
+
+
+def complete_pairs(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    return reports.complete_pairs(select_imagery(spark, data_dir, size))
+
+
+def publish_docs(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    """Runs every stage up to publishing; returns the export counts."""
+    root = work_dir(spark, "publish")
+    jobs.refresh_all(spark, data_dir, root, size)
+    return spark.read.parquet(jobs.out(root, "export_counts"))
+
+
+def refresh_all(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    """Runs every stage in order into a fresh folder; returns the stage counts."""
+    counts = jobs.refresh_all(spark, data_dir, work_dir(spark, "refresh"), size)
+    columns = ["clean_count", "zone_count", "scored_count", "shortlist_count", "manifest_count",
+               "pairs"]
+    return spark.createDataFrame([tuple(int(counts[c]) for c in columns)],
+                                 ", ".join(f"{c} long" for c in columns))
+
+
+def _features(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.facilities_features(_scored(spark, data_dir))
+
+
+def facilities_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
+    return _features(spark, data_dir)
+
+
+def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.state_summary(_scored(spark, data_dir))
+
+
+def confidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.confidence_counts(_scored(spark, data_dir))
+
+
+def reported_pct(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.reported_pct(_scored(spark, data_dir))
+
+
+def pushback_medians(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.pushback_medians(_scored(spark, data_dir))
+
+
+def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    coverage = zones.zone_coverage(read_census_blocks(spark, data_dir),
+                                   read_zone_boundaries(spark, data_dir))
+    return reports.quality_report(_scored(spark, data_dir), coverage)
+
+
+def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.headline_counts(_features(spark, data_dir))
+
+
+def status_groups(spark: SparkSession, data_dir: str,
+                  keep=reports.STATUS_GROUPS) -> DataFrame:
+    return reports.status_groups(_features(spark, data_dir), keep)
+
+
+def capacity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.capacity_labels(_clean(spark, data_dir))
+
+
+def site_labels(spark: SparkSession, data_dir: str) -> DataFrame:
+    return reports.site_labels(_features(spark, data_dir))
+
+
+def map_clusters(spark: SparkSession, data_dir: str, zoom: int = reports.DEFAULT_ZOOM) -> DataFrame:
+    return reports.map_clusters(_features(spark, data_dir), zoom)
