@@ -221,3 +221,12 @@ SELECT site_id, property_size_acres,
        {_num_sql("replace(property_size_acres, ',', '')")} AS property_size_acres_num
 FROM ({CLEAN_SITES_SQL})
 """
+
+CLEAN_WITH_ACRES_SQL = f"""
+SELECT *, {_num_sql("replace(property_size_acres, ',', '')")} AS property_size_acres_num
+FROM ({CLEAN_SITES_SQL})
+"""
+
+SITES_BY_STATUS_SQL = f"""
+SELECT status, count(*) AS sites FROM ({CLEAN_SITES_SQL}) GROUP BY status
+"""

@@ -20,7 +20,8 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.geo import METRES_PER_DEGREE, aoi_buffer_m, epsg_zone
 from sitelens.functions.text import site_slug
-from sitelens.operators.cleaning import with_acres
+from sitelens.operators.cleaning import CLEAN_SITES_SQL, with_acres
+from sitelens.operators.shortlist import AOI_BUFFERS_SQL, BUILD_SHORTLIST_SQL, UTM_ZONES_SQL
 
 SENTINEL_COLLECTION = "sentinel-2-l2a"
 DEFAULT_MAX_CLOUD = 40.0
@@ -203,33 +204,58 @@ def scene_zone(epsg: Column):
     return epsg_zone(epsg)
 
 
+# DuckDB statements of the same rules, used by the tests as independent readings:
+# the scene search is the plain theta join, with no grid.
 USABLE_SCENES_SQL = """
 SELECT DISTINCT scene_id, datetime, cloud_cover, min_lon, min_lat, max_lon, max_lat, epsg,
        assets['B04'] AS red_href, assets['B03'] AS green_href, assets['B02'] AS blue_href
 FROM scenes WHERE collection = 'sentinel-2-l2a' AND cloud_cover < 40
 """
 
-SCENE_MATCHES_SQL = """
-WITH u AS ({usable_sql}),
-s AS ({boxes_sql}),
-p AS (SELECT * FROM (VALUES ('before', TIMESTAMPTZ '2017-06-01 00:00:00+00', TIMESTAMPTZ '2018-10-01 00:00:00+00'),
-                            ('after', TIMESTAMPTZ '2025-06-01 00:00:00+00', TIMESTAMPTZ '2026-10-01 00:00:00+00'))
-      t(period, ws, we))
+SEARCH_BOXES_SQL = f"""
+SELECT site_id, long - buffer_m / 111000 AS min_lon, lat - buffer_m / 111000 AS min_lat,
+       long + buffer_m / 111000 AS max_lon, lat + buffer_m / 111000 AS max_lat
+FROM ({AOI_BUFFERS_SQL}) JOIN ({CLEAN_SITES_SQL}) USING (site_id)
+"""
+
+_PERIODS_SQL = """
+SELECT * FROM (VALUES
+  ('before', TIMESTAMPTZ '2017-06-01 00:00:00+00', TIMESTAMPTZ '2018-10-01 00:00:00+00'),
+  ('after', TIMESTAMPTZ '2025-06-01 00:00:00+00', TIMESTAMPTZ '2026-10-01 00:00:00+00'))
+  t(period, ws, we)
+"""
+
+SCENE_MATCHES_SQL = f"""
 SELECT s.site_id, p.period, u.scene_id, u.datetime, u.cloud_cover, u.epsg
-FROM s, p, u
+FROM ({SEARCH_BOXES_SQL}) s, ({_PERIODS_SQL}) p, ({USABLE_SCENES_SQL}) u
 WHERE u.min_lon <= s.max_lon AND s.min_lon <= u.max_lon
   AND u.min_lat <= s.max_lat AND s.min_lat <= u.max_lat
   AND u.datetime >= p.ws AND u.datetime < p.we
 """
 
-SEARCH_BOXES_SQL = """
-SELECT site_id, long - buffer_m / 111000 AS min_lon, lat - buffer_m / 111000 AS min_lat,
-       long + buffer_m / 111000 AS max_lon, lat + buffer_m / 111000 AS max_lat
-FROM ({buffers_sql}) JOIN ({clean_sql}) USING (site_id)
+LEAST_CLOUDY_SCENES_SQL = f"""
+SELECT site_id, period, scene_rank, scene_id, cloud_cover, epsg FROM (
+  SELECT *, CAST(row_number() OVER (PARTITION BY site_id, period ORDER BY cloud_cover, scene_id)
+                 AS INTEGER) AS scene_rank
+  FROM ({SCENE_MATCHES_SQL})) WHERE scene_rank <= 5
 """
 
-LEAST_CLOUDY_SCENES_SQL = """
-SELECT site_id, period, scene_rank, scene_id, cloud_cover, epsg FROM (
-  SELECT *, row_number() OVER (PARTITION BY site_id, period ORDER BY cloud_cover, scene_id) AS scene_rank
-  FROM ({matches_sql})) WHERE scene_rank <= 5
+CANDIDATE_SCENES_SQL = f"""
+SELECT l.site_id, l.period, l.scene_rank, l.scene_id, l.cloud_cover, l.epsg, b.buffer_m
+FROM ({LEAST_CLOUDY_SCENES_SQL}) l
+JOIN ({BUILD_SHORTLIST_SQL}) s USING (site_id)
+JOIN ({AOI_BUFFERS_SQL}) b USING (site_id)
+"""
+
+REQUEST_SCENE_SUMMARY_SQL = f"""
+WITH r AS (SELECT c.site_id, p.period FROM ({CLEAN_SITES_SQL}) c, ({_PERIODS_SQL}) p),
+m AS (SELECT site_id, period, count(*) AS n FROM ({SCENE_MATCHES_SQL}) GROUP BY 1, 2),
+o AS (SELECT DISTINCT l.site_id, l.period FROM ({LEAST_CLOUDY_SCENES_SQL}) l
+      JOIN ({UTM_ZONES_SQL}) z USING (site_id)
+      WHERE l.epsg <> CAST(substr(z.epsg, 6) AS INTEGER))
+SELECT r.period, count(*) AS requests, count(*) FILTER (WHERE m.n IS NULL) AS with_no_scene,
+       count(*) FILTER (WHERE m.n > 5) AS with_more_than_k,
+       count(*) FILTER (WHERE o.site_id IS NOT NULL) AS other_zone
+FROM r LEFT JOIN m USING (site_id, period) LEFT JOIN o USING (site_id, period)
+GROUP BY r.period
 """

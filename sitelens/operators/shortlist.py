@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.geo import aoi_buffer_m, utm_epsg_code, utm_zone
 from sitelens.functions.text import site_slug
-from sitelens.operators.cleaning import with_acres
+from sitelens.operators.cleaning import CLEAN_SITES_SQL, CLEAN_WITH_ACRES_SQL, with_acres
 
 # Statuses of built or building sites.
 ELIGIBLE_STATUSES = ["Operating", "Approved/Permitted/Under construction", "Expanding"]
@@ -83,37 +83,47 @@ def site_slugs(clean: DataFrame) -> DataFrame:
     return clean.select("site_id", site_slug(F.col("state"), F.col("facility_name")).alias("slug"))
 
 
-ELIGIBLE_SITES_SQL = """
+# DuckDB statements of the same rules, used by the tests as independent readings.
+ELIGIBLE_SITES_SQL = f"""
 SELECT site_id, facility_name, state, status, location_confidence, property_size_acres_num
-FROM ({acres_sql})
+FROM ({CLEAN_WITH_ACRES_SQL})
 WHERE status IN ('Operating', 'Approved/Permitted/Under construction', 'Expanding')
   AND location_confidence = 'High' AND property_size_acres_num >= 100
 """
 
-DEDUPED_CANDIDATES_SQL = """
-WITH e AS ({eligible_sql}),
-r AS (SELECT *, row_number() OVER (PARTITION BY facility_name, state ORDER BY site_id) AS rn,
-             count(*) OVER (PARTITION BY facility_name, state) - 1 AS dropped FROM e)
+DEDUPED_CANDIDATES_SQL = f"""
+WITH r AS (SELECT *, row_number() OVER (PARTITION BY facility_name, state ORDER BY site_id) AS rn,
+                  count(*) OVER (PARTITION BY facility_name, state) - 1 AS dropped
+           FROM ({ELIGIBLE_SITES_SQL}))
 SELECT site_id, facility_name, state, property_size_acres_num, dropped FROM r WHERE rn = 1
 """
 
-AOI_BUFFERS_SQL = """
+BUILD_SHORTLIST_SQL = f"""
+WITH d AS ({DEDUPED_CANDIDATES_SQL}),
+t AS (SELECT site_id, CAST(row_number() OVER (ORDER BY property_size_acres_num DESC, site_id)
+                           AS INTEGER) AS rank FROM d)
+SELECT c.site_id, t.rank, c.facility_name, c.state, c.city, c.status,
+       c.property_size_acres_num, c.mw, c.date_updated, c.lat, c.long
+FROM t JOIN ({CLEAN_WITH_ACRES_SQL}) c USING (site_id) WHERE t.rank <= 9
+"""
+
+AOI_BUFFERS_SQL = f"""
 SELECT site_id, property_size_acres_num,
        CASE WHEN property_size_acres_num IS NULL OR property_size_acres_num <= 0 THEN 800.0
             ELSE least(8000.0, greatest(800.0, 0.9 * sqrt(4046.86 * property_size_acres_num)))
        END AS buffer_m
-FROM ({acres_sql})
+FROM ({CLEAN_WITH_ACRES_SQL})
 """
 
-UTM_ZONES_SQL = """
+UTM_ZONES_SQL = f"""
 SELECT site_id, CAST(least(60, floor((long + 180) / 6) + 1) AS INTEGER) AS utm_zone,
        CASE WHEN lat >= 0 THEN 'EPSG:326' ELSE 'EPSG:327' END
          || lpad(CAST(CAST(least(60, floor((long + 180) / 6) + 1) AS INTEGER) AS VARCHAR), 2, '0')
          AS epsg
-FROM ({clean_sql})
+FROM ({CLEAN_SITES_SQL})
 """
 
-SITE_SLUGS_SQL = """
+SITE_SLUGS_SQL = f"""
 SELECT site_id, replace(replace(state || '_' || facility_name, ' ', '_'), '/', '-') AS slug
-FROM ({clean_sql})
+FROM ({CLEAN_SITES_SQL})
 """

@@ -151,13 +151,15 @@ def build_zones(zones: DataFrame, blocks: DataFrame) -> DataFrame:
     return zone_population(with_centroid, blocks).select(*ZONE_COLUMNS)
 
 
-BLOCK_ROLLUP_SQL = """
+BLOCK_ROLLUP_TEMPLATE_SQL = """
 SELECT substr(block_geoid, 1, {n}) AS prefix,
        CAST(sum(coalesce(P0010001, 0)) AS BIGINT) AS population,
        count(*) AS block_rows
 FROM census_blocks GROUP BY 1
 """
 
+ZONE_BLOCK_ROLLUP_SQL = BLOCK_ROLLUP_TEMPLATE_SQL.format(n=ZONE_ID_LENGTH)
+
 ORPHAN_BLOCK_TOTALS_SQL = """
 SELECT substr(block_geoid, 1, 12) AS zone_geoid, count(*) AS block_rows,
        CAST(sum(coalesce(P0010001, 0)) AS BIGINT) AS population

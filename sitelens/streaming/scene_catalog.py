@@ -4,13 +4,16 @@ Catalog items land as Parquet files in a folder, in the order they are
 published. A Structured Streaming query filters them to usable Sentinel-2
 items, drops repeated items and appends the flattened rows to a Parquet table.
 
-Repeats are identical rows, so they share ``published``; deduplication keys on
-(scene_id, published) with a watermark on ``published``, which bounds the
-state to the items of the last ``dedupe_window``. Items published long after
-their acquisition are not late in this sense and are kept. The checkpoint
-folder records progress and state, and the Parquet sink's commit log makes the
-output exactly-once, so a restart at any point resumes without losing or
-doubling rows.
+Deduplication keys on scene_id and keeps every key seen in the state store
+(use the RocksDB state store provider for large catalogs), so an item is
+never lost, whatever order files land in, and items published long after
+their acquisition are kept like any other. When files are known to land in
+publication order, ``dedupe_window`` bounds the state instead: repeats are
+identical rows and share ``published``, so keying on (scene_id, published)
+with a watermark on ``published`` drops every repeat while state expires.
+The checkpoint folder records progress and state, and the Parquet sink's
+commit log makes the output exactly-once, so a restart at any point resumes
+without losing or doubling rows.
 """
 
 from __future__ import annotations
@@ -28,7 +31,7 @@ USABLE_COLUMNS = ["scene_id", "datetime", "cloud_cover", "min_lon", "min_lat", "
 
 def usable_scene_stream(spark: SparkSession, landing_dir: str,
                         max_cloud: float = DEFAULT_MAX_CLOUD,
-                        dedupe_window: str = "2 days",
+                        dedupe_window: str | None = None,
                         max_files_per_trigger: int | None = None) -> DataFrame:
     """Streaming DataFrame of usable, deduplicated scenes from a landing folder."""
     reader = spark.readStream.schema(SCENES_SCHEMA)
@@ -37,8 +40,11 @@ def usable_scene_stream(spark: SparkSession, landing_dir: str,
     items = reader.parquet(landing_dir)
     usable = items.where((F.col("collection") == SENTINEL_COLLECTION)
                          & (F.col("cloud_cover") < max_cloud))
-    deduped = (usable.withWatermark("published", dedupe_window)
-               .dropDuplicates(["scene_id", "published"]))
+    if dedupe_window:
+        deduped = (usable.withWatermark("published", dedupe_window)
+                   .dropDuplicates(["scene_id", "published"]))
+    else:
+        deduped = usable.dropDuplicates(["scene_id"])
     return deduped.select(
         "scene_id", "datetime", "cloud_cover", "min_lon", "min_lat", "max_lon", "max_lat", "epsg",
         F.col("assets")[TRUE_COLOUR_BANDS["red"]].alias("red_href"),

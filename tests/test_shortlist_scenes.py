@@ -70,15 +70,12 @@ def test_scene_matches_equal_theta_join(spark, data_root, folder):
     matches = scenes.scene_matches(scenes.site_requests(clean),
                                    scenes.usable_scenes(read_scenes(spark, d)))
     con = duck(d)
-    acres_sql = cleaning.PARSE_ACRES_SQL
-    buffers = shortlist.AOI_BUFFERS_SQL.format(acres_sql=acres_sql)
-    boxes = scenes.SEARCH_BOXES_SQL.format(buffers_sql=buffers, clean_sql=cleaning.CLEAN_SITES_SQL)
-    sql = scenes.SCENE_MATCHES_SQL.format(usable_sql=scenes.USABLE_SCENES_SQL, boxes_sql=boxes)
+    sql = scenes.SCENE_MATCHES_SQL
     got = [(a, b, c, e, f) for a, b, c, _d, e, f in rows(matches)]
     expect = [(a, b, c, e, f) for a, b, c, _d, e, f in sql_rows(con, sql)]
     assert got == expect
     ranked = scenes.least_cloudy(matches)
-    expect_ranked = sql_rows(con, scenes.LEAST_CLOUDY_SCENES_SQL.format(matches_sql=sql))
+    expect_ranked = sql_rows(con, scenes.LEAST_CLOUDY_SCENES_SQL)
     assert rows(ranked) == expect_ranked
 
 
@@ -90,3 +87,20 @@ def test_periods_include_end_day(spark):
                "unix_timestamp(window_end) AS window_end").collect()}
     assert got["before"] == (1496275200, 1538352000)
     assert got["after"] == (1748736000, 1790812800)
+
+
+@pytest.mark.parametrize("folder", ["sf0.01", "odd"])
+def test_shortlist_and_candidates_match_sql(spark, data_root, folder):
+    d = f"{data_root}/{folder}"
+    clean = cleaning.clean_sites(read_sites_raw(spark, d))
+    con = duck(d)
+    top = shortlist.build_shortlist(clean)
+    assert rows(top) == sql_rows(con, shortlist.BUILD_SHORTLIST_SQL)
+    assert rows(shortlist.deduped_candidates(shortlist.eligible_sites(clean)).select(
+        "site_id", "facility_name", "state", "property_size_acres_num", "dropped")) == sql_rows(
+        con, shortlist.DEDUPED_CANDIDATES_SQL)
+    requests = scenes.shortlisted_requests(top, clean)
+    usable = scenes.usable_scenes(read_scenes(spark, d))
+    cands = scenes.candidate_scenes(requests, scenes.least_cloudy(
+        scenes.scene_matches(requests, usable)))
+    assert rows(cands, 9) == sql_rows(con, scenes.CANDIDATE_SCENES_SQL, 9)

@@ -90,7 +90,7 @@ def test_rings_of_real_zones(spark, small_dir):
 def test_rollup_matches_sql_and_keeps_total(spark, small_dir, n):
     blocks = read_census_blocks(spark, small_dir)
     got = rows(zones.block_rollup(blocks, n))
-    assert got == sql_rows(duck(small_dir), zones.BLOCK_ROLLUP_SQL.format(n=n))
+    assert got == sql_rows(duck(small_dir), zones.BLOCK_ROLLUP_TEMPLATE_SQL.format(n=n))
     total = sum(r[1] for r in got)
     assert total == sql_rows(duck(small_dir), "SELECT CAST(sum(coalesce(P0010001,0)) AS BIGINT) FROM census_blocks")[0][0]
 
