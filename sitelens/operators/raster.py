@@ -223,10 +223,11 @@ def resample_attempts(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT
                       with_pixels: bool = False) -> DataFrame:
     """Scores (and optionally pixel arrays) of every attempt without an error.
 
-    Tiles are joined to the window keys (a left join keeps attempts whose
-    window touches no stored tile; their chip is all 0), then grouped by
-    attempt. A group holds only the tiles under one window, so its size is
-    bounded by the window, not by the scene or the data.
+    The tile keys under all windows are bounded by the candidate table (k
+    scenes per request, a ladder per scene), so they are broadcast and the
+    tile table is only streamed past them, never shuffled whole. The matched
+    tiles are then grouped by attempt; a group holds only the tiles under one
+    window. Attempts whose window meets no stored tile get an all-zero chip.
     """
     ship_package(attempts.sparkSession)
     keys = window_tile_keys(attempts, size).select(
@@ -235,7 +236,12 @@ def resample_attempts(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT
     stored = tiles.select("scene_id", "band", "tile_row", "tile_col",
                           F.col("width").alias("t_width"), F.col("height").alias("t_height"),
                           "pixels")
-    grouped_input = keys.join(stored, ["scene_id", "band", "tile_row", "tile_col"], "left")
+    matched = stored.join(F.broadcast(keys), ["scene_id", "band", "tile_row", "tile_col"])
+    # One marker row per attempt (no pixels) makes every attempt a group, so a
+    # window that meets no stored tile still yields its all-zero chip.
+    markers = keys.dropDuplicates(ATTEMPT_KEYS).select(
+        *ATTEMPT_KEYS, "scene_id", "col_off", "row_off", "width", "height", "tile_w", "tile_h")
+    grouped_input = matched.unionByName(markers, allowMissingColumns=True)
     schema = T.StructType(KEY_FIELDS + SCORE_FIELDS + (PIXEL_FIELDS if with_pixels else []))
     # The input is small in bytes but costly to process, so adaptive execution
     # would merge it into very few tasks; an explicit hash partitioning by
@@ -273,9 +279,27 @@ def attempt_scores(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT_CH
 # Settling and choosing
 # --------------------------------------------------------------------------
 
+def stops_here() -> Column:
+    """An attempt ends its scene's ladder: it errs or misses < 2% of its pixels."""
+    return F.col("error").isNotNull() | (F.col("nodata_fraction") < NODATA_LIMIT)
+
+
+def later_attempts(attempts: DataFrame, first_scores: DataFrame) -> DataFrame:
+    """Steps after 0 of the candidates whose step 0 did not settle.
+
+    Scoring step 0 first and only these afterwards gives the same settled
+    buffers as scoring every attempt, since a ladder stops at its first
+    settling step; most candidates settle at step 0, so most of the pixel
+    work is skipped.
+    """
+    unsettled = first_scores.where(~stops_here()).select("site_id", "period", "scene_rank")
+    return (attempts.where(F.col("step") > 0)
+            .join(F.broadcast(unsettled), ["site_id", "period", "scene_rank"], "left_semi"))
+
+
 def settle_buffer(scores: DataFrame) -> DataFrame:
     """Per candidate scene: the first step that errs or has < 2% no-data, else the last."""
-    stop = F.col("error").isNotNull() | (F.col("nodata_fraction") < NODATA_LIMIT)
+    stop = stops_here()
     key = F.when(stop, F.col("step")).otherwise(F.lit(_LAST) - F.col("step"))
     settled = F.min_by(F.struct("step", "buffer_m", "nodata_fraction", "is_flat", "error"), key)
     return (scores.groupBy("site_id", "period", "scene_rank")

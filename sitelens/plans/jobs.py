@@ -236,8 +236,15 @@ def run_imagery_job(spark: SparkSession, data_dir: str, clean_path: str, shortli
 
     files.write_table(raster.crop_attempts(candidates, tiles, size), out(out_dir, CROP_ATTEMPTS))
     attempts = spark.read.parquet(out(out_dir, CROP_ATTEMPTS))
-    files.write_table(raster.attempt_scores(attempts, tiles, size), out(out_dir, ATTEMPT_SCORES))
-    scores = spark.read.parquet(out(out_dir, ATTEMPT_SCORES))
+    # Score step 0 of every candidate, then only the later steps of those that
+    # did not settle there (see raster.later_attempts).
+    first_path = out(out_dir, ATTEMPT_SCORES + "/round=0")
+    files.write_table(raster.attempt_scores(attempts.where(F.col("step") == 0), tiles, size),
+                      first_path)
+    later = raster.later_attempts(attempts, spark.read.parquet(first_path))
+    files.write_table(raster.attempt_scores(later, tiles, size),
+                      out(out_dir, ATTEMPT_SCORES + "/round=1"))
+    scores = spark.read.parquet(out(out_dir, ATTEMPT_SCORES)).drop("round")
     files.write_table(raster.choose_scene(raster.settle_buffer(scores), candidates),
                       out(out_dir, CHOSEN_SCENES))
     chosen = spark.read.parquet(out(out_dir, CHOSEN_SCENES))
