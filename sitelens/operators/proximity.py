@@ -2,8 +2,8 @@
 
 Spark has no spatial index, and a distance predicate alone plans as a nested
 loop. The join is therefore an equi-join on grid cells: every zone point lies
-in exactly one cell of a latitude/longitude grid whose cell side is at least
-the radius, every site lists the distinct cells its search cap touches, and
+in exactly one cell of a latitude/longitude grid (cells of half the radius
+by default), every site lists the distinct cells its search cap touches, and
 the exact haversine test runs on the candidate pairs. A pair can only meet in
 the zone's own cell, so no pair repeats and no ``distinct`` is needed.
 
@@ -28,14 +28,21 @@ _CAP_MARGIN_DEG = 1e-9
 
 
 class SphereGrid:
-    """Latitude/longitude grid with square cells of at least ``radius`` miles."""
+    """Latitude/longitude grid for a search radius.
 
-    def __init__(self, radius_miles: float, earth_radius: float = EARTH_RADIUS_MILES):
+    Cells are square in degrees with a side of at least radius /
+    ``cells_per_radius``. Smaller cells make each site list more cells (about
+    (2k + 1)² for k cells per radius) but test fewer far pairs and spread a
+    dense area over more join keys.
+    """
+
+    def __init__(self, radius_miles: float, cells_per_radius: int = 2,
+                 earth_radius: float = EARTH_RADIUS_MILES):
         if radius_miles <= 0:
             raise ValueError("radius must be positive")
         self.radius = float(radius_miles)
         self.delta_deg = math.degrees(self.radius / earth_radius)
-        self.n_lon = max(1, int(math.floor(360.0 / self.delta_deg)))
+        self.n_lon = max(1, int(math.floor(360.0 * cells_per_radius / self.delta_deg)))
         self.size = 360.0 / self.n_lon
         self.n_lat = int(math.floor(180.0 / self.size)) + 1
 
@@ -80,12 +87,12 @@ def populated_zone_points(zones: DataFrame) -> DataFrame:
 
 
 def site_zone_pairs(sites: DataFrame, zones: DataFrame,
-                    radius_miles: float = 10.0) -> DataFrame:
+                    radius_miles: float = 10.0, cells_per_radius: int = 2) -> DataFrame:
     """Every (site, populated zone) pair within ``radius_miles``, boundary included.
 
     ``sites`` needs site_id, lat, long; ``zones`` is the output of build_zones.
     """
-    grid = SphereGrid(radius_miles)
+    grid = SphereGrid(radius_miles, cells_per_radius)
     points = populated_zone_points(zones).withColumn(
         "cell", grid.point_cell(F.col("zone_lat"), F.col("zone_lon")))
     caps = (sites.select("site_id", F.col("lat").alias("site_lat"),

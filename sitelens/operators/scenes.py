@@ -169,22 +169,24 @@ def request_scene_summary(requests: DataFrame, matches: DataFrame, site_epsg: Da
                           k: int = DEFAULT_SCENES_PER_REQUEST) -> DataFrame:
     """Per period: requests, with no scene, with more than k, with another-zone candidate.
 
-    ``site_epsg`` holds site_id and the site's own code as an integer (``own_epsg``).
+    ``site_epsg`` holds site_id and the site's own code as an integer
+    (``own_epsg``). Match counts are a combinable aggregate and the zone check
+    looks only at the k ranked candidates, so a request matching a large share
+    of the catalog never has its matches gathered in one task.
     """
-    w = Window.partitionBy("site_id", "period").orderBy("cloud_cover", "scene_id")
-    per_request = (matches.withColumn("scene_rank", F.row_number().over(w))
-                   .join(site_epsg, "site_id")
-                   .groupBy("site_id", "period")
-                   .agg(F.count(F.lit(1)).alias("n_matches"),
-                        F.max(F.when((F.col("scene_rank") <= k)
-                                     & (F.col("epsg") != F.col("own_epsg")), 1).otherwise(0))
-                        .alias("other")))
-    joined = requests.select("site_id", "period").join(per_request, ["site_id", "period"], "left")
+    counts = matches.groupBy("site_id", "period").agg(F.count(F.lit(1)).alias("n_matches"))
+    other = (least_cloudy(matches, k).join(site_epsg, "site_id")
+             .where(F.col("epsg") != F.col("own_epsg"))
+             .select("site_id", "period").distinct()
+             .withColumn("other", F.lit(True)))
+    joined = (requests.select("site_id", "period")
+              .join(counts, ["site_id", "period"], "left")
+              .join(other, ["site_id", "period"], "left"))
     return (joined.groupBy("period")
             .agg(F.count(F.lit(1)).alias("requests"),
                  F.count_if(F.col("n_matches").isNull()).alias("with_no_scene"),
                  F.count_if(F.col("n_matches") > k).alias("with_more_than_k"),
-                 F.count_if(F.col("other") == 1).alias("other_zone")))
+                 F.count_if(F.coalesce(F.col("other"), F.lit(False))).alias("other_zone")))
 
 
 def candidate_scenes(requests: DataFrame, ranked: DataFrame) -> DataFrame:

@@ -44,11 +44,11 @@ def frames(spark, sites, zones):
     return s, z
 
 
-@pytest.mark.parametrize("radius", [1.0, 3.0, 10.0, 25.0])
-def test_grid_join_equals_brute_force(spark, radius):
+@pytest.mark.parametrize("radius,cells", [(1.0, 2), (3.0, 1), (10.0, 2), (10.0, 4), (25.0, 3)])
+def test_grid_join_equals_brute_force(spark, radius, cells):
     sites, zones = make_points()
     s, z = frames(spark, sites, zones)
-    got = {(r.site_id, r.GEOID) for r in proximity.site_zone_pairs(s, z, radius).collect()}
+    got = {(r.site_id, r.GEOID) for r in proximity.site_zone_pairs(s, z, radius, cells).collect()}
     expect = {(sid, gid) for sid, lat, lon in sites for gid, zlon, zlat, pop in zones
               if pop > 0 and haversine(lat, lon, zlat, zlon) <= radius}
     assert got == expect
