@@ -7,9 +7,11 @@ by default), every site lists the distinct cells its search cap touches, and
 the exact haversine test runs on the candidate pairs. A pair can only meet in
 the zone's own cell, so no pair repeats and no ``distinct`` is needed.
 
-Cell counts per site are bounded (a handful away from the poles, one row of
+Cell counts per site are bounded (a few dozen away from the poles, one row of
 cells near them), so the exploded site side grows linearly with the sites.
-Dense areas make hot cells; adaptive execution splits skewed join partitions.
+Dense areas make hot cells: cells above a zone-count threshold are split over
+several join keys, and adaptive execution splits any remaining skewed join
+partition.
 """
 
 from __future__ import annotations
@@ -86,11 +88,35 @@ def populated_zone_points(zones: DataFrame) -> DataFrame:
                     F.col("centroid_lon").alias("zone_lon"), "population"))
 
 
+# Zone points in one cell above which the cell is split across several join
+# keys (see ``site_zone_pairs``).
+DEFAULT_HOT_CELL_ZONES = 200_000
+DEFAULT_HOT_CELL_SPLITS = 16
+
+
+def hot_cells(points: DataFrame, threshold: int) -> list[int]:
+    """Cells holding more than ``threshold`` zone points.
+
+    The list comes back to the driver; it has at most (zone points /
+    threshold) entries, so its size is bounded by the threshold.
+    """
+    counts = points.groupBy("cell").count().where(F.col("count") > threshold)
+    return [r["cell"] for r in counts.select("cell").collect()]
+
+
 def site_zone_pairs(sites: DataFrame, zones: DataFrame,
-                    radius_miles: float = 10.0, cells_per_radius: int = 2) -> DataFrame:
+                    radius_miles: float = 10.0, cells_per_radius: int = 2,
+                    hot_cell_zones: int | None = DEFAULT_HOT_CELL_ZONES,
+                    hot_cell_splits: int = DEFAULT_HOT_CELL_SPLITS) -> DataFrame:
     """Every (site, populated zone) pair within ``radius_miles``, boundary included.
 
     ``sites`` needs site_id, lat, long; ``zones`` is the output of build_zones.
+
+    A cell holding more than ``hot_cell_zones`` zone points (one dense county
+    may hold a large share of all zones) is split: its zones are spread over
+    ``hot_cell_splits`` join keys by a hash of GEOID and the site rows of that
+    cell are repeated once per key, so no single task joins the whole cell.
+    Each zone still has exactly one key, so no pair repeats.
     """
     grid = SphereGrid(radius_miles, cells_per_radius)
     points = populated_zone_points(zones).withColumn(
@@ -99,9 +125,19 @@ def site_zone_pairs(sites: DataFrame, zones: DataFrame,
                          F.col("long").alias("site_lon"))
             .where(F.col("site_lat").isNotNull() & F.col("site_lon").isNotNull())
             .withColumn("cell", F.explode(grid.cap_cells(F.col("site_lat"), F.col("site_lon")))))
+    hot = hot_cells(points, hot_cell_zones) if hot_cell_zones else []
+    if hot:
+        is_hot = F.col("cell").isin(hot)
+        points = points.withColumn("split", F.when(
+            is_hot, F.pmod(F.xxhash64("GEOID"), F.lit(hot_cell_splits))).otherwise(F.lit(0)))
+        caps = caps.withColumn("split", F.explode(F.when(
+            is_hot, F.sequence(F.lit(0), F.lit(hot_cell_splits - 1))).otherwise(F.array(F.lit(0)))))
+        keys = ["cell", "split"]
+    else:
+        keys = ["cell"]
     distance = haversine_miles(F.col("site_lat"), F.col("site_lon"),
                                F.col("zone_lat"), F.col("zone_lon"))
-    return (caps.join(points, "cell")
+    return (caps.join(points, keys)
             .withColumn("distance_miles", distance)
             .where(F.col("distance_miles") <= radius_miles)
             .select("site_id", "GEOID", "distance_miles", "population"))
