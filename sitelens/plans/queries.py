@@ -14,6 +14,7 @@ from pyspark.sql import functions as F
 from sitelens.operators import cleaning, proximity, raster, reports, scenes, shortlist, zones
 from sitelens.plans import jobs
 from sitelens.session import work_dir
+from sitelens.sources import files
 from sitelens.sources.tables import (
     read_band_tiles,
     read_census_blocks,
@@ -241,28 +242,60 @@ def candidate_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work area and read it back.
+
+    Cuts the lineage: later steps plan against a table, not against the
+    expressions that produced it, and an executor loss replays from here.
+    """
+    path = jobs.out(work_dir(spark, name), name)
+    files.write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def _candidate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Candidate scenes with the request's site position (lat, long)."""
+    """Candidate scenes with the request's site position (lat, long), written once."""
     requests = _requests(spark, data_dir)
     usable = scenes.usable_scenes(read_scenes(spark, data_dir))
     ranked = scenes.least_cloudy(scenes.scene_matches(requests, usable))
-    return (scenes.candidate_scenes(requests, ranked)
-            .join(requests.select("site_id", "period", "lat", "long"), ["site_id", "period"]))
+    candidates = (scenes.candidate_scenes(requests, ranked)
+                  .join(requests.select("site_id", "period", "lat", "long"), ["site_id", "period"]))
+    return _written(spark, candidates, "candidates")
+
+
+def _imaging_inputs(spark: SparkSession, data_dir: str, size: int):
+    """(candidates, tiles, attempts), the first and last written once."""
+    candidates = _candidate_inputs(spark, data_dir)
+    tiles = read_band_tiles(spark, data_dir)
+    attempts = _written(spark, raster.crop_attempts(candidates, tiles, size), "attempts")
+    return candidates, tiles, attempts
 
 
 def _attempts(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
-    return raster.crop_attempts(_candidate_inputs(spark, data_dir), read_band_tiles(spark, data_dir),
-                                size)
+    return _imaging_inputs(spark, data_dir, size)[2]
 
 
 def _scores(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
-    return raster.attempt_scores(_attempts(spark, data_dir, size), read_band_tiles(spark, data_dir),
-                                 size)
+    """Scores of every attempt (all ladder steps), written once."""
+    _candidates_, tiles, attempts = _imaging_inputs(spark, data_dir, size)
+    return _written(spark, raster.attempt_scores(attempts, tiles, size), "scores")
+
+
+def _chosen_with_inputs(spark: SparkSession, data_dir: str, size: int):
+    """Chosen scenes plus the inputs they came from; steps after 0 are scored
+    only for candidates that did not settle at step 0."""
+    candidates, tiles, attempts = _imaging_inputs(spark, data_dir, size)
+    first = _written(spark, raster.attempt_scores(attempts.where(F.col("step") == 0), tiles, size),
+                     "scores0")
+    later = _written(spark, raster.attempt_scores(raster.later_attempts(attempts, first), tiles,
+                                                  size), "scores1")
+    settled = raster.settle_buffer(first.unionByName(later))
+    chosen = _written(spark, raster.choose_scene(settled, candidates), "chosen")
+    return chosen, attempts, tiles
 
 
 def _chosen(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
-    settled = raster.settle_buffer(_scores(spark, data_dir, size))
-    return raster.choose_scene(settled, _candidate_inputs(spark, data_dir))
+    return _chosen_with_inputs(spark, data_dir, size)[0]
 
 
 def utm_site_bounds(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -280,13 +313,13 @@ def crop_windows(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_
 
 
 def window_tiles(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
-    return raster.window_tiles(_attempts(spark, data_dir, size), read_band_tiles(spark, data_dir),
-                               size)
+    _candidates_, tiles, attempts = _imaging_inputs(spark, data_dir, size)
+    return raster.window_tiles(attempts, tiles, size)
 
 
 def chip_pixels(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
-    return raster.chip_pixels(_attempts(spark, data_dir, size), read_band_tiles(spark, data_dir),
-                              size)
+    _candidates_, tiles, attempts = _imaging_inputs(spark, data_dir, size)
+    return raster.chip_pixels(attempts, tiles, size)
 
 
 def chip_nodata_fraction(spark: SparkSession, data_dir: str,
@@ -314,9 +347,8 @@ def chip_status(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_C
 
 
 def chosen_chips(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
-    tiles = read_band_tiles(spark, data_dir)
-    return raster.chosen_chips(_chosen(spark, data_dir, size), _attempts(spark, data_dir, size),
-                               tiles, size)
+    chosen, attempts, tiles = _chosen_with_inputs(spark, data_dir, size)
+    return raster.chosen_chips(chosen, attempts, tiles, size)
 
 
 def chip_previews(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
