@@ -174,3 +174,21 @@ def proximity_medians(scored: DataFrame, bands=DISTANCE_BANDS_MILES) -> DataFram
         F.count(F.lit(1)).alias("sites"),
         *[F.median(F.col(f"population_within_{b}mi").cast("double")).alias(f"median_{b}mi")
           for b in bands])
+
+
+def population_near_any_site(sites: DataFrame, zones: DataFrame,
+                             radius_miles: float = 10.0) -> DataFrame:
+    """Per zone state: people in zones within ``radius_miles`` of at least one site.
+
+    Band sums count a zone once per nearby site; this counts each zone once,
+    however many sites surround it. The pairs are reduced to distinct zone ids
+    (a combinable aggregate), then summed per state with the zone count.
+    """
+    near = (site_zone_pairs(sites, zones, radius_miles)
+            .groupBy("GEOID").agg(F.count(F.lit(1)).alias("nearby_sites")))
+    populated = zones.where(F.col("population") > 0).select("GEOID", "STATEFP", "population")
+    return (populated.join(near, "GEOID")
+            .groupBy("STATEFP")
+            .agg(F.count(F.lit(1)).alias("zones_near_sites"),
+                 F.sum("population").cast("long").alias("population_near_sites"),
+                 F.max("nearby_sites").alias("max_sites_near_one_zone")))

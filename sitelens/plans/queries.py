@@ -441,3 +441,8 @@ def site_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def map_clusters(spark: SparkSession, data_dir: str, zoom: int = reports.DEFAULT_ZOOM) -> DataFrame:
     return reports.map_clusters(_features(spark, data_dir), zoom)
+
+
+def population_near_any_site(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
+    return proximity.population_near_any_site(_clean(spark, data_dir),
+                                              _zones(spark, data_dir).drop("geometry"), radius)

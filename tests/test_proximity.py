@@ -99,3 +99,19 @@ def test_medians_even_count(spark):
                                "population_within_5mi long, population_within_10mi long")
     r = proximity.proximity_medians(df).first()
     assert r.sites == 2 and r.median_1mi == 1.5 and r.median_10mi == 2.0
+
+
+def test_population_near_any_site_counts_each_zone_once(spark):
+    sites, zones = make_points(9)
+    s = spark.createDataFrame(sites, "site_id long, lat double, long double")
+    z = spark.createDataFrame([(g, lon, lat, pop, g.split("-")[0][:2]) for g, lon, lat, pop in zones],
+                              "GEOID string, centroid_lon double, centroid_lat double, "
+                              "population long, STATEFP string")
+    got = {r.STATEFP: (r.zones_near_sites, r.population_near_sites)
+           for r in proximity.population_near_any_site(s, z).collect()}
+    expect = {}
+    for gid, zlon, zlat, pop in zones:
+        if pop > 0 and any(haversine(lat, lon, zlat, zlon) <= 10.0 for _, lat, lon in sites):
+            n, p = expect.get(gid.split("-")[0][:2], (0, 0))
+            expect[gid.split("-")[0][:2]] = (n + 1, p + pop)
+    assert got == expect
