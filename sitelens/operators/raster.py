@@ -246,15 +246,19 @@ def resample_attempts(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT
     # The input is small in bytes but costly to process, so adaptive execution
     # would merge it into very few tasks; an explicit hash partitioning by
     # attempt keeps the work spread, and the grouping reuses it.
-    parts = resample_partitions(attempts.sparkSession)
+    parts = resample_partitions(attempts)
     return (grouped_input.repartition(parts, *ATTEMPT_KEYS)
             .groupBy(*ATTEMPT_KEYS)
             .applyInPandas(_resample_group(size, with_pixels), schema))
 
 
-def resample_partitions(spark) -> int:
-    """Task count of the resampling stage: a few tasks per available core."""
-    return max(1, 4 * spark.sparkContext.defaultParallelism)
+def resample_partitions(attempts: DataFrame) -> int:
+    """Task count of the resampling stage: about two attempts per task, at most
+    four tasks per available core. Counting the (small, bounded) attempt table
+    is one cheap job."""
+    cores = attempts.sparkSession.sparkContext.defaultParallelism
+    n = attempts.where(F.col("error").isNull()).count()
+    return max(1, min(4 * cores, (n + 1) // 2))
 
 
 def chip_pixels(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> DataFrame:

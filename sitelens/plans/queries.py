@@ -28,13 +28,26 @@ from sitelens.sources.tables import (
 # --------------------------------------------------------------------------
 
 
+def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
+    """Write ``df`` once under the work area and read it back.
+
+    Cuts the lineage: later steps plan against a table, not against the
+    expressions that produced it, and an executor loss replays from here.
+    """
+    path = jobs.out(work_dir(spark, name), name)
+    files.write_table(df, path)
+    return spark.read.parquet(path)
+
+
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
     return cleaning.clean_sites(read_sites_raw(spark, data_dir))
 
 
 def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
-    return zones.build_zones(read_zone_boundaries(spark, data_dir),
-                             read_census_blocks(spark, data_dir))
+    """Zones with population and centroid (no geometry), written once and read back."""
+    built = zones.build_zones(read_zone_boundaries(spark, data_dir),
+                              read_census_blocks(spark, data_dir)).drop("geometry")
+    return _written(spark, built, "zones")
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -242,17 +255,6 @@ def candidate_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
 # --------------------------------------------------------------------------
 
 
-def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
-    """Write ``df`` once under the work area and read it back.
-
-    Cuts the lineage: later steps plan against a table, not against the
-    expressions that produced it, and an executor loss replays from here.
-    """
-    path = jobs.out(work_dir(spark, name), name)
-    files.write_table(df, path)
-    return spark.read.parquet(path)
-
-
 def _candidate_inputs(spark: SparkSession, data_dir: str) -> DataFrame:
     """Candidate scenes with the request's site position (lat, long), written once."""
     requests = _requests(spark, data_dir)

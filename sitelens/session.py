@@ -30,6 +30,19 @@ RECOMMENDED_CONF = {
 }
 
 
+def cluster_conf(total_cores: int, target_partition_mb: int = 256) -> dict:
+    """Settings for a large cluster: shuffle width from the core count, input
+    splits and adaptive target partition sizes that fit executor memory."""
+    return {
+        "spark.sql.shuffle.partitions": str(max(200, 3 * total_cores)),
+        "spark.sql.files.maxPartitionBytes": f"{target_partition_mb}m",
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": f"{target_partition_mb // 2}m",
+        "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": f"{target_partition_mb}m",
+        "spark.sql.streaming.stateStore.providerClass":
+            "org.apache.spark.sql.execution.streaming.state.RocksDBStateStoreProvider",
+    }
+
+
 def build_session(master: str | None = None, app_name: str = "sitelens",
                   shuffle_partitions: int | None = None,
                   extra: dict | None = None) -> SparkSession:
