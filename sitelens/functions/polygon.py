@@ -45,16 +45,30 @@ def shoelace(xs: np.ndarray, ys: np.ndarray) -> tuple[float, float, float]:
     return float(cross.sum()), float(((xs + xj) * cross).sum()), float(((ys + yj) * cross).sum())
 
 
-def equal_area_centroid(rings: list) -> tuple[float, float, float]:
+def unwrap_longitudes(rings: list) -> list:
+    """Shift western longitudes by +360° when a shape spans the antimeridian
+    (its longitudes range over more than 180°), so its parts sit side by side."""
+    lons = np.concatenate([lon for _, _, lon, _ in rings])
+    if lons.max() - lons.min() <= 180.0:
+        return rings
+    return [(part, ring, np.where(lon < 0.0, lon + 360.0, lon), lat)
+            for part, ring, lon, lat in rings]
+
+
+def equal_area_centroid(rings: list, unwrap: bool = False) -> tuple[float, float, float]:
     """(centroid_lon, centroid_lat, projected_area) of decoded rings.
 
     Outer rings (ring_index 0) add and holes subtract their absolute areas,
     whatever their winding; parts add. Sums are relative to the first vertex
     so small polygons keep their precision. Zero total area falls back to the
-    mean of the outer-ring vertices.
+    mean of the outer-ring vertices. Longitudes are used as stored unless
+    ``unwrap`` is set, in which case a shape split at ±180° is joined first
+    and the centroid longitude is brought back into [-180, 180).
     """
     if not rings:
         return float("nan"), float("nan"), 0.0
+    if unwrap:
+        rings = unwrap_longitudes(rings)
     projected = [(ring, *equal_area_xy(lon, lat)) for _, ring, lon, lat in rings]
     ox, oy = projected[0][1][0], projected[0][2][0]
     w_total = mx = my = 0.0
@@ -72,4 +86,6 @@ def equal_area_centroid(rings: list) -> tuple[float, float, float]:
         outer_y = np.concatenate([y for ring, _, y in projected if ring == 0])
         cx, cy = float(outer_x.mean()), float(outer_y.mean())
     lon, lat = equal_area_lonlat(cx, cy)
+    if unwrap and lon >= 180.0:
+        lon -= 360.0
     return lon, lat, w_total

@@ -55,8 +55,12 @@ def classify_sites(raw: DataFrame) -> DataFrame:
     return sites.withColumn("reason", reason)
 
 
-def clean_from_classified(classified: DataFrame) -> DataFrame:
-    """The kept sites with their clean columns; unknown extra columns follow."""
+def clean_from_classified(classified: DataFrame, trim_state: bool = False) -> DataFrame:
+    """The kept sites with their clean columns; unknown extra columns follow.
+
+    State text passes through as exported ('VA ' and 'VA' stay apart) unless
+    ``trim_state`` is set.
+    """
     mw_min, mw_max = parse_range(F.col("mw"))
     known = set(CLEAN_COLUMNS) | {"copies", "lat_num", "long_num", "reason"}
     extras = [c for c in classified.columns if c not in known]
@@ -69,6 +73,8 @@ def clean_from_classified(classified: DataFrame) -> DataFrame:
             cols.append(F.col("long_num").alias("long"))
         elif c in ("location_confidence", "community_pushback"):
             cols.append(normalize_label(F.col(c)).alias(c))
+        elif c == "state" and trim_state:
+            cols.append(F.trim(F.col(c)).alias(c))
         else:
             cols.append(F.col(c))
     cols += [mw_min.alias("mw_min"), mw_max.alias("mw_max"),
@@ -101,9 +107,9 @@ def stats_from_classified(classified: DataFrame) -> DataFrame:
     )
 
 
-def clean_sites(raw: DataFrame) -> DataFrame:
+def clean_sites(raw: DataFrame, trim_state: bool = False) -> DataFrame:
     """Raw export to one clean row per site (see module docstring)."""
-    return clean_from_classified(classify_sites(raw))
+    return clean_from_classified(classify_sites(raw), trim_state)
 
 
 def rejected_sites(raw: DataFrame) -> DataFrame:

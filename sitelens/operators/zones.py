@@ -126,14 +126,14 @@ def equal_area_vertices(zones: DataFrame) -> DataFrame:
                     equal_area_y(F.col("v.lat")).alias("y")))
 
 
-def zone_centroids(zones: DataFrame) -> DataFrame:
+def zone_centroids(zones: DataFrame, unwrap: bool = False) -> DataFrame:
     """GEOID, centroid_lon, centroid_lat and projected area of every zone.
 
     Computed in the same Arrow pass that decodes the WKB (see
     ``sitelens.functions.polygon``); build_zones uses the same function, so
     both give identical values.
     """
-    return with_equal_area_centroids(zones.select("GEOID", "geometry")).select(
+    return with_equal_area_centroids(zones.select("GEOID", "geometry"), unwrap=unwrap).select(
         "GEOID", "centroid_lon", "centroid_lat", "projected_area")
 
 
@@ -141,13 +141,14 @@ ZONE_COLUMNS = ["GEOID", "STATEFP", "ALAND", "AWATER", "geometry", "population",
                 "centroid_lon", "centroid_lat"]
 
 
-def build_zones(zones: DataFrame, blocks: DataFrame) -> DataFrame:
+def build_zones(zones: DataFrame, blocks: DataFrame, unwrap: bool = False) -> DataFrame:
     """Zones with their block population and equal-area centroid.
 
     The centroid is computed before the join, in the same narrow stage as the
     WKB decode, and only the zone-level totals meet the polygons in the join.
+    Longitudes are used as stored unless ``unwrap`` joins antimeridian shapes.
     """
-    with_centroid = with_equal_area_centroids(zones).drop("projected_area")
+    with_centroid = with_equal_area_centroids(zones, unwrap=unwrap).drop("projected_area")
     return zone_population(with_centroid, blocks).select(*ZONE_COLUMNS)
 
 

@@ -157,3 +157,42 @@ def read_block_parts(spark: SparkSession, path: str, id_col: str = "block_geoid"
         raise FileNotFoundError(f"no block count parts under {path}")
     return df.select(F.col(id_col).cast("string").alias("block_geoid"),
                      F.col(value_col).cast("long").alias("P0010001"))
+
+
+# A catalog item as a STAC JSON document (one per line): id, collection, bbox,
+# properties with datetime, eo:cloud_cover, proj:epsg and created, and assets
+# holding an href per band.
+STAC_ITEM_SCHEMA = T.StructType([
+    T.StructField("id", T.StringType()),
+    T.StructField("collection", T.StringType()),
+    T.StructField("bbox", T.ArrayType(T.DoubleType())),
+    T.StructField("properties", T.StructType([
+        T.StructField("datetime", T.StringType()),
+        T.StructField("eo:cloud_cover", T.DoubleType()),
+        T.StructField("proj:epsg", T.IntegerType()),
+        T.StructField("created", T.StringType()),
+    ])),
+    T.StructField("assets", T.MapType(T.StringType(), T.StructType([
+        T.StructField("href", T.StringType())]))),
+])
+
+
+def read_stac_items(spark: SparkSession, path: str) -> DataFrame:
+    """STAC items (JSON lines) flattened to the scene table's schema.
+
+    Times are ISO-8601 texts with their zone; ``created`` serves as the
+    publication time. Only the columns the scene table needs are parsed.
+    """
+    items = spark.read.schema(STAC_ITEM_SCHEMA).json(path)
+    props = F.col("properties")
+    flat = items.select(
+        F.col("id").alias("scene_id"),
+        "collection",
+        F.to_timestamp(props["datetime"]).alias("datetime"),
+        props.getField("eo:cloud_cover").alias("cloud_cover"),
+        F.col("bbox")[0].alias("min_lon"), F.col("bbox")[1].alias("min_lat"),
+        F.col("bbox")[2].alias("max_lon"), F.col("bbox")[3].alias("max_lat"),
+        props.getField("proj:epsg").alias("epsg"),
+        F.transform_values("assets", lambda _k, v: v["href"]).alias("assets"),
+        F.to_timestamp(props["created"]).alias("published"))
+    return conform(flat, "scenes")

@@ -104,3 +104,30 @@ def test_csv_round_trip_keeps_text(spark, tmp_path):
 
     assert sorted(tuple(r) for r in back.collect()) == sorted(
         tuple(norm(v) for v in row) for row in values)
+
+
+def test_stac_items_flatten_to_scene_table(spark, tmp_path):
+    from sitelens.operators import scenes
+    from sitelens.sources.tables import read_stac_items
+
+    # made-up catalog items with fictitious links
+    items = [
+        {"id": "S2A_X1", "collection": "sentinel-2-l2a", "bbox": [-77.6, 38.9, -77.4, 39.1],
+         "properties": {"datetime": "2025-07-14T16:08:41.024Z", "eo:cloud_cover": 3.5,
+                        "proj:epsg": 32618, "created": "2025-07-15T01:00:00Z"},
+         "assets": {"B02": {"href": "https://imagery.invalid/1/B02"},
+                    "B03": {"href": "https://imagery.invalid/1/B03"},
+                    "B04": {"href": "https://imagery.invalid/1/B04"}}},
+        {"id": "S2A_X2", "collection": "sentinel-2-l2a", "bbox": [-77.6, 38.9, -77.4, 39.1],
+         "properties": {"datetime": "2025-08-01T00:00:00Z", "eo:cloud_cover": 40.0,
+                        "proj:epsg": 32618, "created": "2025-08-01T05:00:00Z"},
+         "assets": {}},
+    ]
+    path = tmp_path / "items.jsonl"
+    path.write_text("\n".join(json.dumps(i) for i in items))
+    table = read_stac_items(spark, str(path))
+    usable = scenes.usable_scenes(table).collect()
+    assert [(r.scene_id, r.cloud_cover, r.epsg, r.red_href) for r in usable] == [
+        ("S2A_X1", 3.5, 32618, "https://imagery.invalid/1/B04")]
+    first = table.where("scene_id = 'S2A_X1'").selectExpr("unix_timestamp(datetime) AS t").first()
+    assert first.t == 1752509321

@@ -134,3 +134,29 @@ def test_build_zones_matches_brute_force_centroid(spark, small_dir):
         assert built[r.GEOID].centroid_lon == pytest.approx(expect_lon, abs=1e-7)
         assert parts == [] or equal_area_centroid(parts)[1] == pytest.approx(
             built[r.GEOID].centroid_lat, abs=1e-12)
+
+
+def test_unwrap_joins_antimeridian_parts(spark):
+    split = multipolygon_wkb([[box(179.0, 51.0, 180.0, 52.0)], [box(-180.0, 51.0, -179.0, 52.0)]])
+    z = zone_df(spark, [("am", split)])
+    stored = zones.zone_centroids(z).first()
+    joined = zones.zone_centroids(z, unwrap=True).first()
+    assert abs(stored.centroid_lon) < 1e-6          # planar: lands near longitude 0
+    assert abs(abs(joined.centroid_lon) - 180.0) < 1e-6
+    assert joined.projected_area == pytest.approx(stored.projected_area, rel=1e-12)
+
+
+def test_block_parts_reader_fails_without_parts(spark, tmp_path):
+    from sitelens.sources.tables import read_block_parts
+
+    parts = str(tmp_path / "parts")
+    spark.createDataFrame([("010010000001001", 5), ("010010000001002", None)],
+                          "GEOID15 string, P0010001 long").write.parquet(parts + "/part.0.parquet")
+    spark.createDataFrame([("010010000001001", 5)],
+                          "GEOID15 string, P0010001 long").write.parquet(parts + "/part.1.parquet")
+    blocks = read_block_parts(spark, parts + "/*.parquet", id_col="GEOID15")
+    got = zones.block_rollup(blocks, 12).collect()
+    assert [(r.prefix, r.population, r.block_rows) for r in got] == [("010010000001", 10, 3)]
+    (tmp_path / "empty").mkdir()
+    with pytest.raises(Exception):
+        read_block_parts(spark, str(tmp_path / "empty"))
