@@ -71,7 +71,7 @@ def run_clean_job(spark: SparkSession, data_dir: str, out_dir: str) -> CleanResu
         files.write_table(stats_df.coalesce(1), out(out_dir, CLEANING_STATS))
     finally:
         classified.unpersist()
-    stats = spark.read.parquet(out(out_dir, CLEANING_STATS)).first().asDict()
+    stats = spark.read.schema(stats_df.schema).parquet(out(out_dir, CLEANING_STATS)).first().asDict()
     return CleanResult(out(out_dir, SITES_CLEAN), out(out_dir, SITES_REJECTED), stats)
 
 
@@ -177,6 +177,12 @@ MANIFEST_JSON = "manifest_json"
 MANIFEST_COLUMNS = ["site_id", "facility_name", "state", "slug", "lat", "lon", "buffer_m"] + [
     f"{p}_{c}" for p in ("before", "after") for c in ("status", "item_id", "date", "cloud_cover")]
 
+MANIFEST_SCHEMA = (
+    "site_id long, facility_name string, state string, slug string, lat double, lon double, "
+    "buffer_m double, before_status string, before_item_id string, before_date string, "
+    "before_cloud_cover double, after_status string, after_item_id string, after_date string, "
+    "after_cloud_cover double")
+
 ISO_UTC_FORMAT = "yyyy-MM-dd'T'HH:mm:ss.SSSSSS'Z'"
 
 
@@ -231,33 +237,28 @@ def run_imagery_job(spark: SparkSession, data_dir: str, clean_path: str, shortli
     ranked = scenes.least_cloudy(scenes.scene_matches(requests, usable))
     candidates = (scenes.candidate_scenes(requests, ranked)
                   .join(requests.select("site_id", "period", "lat", "long"), ["site_id", "period"]))
-    files.write_table(candidates, out(out_dir, IMAGERY_CANDIDATES))
-    candidates = spark.read.parquet(out(out_dir, IMAGERY_CANDIDATES))
-
-    files.write_table(raster.crop_attempts(candidates, tiles, size), out(out_dir, CROP_ATTEMPTS))
-    attempts = spark.read.parquet(out(out_dir, CROP_ATTEMPTS))
+    candidates = files.write_and_read(candidates, out(out_dir, IMAGERY_CANDIDATES))
+    attempts = files.write_and_read(raster.crop_attempts(candidates, tiles, size),
+                                    out(out_dir, CROP_ATTEMPTS))
     # Score step 0 of every candidate, then only the later steps of those that
     # did not settle there (see raster.later_attempts).
-    first_path = out(out_dir, ATTEMPT_SCORES + "/round=0")
-    files.write_table(raster.attempt_scores(attempts.where(F.col("step") == 0), tiles, size),
-                      first_path)
-    later = raster.later_attempts(attempts, spark.read.parquet(first_path))
-    files.write_table(raster.attempt_scores(later, tiles, size),
-                      out(out_dir, ATTEMPT_SCORES + "/round=1"))
-    scores = spark.read.parquet(out(out_dir, ATTEMPT_SCORES)).drop("round")
-    files.write_table(raster.choose_scene(raster.settle_buffer(scores), candidates),
-                      out(out_dir, CHOSEN_SCENES))
-    chosen = spark.read.parquet(out(out_dir, CHOSEN_SCENES))
+    first = files.write_and_read(
+        raster.attempt_scores(attempts.where(F.col("step") == 0), tiles, size),
+        out(out_dir, ATTEMPT_SCORES + "/round=0"))
+    later = files.write_and_read(
+        raster.attempt_scores(raster.later_attempts(attempts, first), tiles, size),
+        out(out_dir, ATTEMPT_SCORES + "/round=1"))
+    scores = first.unionByName(later)
+    chosen = files.write_and_read(raster.choose_scene(raster.settle_buffer(scores), candidates),
+                                  out(out_dir, CHOSEN_SCENES))
 
     chips = raster.chosen_chips(chosen, attempts, tiles, size).withColumn("nodata", F.lit(0))
-    files.write_table(chips, out(out_dir, CHIPS), partition_by=["period"])
-    previews = raster.chip_previews(spark.read.parquet(out(out_dir, CHIPS)))
-    files.write_table(previews, out(out_dir, PREVIEWS))
+    chips = files.write_and_read(chips, out(out_dir, CHIPS), partition_by=["period"])
+    files.write_table(raster.chip_previews(chips), out(out_dir, PREVIEWS))
 
     status = raster.chip_status(requests, chosen)
     manifest = build_manifest(spark, top, requests, chosen, status, usable)
-    files.write_table(manifest.coalesce(1), out(out_dir, MANIFEST))
-    written = spark.read.parquet(out(out_dir, MANIFEST))
+    written = files.write_and_read(manifest.coalesce(1), out(out_dir, MANIFEST))
     # The manifest has at most n rows; absent fields are left out of the JSON.
     files.write_json_lines(written.coalesce(1), out(out_dir, MANIFEST_JSON), keep_nulls=False)
     return ImageryResult(out(out_dir, MANIFEST), out(out_dir, CHIPS), out(out_dir, PREVIEWS))
@@ -298,9 +299,10 @@ def run_publish_job(spark: SparkSession, scored_path: str, coverage_path: str,
     (document.select(F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"})
                      .alias("value"))
      .coalesce(1).write.mode("overwrite").text(out(docs, "quality_report.json")))
-    manifest = spark.read.parquet(manifest_path)
+    manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
     files.write_json_lines(manifest.coalesce(1), out(docs, "manifest.json"), keep_nulls=False)
-    files.write_table(spark.read.parquet(previews_path), out(docs, "previews"))
+    files.write_table(spark.read.schema(raster.PREVIEW_SCHEMA).parquet(previews_path),
+                      out(docs, "previews"))
     counts_df = reports.export_counts(scored, manifest)
     files.write_table(counts_df.coalesce(1), out(out_dir, "export_counts"))
     counts = spark.read.parquet(out(out_dir, "export_counts")).first().asDict()
@@ -330,7 +332,7 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str,
         "zone_count": spark.read.parquet(zone_result.zones_path).count(),
         "scored_count": spark.read.parquet(prox.scored_path).count(),
         "shortlist_count": read_shortlist_csv(spark, shortlist_path).count(),
-        "manifest_count": spark.read.parquet(imagery.manifest_path).count(),
+        "manifest_count": spark.read.schema(MANIFEST_SCHEMA).parquet(imagery.manifest_path).count(),
         "pairs": published.counts["pairs"],
     }
 

@@ -34,9 +34,7 @@ def _written(spark: SparkSession, df: DataFrame, name: str) -> DataFrame:
     Cuts the lineage: later steps plan against a table, not against the
     expressions that produced it, and an executor loss replays from here.
     """
-    path = jobs.out(work_dir(spark, name), name)
-    files.write_table(df, path)
-    return spark.read.parquet(path)
+    return files.write_and_read(df, jobs.out(work_dir(spark, name), name))
 
 
 def _clean(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -371,7 +369,8 @@ def _imagery_run(spark: SparkSession, data_dir: str, size: int):
 
 def select_imagery(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
     """Runs cleaning, shortlist and imagery jobs; returns the manifest it wrote."""
-    return spark.read.parquet(_imagery_run(spark, data_dir, size).manifest_path)
+    return spark.read.schema(jobs.MANIFEST_SCHEMA).parquet(
+        _imagery_run(spark, data_dir, size).manifest_path)
 
 
 def complete_pairs(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
