@@ -104,3 +104,12 @@ def test_shortlist_and_candidates_match_sql(spark, data_root, folder):
     cands = scenes.candidate_scenes(requests, scenes.least_cloudy(
         scenes.scene_matches(requests, usable)))
     assert rows(cands, 9) == sql_rows(con, scenes.CANDIDATE_SCENES_SQL, 9)
+
+
+def test_hot_scene_cells_split_without_changing_matches(spark, small_dir):
+    clean = cleaning.clean_sites(read_sites_raw(spark, small_dir))
+    requests = scenes.site_requests(clean)
+    usable = scenes.usable_scenes(read_scenes(spark, small_dir))
+    plain = rows(scenes.scene_matches(requests, usable, hot_cell_scenes=None))
+    split = rows(scenes.scene_matches(requests, usable, hot_cell_scenes=2, hot_cell_splits=3))
+    assert split == plain and plain
