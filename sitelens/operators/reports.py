@@ -14,6 +14,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from sitelens.functions.text import EMERGING_STATUSES, grouped_number, parse_numeral
+from sitelens.operators.cleaning import CLEAN_SITES_SQL
 
 STATUS_GROUPS = ("emerging", "operating", "other")
 PUSHBACK_COHORTS = ("Yes", "Unknown")
@@ -248,3 +249,36 @@ def complete_pairs(manifest: DataFrame) -> DataFrame:
         "site_id", "slug", "facility_name", "state",
         F.substring(F.coalesce(F.col("before_date"), F.lit("")), 1, 4).alias("before_year"),
         F.substring(F.coalesce(F.col("after_date"), F.lit("")), 1, 4).alias("after_year"))
+
+
+# DuckDB statements of the same rules over the clean sites (scoring keeps every
+# clean site, so these counts need no distances), used by the tests as
+# independent readings.
+_GROUP_SQL = """CASE WHEN status IN ('Proposed', 'Pre-proposal',
+                     'Approved/Permitted/Under construction', 'Expanding') THEN 'emerging'
+                WHEN status = 'Operating' THEN 'operating' ELSE 'other' END"""
+
+STATUS_GROUPS_SQL = f"SELECT site_id, {_GROUP_SQL} AS status_group FROM ({CLEAN_SITES_SQL})"
+
+CONFIDENCE_COUNTS_SQL = f"""
+SELECT location_confidence, count(*) AS sites FROM ({CLEAN_SITES_SQL})
+WHERE location_confidence IS NOT NULL GROUP BY 1
+"""
+
+HEADLINE_COUNTS_SQL = f"""
+SELECT count(*) AS facilities,
+       count(*) FILTER (WHERE {_GROUP_SQL} = 'emerging') AS emerging,
+       count(*) FILTER (WHERE {_GROUP_SQL} = 'operating') AS operating,
+       count(DISTINCT state) AS states
+FROM ({CLEAN_SITES_SQL})
+"""
+
+MAP_CLUSTERS_SQL = f"""
+WITH p AS (SELECT {_GROUP_SQL} AS status_group, long AS lon, lat,
+                  (long + 180) / 360 * 4096 AS px,
+                  (1 - ln(tan(radians(lat)) + 1 / cos(radians(lat))) / pi()) / 2 * 4096 AS py
+           FROM ({CLEAN_SITES_SQL}))
+SELECT status_group, CAST(floor(px / 80) AS BIGINT) AS cell_x, CAST(floor(py / 80) AS BIGINT) AS cell_y,
+       count(*) AS sites, avg(lon) AS mean_lon, avg(lat) AS mean_lat
+FROM p GROUP BY 1, 2, 3
+"""

@@ -10,6 +10,7 @@ from sitelens.streaming.scene_catalog import read_usable_scene_table, start_usab
 
 
 def item(i, collection="sentinel-2-l2a", cloud=10.0, late_days=0):
+    # made-up catalog item with fictitious links
     taken = dt.datetime(2025, 7, 1, tzinfo=dt.timezone.utc) + dt.timedelta(days=i)
     published = taken + dt.timedelta(hours=5, days=late_days)
     assets = {"B02": f"https://imagery.invalid/{i}/B02", "B03": f"https://imagery.invalid/{i}/B03",
