@@ -26,6 +26,7 @@ from pyspark.sql import types as T
 
 from sitelens.functions import resample
 from sitelens.functions.geo import epsg_zone, utm_project
+from sitelens.operators.shortlist import AOI_BUFFERS_SQL, BUILD_SHORTLIST_SQL
 from sitelens.session import ship_package
 
 LADDER_FACTOR = 0.6
@@ -415,3 +416,14 @@ def chip_previews(chips: DataFrame) -> DataFrame:
 
     return chips.select("site_id", "period", "red", "green", "blue").mapInPandas(
         previews, PREVIEW_SCHEMA)
+
+
+BUFFER_LADDER_SQL = f"""
+WITH RECURSIVE ladder(site_id, step, buffer_m) AS (
+  SELECT b.site_id, CAST(0 AS INTEGER), b.buffer_m
+  FROM ({AOI_BUFFERS_SQL}) b JOIN ({BUILD_SHORTLIST_SQL}) s USING (site_id)
+  UNION ALL
+  SELECT site_id, CAST(step + 1 AS INTEGER), greatest(buffer_m * 0.6, 500.0)
+  FROM ladder WHERE buffer_m > 500)
+SELECT site_id, step, buffer_m FROM ladder
+"""

@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.geo import METRES_PER_DEGREE, aoi_buffer_m, epsg_zone
+from sitelens.functions.geo import METRES_PER_DEGREE, aoi_buffer_m
 from sitelens.functions.text import site_slug
 from sitelens.operators.cleaning import CLEAN_SITES_SQL, with_acres
 from sitelens.operators.shortlist import AOI_BUFFERS_SQL, BUILD_SHORTLIST_SQL, UTM_ZONES_SQL
@@ -227,10 +227,6 @@ def epsg_of_code(code: Column) -> Column:
     return F.regexp_extract(code, r"^EPSG:(\d+)$", 1).cast("int")
 
 
-def scene_zone(epsg: Column):
-    return epsg_zone(epsg)
-
-
 # DuckDB statements of the same rules, used by the tests as independent readings:
 # the scene search is the plain theta join, with no grid.
 USABLE_SCENES_SQL = """
@@ -286,3 +282,11 @@ SELECT r.period, count(*) AS requests, count(*) FILTER (WHERE m.n IS NULL) AS wi
 FROM r LEFT JOIN m USING (site_id, period) LEFT JOIN o USING (site_id, period)
 GROUP BY r.period
 """
+
+IMAGING_REQUESTS_SQL = f"""
+SELECT s.site_id, p.period, p.ws AS window_start, p.we AS window_end, b.buffer_m,
+       replace(replace(c.state || '_' || c.facility_name, ' ', '_'), '/', '-') AS slug,
+       c.lat, c.long
+FROM ({BUILD_SHORTLIST_SQL}) s JOIN ({CLEAN_SITES_SQL}) c USING (site_id)
+JOIN ({AOI_BUFFERS_SQL}) b USING (site_id), ({_PERIODS_SQL}) p
+"""

@@ -28,7 +28,6 @@ from sitelens.sources.tables import (
     read_scenes,
     read_sites_raw,
     read_zone_boundaries,
-    table_path,
 )
 
 # Output table names under a job's output folder.
@@ -143,13 +142,7 @@ def run_shortlist_job(spark: SparkSession, clean_path: str, out_dir: str,
 
 
 def read_shortlist_csv(spark: SparkSession, path: str) -> DataFrame:
-    return files.read_csv(spark, path, _schema(spark, SHORTLIST_CSV_SCHEMA))
-
-
-def _schema(spark: SparkSession, ddl: str):
-    from pyspark.sql.types import _parse_datatype_string
-
-    return _parse_datatype_string(ddl)
+    return spark.read.schema(SHORTLIST_CSV_SCHEMA).options(**files.CSV_READ_OPTIONS).csv(path)
 
 
 def sites_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -335,10 +328,3 @@ def refresh_all(spark: SparkSession, data_dir: str, out_dir: str,
         "manifest_count": spark.read.schema(MANIFEST_SCHEMA).parquet(imagery.manifest_path).count(),
         "pairs": published.counts["pairs"],
     }
-
-
-__all__ = [
-    "run_clean_job", "run_zones_job", "run_proximity_job", "run_shortlist_job",
-    "read_shortlist_csv", "sites_csv_roundtrip", "table_path", "read_scenes",
-    "read_band_tiles",
-]

@@ -53,10 +53,6 @@ def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
                                      _zones(spark, data_dir).drop("geometry"))
 
 
-def _shortlist(spark: SparkSession, data_dir: str, n: int = shortlist.DEFAULT_TOP_N) -> DataFrame:
-    return shortlist.build_shortlist(_clean(spark, data_dir), n)
-
-
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
     """Imaging requests of the shortlist, with their search boxes."""
     clean = _clean(spark, data_dir)
