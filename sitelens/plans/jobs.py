@@ -281,6 +281,9 @@ def run_publish_job(spark: SparkSession, scored_path: str, coverage_path: str,
     files.write_json_document(reports.feature_json(features), out(docs, "facilities.geojson"),
                               FEATURE_COLLECTION_OPEN, FEATURE_COLLECTION_CLOSE, "site_id",
                               empty=FEATURE_COLLECTION_OPEN + FEATURE_COLLECTION_CLOSE)
+    # The same features one per line (GeoJSON text sequence), written in parallel.
+    (reports.feature_json(features).select(F.col("json").alias("value"))
+     .write.mode("overwrite").text(out(docs, "facilities.geojsonl")))
     summary = files.reject_non_finite(reports.state_summary(scored))
     summary_json = summary.select("rank", F.to_json(F.struct(*summary.columns),
                                                     {"ignoreNullFields": "false"}).alias("json"))

@@ -139,18 +139,22 @@ def read_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenes")
 
 
-def read_band_tiles(spark: SparkSession, data_dir: str) -> DataFrame:
-    return read_table(spark, data_dir, "band_tiles")
+def read_band_tiles(spark: SparkSession, data_dir: str, bands=None) -> DataFrame:
+    """Pixel tiles, optionally of the given bands only (a filter pushed to the scan)."""
+    tiles = read_table(spark, data_dir, "band_tiles")
+    return tiles.where(F.col("band").isin(list(bands))) if bands else tiles
 
 
 def read_block_parts(spark: SparkSession, path: str, id_col: str = "block_geoid",
-                     value_col: str = "P0010001") -> DataFrame:
+                     value_col: str = "P0010001", pattern: str | None = None) -> DataFrame:
     """Read block counts from a folder of Parquet parts; fail if there is none.
 
     The parts are unioned with their repeats kept. ``id_col`` names the block
-    id column (an unnamed pandas index is stored as ``__index_level_0__``).
+    id column (an unnamed pandas index is stored as ``__index_level_0__``);
+    ``pattern`` keeps only matching file names, e.g. ``part.*.parquet``.
     """
-    df = spark.read.parquet(path)
+    reader = spark.read.option("pathGlobFilter", pattern) if pattern else spark.read
+    df = reader.parquet(path)
     if id_col not in df.columns or value_col not in df.columns:
         raise MissingColumnsError(f"block input lacks {id_col} or {value_col}")
     if not df.inputFiles():

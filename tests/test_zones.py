@@ -149,12 +149,19 @@ def test_unwrap_joins_antimeridian_parts(spark):
 def test_block_parts_reader_fails_without_parts(spark, tmp_path):
     from sitelens.sources.tables import read_block_parts
 
-    parts = str(tmp_path / "parts")
-    spark.createDataFrame([("010010000001001", 5), ("010010000001002", None)],
-                          "GEOID15 string, P0010001 long").write.parquet(parts + "/part.0.parquet")
-    spark.createDataFrame([("010010000001001", 5)],
-                          "GEOID15 string, P0010001 long").write.parquet(parts + "/part.1.parquet")
-    blocks = read_block_parts(spark, parts + "/*.parquet", id_col="GEOID15")
+    import pyarrow as pa
+    import pyarrow.parquet as pq
+
+    parts = tmp_path / "parts"
+    parts.mkdir()
+    pq.write_table(pa.table({"GEOID15": ["010010000001001", "010010000001002"],
+                             "P0010001": [5, None]}), parts / "part.0.parquet")
+    pq.write_table(pa.table({"GEOID15": ["010010000001001"], "P0010001": [5]}),
+                   parts / "part.1.parquet")
+    pq.write_table(pa.table({"GEOID15": ["999990000001001"], "P0010001": [7]}),
+                   parts / "other.parquet")
+    parts = str(parts)
+    blocks = read_block_parts(spark, parts, id_col="GEOID15", pattern="part.*.parquet")
     got = zones.block_rollup(blocks, 12).collect()
     assert [(r.prefix, r.population, r.block_rows) for r in got] == [("010010000001", 10, 3)]
     (tmp_path / "empty").mkdir()
