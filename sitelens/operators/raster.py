@@ -81,14 +81,17 @@ def utm_site_bounds(candidates: DataFrame) -> DataFrame:
         (F.col("cx") + b).alias("maxx"), (F.col("cy") + b).alias("maxy"))
 
 
-def scene_grids(tiles: DataFrame, scene_ids: DataFrame) -> DataFrame:
+def scene_grids(tiles: DataFrame, scene_ids: DataFrame, broadcast_ids: bool = True) -> DataFrame:
     """Per scene: grid origin (smallest x0, largest y0), pixel size, tile size, bands.
 
-    Only the scenes in ``scene_ids`` are read; that list comes from the
-    candidate table, which is bounded by k scenes per request, so it is
-    broadcast. The pixel column is never read here.
+    Only the scenes in ``scene_ids`` are read. For the imaging job that list
+    comes from the candidate table, which is bounded by k scenes per request,
+    so it is broadcast; other callers pass ``broadcast_ids=False``. The pixel
+    column is never read here.
     """
-    wanted = F.broadcast(scene_ids.select("scene_id").distinct())
+    wanted = scene_ids.select("scene_id").distinct()
+    if broadcast_ids:
+        wanted = F.broadcast(wanted)
     return (tiles.join(wanted, "scene_id", "left_semi")
             .groupBy("scene_id")
             .agg(F.min("transform.x0").alias("grid_x0"),

@@ -11,7 +11,16 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.operators import cleaning, proximity, raster, reports, scenes, shortlist, zones
+from sitelens.operators import (
+    cleaning,
+    footprints,
+    proximity,
+    raster,
+    reports,
+    scenes,
+    shortlist,
+    zones,
+)
 from sitelens.plans import jobs
 from sitelens.session import work_dir
 from sitelens.sources import files
@@ -443,3 +452,12 @@ def map_clusters(spark: SparkSession, data_dir: str, zoom: int = reports.DEFAULT
 def population_near_any_site(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
     return proximity.population_near_any_site(_clean(spark, data_dir),
                                               _zones(spark, data_dir).drop("geometry"), radius)
+
+
+def footprint_scene_search(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Box matches of every clean site kept only where the scene holds data in the site's area."""
+    clean = _clean(spark, data_dir)
+    requests = _written(spark, scenes.site_requests(clean), "requests")
+    matches = _written(spark, scenes.scene_matches(
+        requests, scenes.usable_scenes(read_scenes(spark, data_dir))), "matches")
+    return footprints.footprint_scene_search(matches, requests, read_band_tiles(spark, data_dir))
