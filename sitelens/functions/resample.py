@@ -80,3 +80,44 @@ def percentile_stretch(red: np.ndarray, green: np.ndarray, blue: np.ndarray,
         v = (band.astype(np.float32) - np.float32(p_lo)) / scale
         previews.append((np.clip(v, 0.0, 1.0) * np.float32(255.0)).astype(np.int16))
     return p_lo, p_hi, previews
+
+
+def _axis_weights(lo: float, hi: float, size: int, limit: int) -> tuple[np.ndarray, int]:
+    """Triangle-kernel weights (size × n) over source pixels first..first+n-1.
+
+    The window [lo, hi) is sampled at ``size`` pixel centres; the kernel
+    radius is one source pixel when enlarging and the scale factor when
+    shrinking, so every source pixel under a shrunk output pixel contributes.
+    Source pixels outside 0..limit-1 get no weight; rows are renormalized.
+    """
+    scale = (hi - lo) / size
+    radius = max(1.0, scale)
+    centres = lo + (np.arange(size) + 0.5) * scale - 0.5
+    first = max(0, int(np.floor(centres.min() - radius)))
+    last = min(limit - 1, int(np.ceil(centres.max() + radius)))
+    src = np.arange(first, last + 1, dtype=np.float64)
+    w = np.clip(1.0 - np.abs(centres[:, None] - src[None, :]) / radius, 0.0, None)
+    total = w.sum(axis=1, keepdims=True)
+    return np.divide(w, total, out=np.zeros_like(w), where=total > 0), first
+
+
+def resample_band_clipped(tiles: list, col_off: float, row_off: float, width: float,
+                          height: float, size: int, grid_w: int, grid_h: int):
+    """Chip of one band with the window clipped to the image first.
+
+    Returns (chip, (c0, r0, c1, r1)): the window is cut to the image extent,
+    the remaining part is resampled to size × size with a triangle kernel that
+    widens when shrinking, and the clipped window bounds are returned so the
+    chip's georeferencing can follow them. A window wholly outside the image
+    gives an all-zero chip.
+    """
+    c0, c1 = max(col_off, 0.0), min(col_off + width, float(grid_w))
+    r0, r1 = max(row_off, 0.0), min(row_off + height, float(grid_h))
+    if c1 <= c0 or r1 <= r0:
+        return np.zeros((size, size), dtype=np.int32), (col_off, row_off, col_off + width,
+                                                        row_off + height)
+    wx, cx0 = _axis_weights(c0, c1, size, grid_w)
+    wy, ry0 = _axis_weights(r0, r1, size, grid_h)
+    win = band_window(tiles, ry0, ry0 + wy.shape[1] - 1, cx0, cx0 + wx.shape[1] - 1)
+    value = wy @ win @ wx.T
+    return np.floor(value + 0.5).astype(np.int32), (c0, r0, c1, r1)

@@ -100,6 +100,8 @@ def scene_grids(tiles: DataFrame, scene_ids: DataFrame, broadcast_ids: bool = Tr
                  F.min("transform.dy").alias("px_dy"),
                  F.max("width").alias("tile_w"),
                  F.max("height").alias("tile_h"),
+                 ((F.max("tile_col") + 1) * F.max("width")).alias("grid_w"),
+                 ((F.max("tile_row") + 1) * F.max("height")).alias("grid_h"),
                  F.array_sort(F.collect_set("band")).alias("bands")))
 
 
@@ -136,7 +138,7 @@ def crop_attempts(candidates: DataFrame, tiles: DataFrame,
         (2.0 * b / -F.col("px_dy")).alias("height"),
         minx.alias("chip_x0"), maxy.alias("chip_y0"),
         (2.0 * b / size).alias("chip_dx"), (-2.0 * b / size).alias("chip_dy"),
-        "tile_w", "tile_h",
+        "tile_w", "tile_h", "grid_w", "grid_h", "grid_x0", "grid_y0", "px_dx", "px_dy",
         missing_bands_error(F.col("bands")).alias("error"))
 
 
@@ -430,3 +432,65 @@ WITH RECURSIVE ladder(site_id, step, buffer_m) AS (
   FROM ladder WHERE buffer_m > 500)
 SELECT site_id, step, buffer_m FROM ladder
 """
+
+
+# --------------------------------------------------------------------------
+# Clipped, kernel-widening resampling
+# --------------------------------------------------------------------------
+
+CLIPPED_CHIP_SCHEMA = T.StructType(KEY_FIELDS + [
+    T.StructField("x0", T.DoubleType()), T.StructField("y0", T.DoubleType()),
+    T.StructField("dx", T.DoubleType()), T.StructField("dy", T.DoubleType()),
+] + PIXEL_FIELDS)
+
+
+def _clipped_group(size: int):
+    def run(pdf: pd.DataFrame) -> pd.DataFrame:
+        first = pdf.iloc[0]
+        chips, bounds = [], None
+        for band in CHIP_BANDS:
+            sub = pdf[(pdf["band"] == band) & pdf["pixels"].notna()]
+            tiles = [(int(r.tile_row), int(r.tile_col), int(r.t_width), int(r.t_height),
+                      int(first.tile_h), int(first.tile_w), r.pixels)
+                     for r in sub.itertuples(index=False)]
+            chip, bounds = resample.resample_band_clipped(
+                tiles, float(first.col_off), float(first.row_off), float(first.width),
+                float(first.height), size, int(first.grid_w), int(first.grid_h))
+            chips.append(chip.ravel())
+        c0, r0, c1, r1 = bounds
+        dx, dy = float(first.px_dx), float(first.px_dy)
+        row = {k: first[k] for k in ATTEMPT_KEYS}
+        row.update(x0=float(first.grid_x0) + c0 * dx, y0=float(first.grid_y0) + r0 * dy,
+                   dx=(c1 - c0) * dx / size, dy=(r1 - r0) * dy / size,
+                   red=chips[0], green=chips[1], blue=chips[2])
+        return pd.DataFrame([row])
+
+    return run
+
+
+def clipped_chips(chosen: DataFrame, attempts: DataFrame, tiles: DataFrame,
+                  size: int = DEFAULT_CHIP_SIZE) -> DataFrame:
+    """Chosen chips resampled the way a windowed library read does: the window
+    is clipped to the image, a triangle kernel widens when shrinking, and the
+    chip transform follows the clipped window. Same grouping as the scores:
+    one group per chosen attempt, holding only the tiles under its window."""
+    ship_package(attempts.sparkSession)
+    picked = chosen_attempts(chosen, attempts)
+    keys = (picked.where(F.col("error").isNull())
+            .withColumn("band", F.explode(F.array(*[F.lit(b) for b in CHIP_BANDS])))
+            .withColumn("tile_row", F.explode(F.sequence(
+                F.floor(F.greatest(F.col("row_off"), F.lit(0.0)) / F.col("tile_h")),
+                F.floor(F.least(F.col("row_off") + F.col("height"), F.col("grid_h") - 1.0)
+                        / F.col("tile_h"))).cast("array<int>")))
+            .withColumn("tile_col", F.explode(F.sequence(
+                F.floor(F.greatest(F.col("col_off"), F.lit(0.0)) / F.col("tile_w")),
+                F.floor(F.least(F.col("col_off") + F.col("width"), F.col("grid_w") - 1.0)
+                        / F.col("tile_w"))).cast("array<int>"))))
+    stored = tiles.select("scene_id", "band", "tile_row", "tile_col",
+                          F.col("width").alias("t_width"), F.col("height").alias("t_height"),
+                          "pixels")
+    grouped = keys.join(stored, ["scene_id", "band", "tile_row", "tile_col"], "left")
+    chips = grouped.groupBy(*ATTEMPT_KEYS).applyInPandas(_clipped_group(size), CLIPPED_CHIP_SCHEMA)
+    return picked.join(chips, ATTEMPT_KEYS).select(
+        *REQUEST_KEYS, F.lit(size).alias("size"), "epsg",
+        F.struct("x0", "y0", "dx", "dy").alias("transform"), "red", "green", "blue")

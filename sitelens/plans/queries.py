@@ -461,3 +461,10 @@ def footprint_scene_search(spark: SparkSession, data_dir: str) -> DataFrame:
     matches = _written(spark, scenes.scene_matches(
         requests, scenes.usable_scenes(read_scenes(spark, data_dir))), "matches")
     return footprints.footprint_scene_search(matches, requests, read_band_tiles(spark, data_dir))
+
+
+def reference_resampled_chips(spark: SparkSession, data_dir: str,
+                              size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    """Chosen chips read as a windowed library read does (clipped window, widening kernel)."""
+    chosen, attempts, tiles = _chosen_with_inputs(spark, data_dir, size)
+    return raster.clipped_chips(chosen, attempts, tiles, size)

@@ -145,3 +145,31 @@ def test_selection_on_real_tiles(spark, small_dir):
     assert scores and all(r.error is not None or 0.0 <= r.nodata_fraction <= 1.0 for r in scores)
     chosen = q._chosen(spark, small_dir, size=32).collect()
     assert len({(r.site_id, r.period) for r in chosen}) == len(chosen)
+
+
+def full_tiles(values):
+    """2 × 2 tiles of 32 × 32 holding the 64 × 64 array ``values``."""
+    return [(r, c, 32, 32, 32, 32, values[r * 32:(r + 1) * 32, c * 32:(c + 1) * 32].ravel())
+            for r in range(2) for c in range(2)]
+
+
+def test_clipped_resample_matches_bilinear_inside():
+    rnd = np.random.default_rng(3)
+    tiles = full_tiles(rnd.integers(1, 10000, (64, 64)))
+    window = (10.3, 12.7, 20.0, 18.0)
+    clipped, bounds = resample.resample_band_clipped(tiles, *window, 40, 64, 64)
+    plain = resample.resample_band(tiles, *window, 40)
+    assert bounds == (10.3, 12.7, 30.3, 30.7)
+    assert np.abs(clipped - plain).max() <= 1
+
+
+def test_clipped_resample_edges_and_shrinking():
+    tiles = full_tiles(np.full((64, 64), 700))
+    # partly outside: only the inside part is resampled, so no zeros appear
+    chip, bounds = resample.resample_band_clipped(tiles, -20.0, 50.0, 40.0, 40.0, 16, 64, 64)
+    assert bounds == (0.0, 50.0, 20.0, 64.0) and int(chip.min()) == 700
+    # shrinking 64 px to 8: the widened kernel averages, a constant stays constant
+    small, _ = resample.resample_band_clipped(tiles, 0.0, 0.0, 64.0, 64.0, 8, 64, 64)
+    assert int(small.min()) == 700 == int(small.max())
+    outside, _ = resample.resample_band_clipped(tiles, 100.0, 100.0, 10.0, 10.0, 4, 64, 64)
+    assert int(outside.max()) == 0
