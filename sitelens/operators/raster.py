@@ -258,13 +258,16 @@ def resample_attempts(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT
             .applyInPandas(_resample_group(size, with_pixels), schema))
 
 
+# Upper bound on resampling tasks: attempts are bounded by the shortlist
+# (n sites × 2 periods × k scenes × ladder steps), so more tasks than this
+# would mostly be empty.
+MAX_RESAMPLE_TASKS = 1024
+
+
 def resample_partitions(attempts: DataFrame) -> int:
-    """Task count of the resampling stage: about two attempts per task, at most
-    four tasks per available core. Counting the (small, bounded) attempt table
-    is one cheap job."""
+    """Task count of the resampling stage: four tasks per available core, capped."""
     cores = attempts.sparkSession.sparkContext.defaultParallelism
-    n = attempts.where(F.col("error").isNull()).count()
-    return max(1, min(4 * cores, (n + 1) // 2))
+    return max(1, min(4 * cores, MAX_RESAMPLE_TASKS))
 
 
 def chip_pixels(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> DataFrame:
