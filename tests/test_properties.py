@@ -60,3 +60,44 @@ def test_parse_capacity_matches_rule(spark, values):
     got = {r.site_id: (r.mw_min, r.mw_max, r.outcome) for r in cleaning.parse_capacity(df).collect()}
     for i, v in enumerate(values):
         assert got[i] == expected(v), v
+
+
+R_MILES = 3958.8
+
+
+def haversine(lat1, lon1, lat2, lon2):
+    p1, p2 = math.radians(lat1), math.radians(lat2)
+    h = (math.sin((p2 - p1) / 2) ** 2
+         + math.cos(p1) * math.cos(p2) * math.sin(math.radians(lon2 - lon1) / 2) ** 2)
+    return 2 * R_MILES * math.asin(min(1.0, math.sqrt(h)))
+
+
+lats = st.floats(min_value=-90.0, max_value=90.0, allow_nan=False)
+lons = st.floats(min_value=-180.0, max_value=180.0, allow_nan=False, exclude_max=True)
+centre = st.tuples(lats, lons)
+
+
+@settings(max_examples=8, deadline=None)
+@given(centre, st.lists(st.tuples(st.floats(-0.3, 0.3), st.floats(-0.6, 0.6)), min_size=1,
+                        max_size=12),
+       st.lists(st.tuples(st.floats(-0.3, 0.3), st.floats(-0.6, 0.6), st.integers(0, 50)),
+                min_size=1, max_size=30),
+       st.sampled_from([1.0, 5.0, 10.0]), st.integers(1, 3))
+def test_radius_join_matches_brute_force(spark, c, site_offsets, zone_offsets, radius, cells):
+    from sitelens.operators import proximity
+
+    def place(dlat, dlon):
+        lat = max(-90.0, min(90.0, c[0] + dlat))
+        lon = ((c[1] + dlon + 180.0) % 360.0) - 180.0
+        return lat, lon
+
+    sites = [(i, *place(a, b)) for i, (a, b) in enumerate(site_offsets)]
+    zones = [(f"z{i}", place(a, b)[1], place(a, b)[0], p) for i, (a, b, p) in enumerate(zone_offsets)]
+    s = spark.createDataFrame(sites, "site_id long, lat double, long double")
+    z = spark.createDataFrame(zones, "GEOID string, centroid_lon double, centroid_lat double, "
+                                     "population long")
+    got = {(r.site_id, r.GEOID)
+           for r in proximity.site_zone_pairs(s, z, radius, cells, hot_cell_zones=None).collect()}
+    expect = {(sid, gid) for sid, lat, lon in sites for gid, zlon, zlat, pop in zones
+              if pop > 0 and haversine(lat, lon, zlat, zlon) <= radius}
+    assert got == expect
