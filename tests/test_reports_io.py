@@ -131,3 +131,27 @@ def test_stac_items_flatten_to_scene_table(spark, tmp_path):
         ("S2A_X1", 3.5, 32618, "https://imagery.invalid/1/B04")]
     first = table.where("scene_id = 'S2A_X1'").selectExpr("unix_timestamp(datetime) AS t").first()
     assert first.t == 1752509321
+
+
+def test_site_labels_text(spark):
+    schema = ("site_id long, name string, city string, state string, status string, "
+              "mw_min double, mw_max double, acres string, pop_3mi long, "
+              "community_pushback string, petition_url string")
+    df = spark.createDataFrame([
+        (1, "North Park", "Ashburn", "VA", "Operating", 1000.0, 1000.0, " 1500 ", 12345, "Yes",
+         "https://petition.invalid/1"),
+        (2, "South Park", "", None, None, None, None, "1,500", 0, "Yes", ""),
+        (3, "East Park", None, "VA ", "Proposed", 12.5, 20.0, None, 7, "Unknown", "x"),
+    ], schema)
+    got = {r.site_id: r for r in reports.site_labels(df).collect()}
+    assert got[1].place_line == "Ashburn, VA · Operating"
+    assert got[1].capacity_line == "1,000 MW · 1,500 acres"
+    assert got[1].population_line == "Population within 3mi: 12,345"
+    assert got[1].pushback_line == "Documented community pushback"
+    assert got[1].petition_link == "https://petition.invalid/1"
+    assert got[2].place_line == "null · null"
+    assert got[2].capacity_line == "MW not disclosed · NaN acres"
+    assert got[2].petition_link is None
+    assert got[3].place_line == "VA  · Proposed"
+    assert got[3].capacity_line == "12.5-20 MW"
+    assert got[3].pushback_line is None and got[3].petition_link is None
