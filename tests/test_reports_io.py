@@ -155,3 +155,18 @@ def test_site_labels_text(spark):
     assert got[3].place_line == "VA  · Proposed"
     assert got[3].capacity_line == "12.5-20 MW"
     assert got[3].pushback_line is None and got[3].petition_link is None
+
+
+def test_pairs_and_export_counts(spark):
+    manifest = spark.createDataFrame([
+        (1, "VA_A", "A", "VA", "ok", "2017-10-11T12:05:54.158000Z", "ok_partial_nodata_12%",
+         "2026-08-22T01:56:48.288000Z"),
+        (2, "VA_B", "B", "VA", "ok", "2018-01-01T00:00:00.000000Z", "no_scene_found", None),
+        (3, "VA_C", "C", "VA", "error: missing band B03", None, "ok", "2025-07-01T00:00:00.000000Z"),
+    ], "site_id long, slug string, facility_name string, state string, before_status string, "
+       "before_date string, after_status string, after_date string")
+    pairs = reports.complete_pairs(manifest).collect()
+    assert [(r.site_id, r.before_year, r.after_year) for r in pairs] == [(1, "2017", "2026")]
+    scored = spark.createDataFrame([(1, "VA"), (2, "VA "), (3, None)], "site_id long, state string")
+    counts = reports.export_counts(scored, manifest).first()
+    assert (counts.facilities, counts.states, counts.pairs) == (3, 2, 2)
