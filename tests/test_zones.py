@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import os
+
 import math
 import struct
 
@@ -98,6 +100,8 @@ def test_rollup_matches_sql_and_keeps_total(spark, small_dir, n):
 @pytest.mark.parametrize("folder", ["sf0.01", "odd"])
 def test_coverage_and_orphans(spark, data_root, folder):
     d = f"{data_root}/{folder}"
+    if not os.path.isdir(d):
+        pytest.skip(f"no {folder} folder in the test data")
     blocks, zb = read_census_blocks(spark, d), read_zone_boundaries(spark, d)
     con = duck(d)
     assert rows(zones.zone_coverage(blocks, zb)) == sql_rows(con, zones.ZONE_COVERAGE_SQL)
