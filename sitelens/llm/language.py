@@ -34,7 +34,8 @@ def _plain(text: str) -> str:
 def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
     """Transitions of the automaton of all substrings; 0 (the start) means none.
 
-    Symbol 0 leads from everywhere to a last state that is never left.
+    A symbol that never occurs leads from the start to a state with nothing after
+    it, so it is a phrase by itself. Symbol 0 leads to a state that is never left.
     """
     step: list[dict[int, int]] = [{}]
     length, link = [0], [-1]
@@ -62,10 +63,11 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
             else:
                 link[made] = q
         last = made
-    table = np.zeros((len(step) + 1, width), np.int32)
+    table = np.zeros((len(step) + 2, width), np.int32)
     states = np.repeat(np.arange(len(step)), [len(s) for s in step])
     table[states, [c for s in step for c in s]] = [t for s in step for t in s.values()]
-    table[:, _END] = len(step)
+    table[0, table[0] == 0] = len(step)
+    table[:, _END] = len(step) + 1
     return table
 
 
