@@ -3,7 +3,7 @@
 The probability of a word is that of its class after the words before it, times
 the word's share of its class. Classes follow from a word's ending, so words never
 seen have one too. The class distribution is a softmax over weights of hashed
-features: the last words, pairs of them, words further back (skips) and the last
+features: the last word, the word before it (a skip), both together, and the last
 classes. A word's share is its smoothed count in the training texts.
 
 Weights are trained by distributed gradient steps: tasks start from the same
@@ -24,12 +24,11 @@ from pyspark.sql import functions as F
 from .frames import durable, fold, map_arrow, read_table, scratch, sum_vectors, vector_rows, written
 from .words import SPACED_WORDS, iter_words, mix
 
-CLASSES = 32
+CLASSES = 24
 _END_CLASS = CLASSES - 1
 _END = np.uint64(0x5BF03635F0A31E9D)
 _ROW_BITS = 14
-_TEMPLATES = 5
-_BATCH = 8192
+_BATCH = 16384
 _RATE = 0.15
 _FIXED = 1 << 12
 #: At most so many words have at least this fraction of all tokens.
@@ -61,19 +60,19 @@ class Tokens:
         def before(values, k, none):
             moved = np.concatenate([np.full(min(k, len(values)), none, values.dtype), values[:-k]])
             return np.where(place >= k, moved, none)
-        one, two, three = (before(self.word, k, _END) for k in (1, 2, 3))
+        one, two = (before(self.word, k, _END) for k in (1, 2))
         kinds = sum(before(self.kind, k, _END_CLASS) * CLASSES ** (k - 1) for k in (1, 2, 3))
-        found = (one, two + np.uint64(1), three + np.uint64(2), one * np.uint64(31) + two, kinds.astype(np.uint64))
+        found = (one, two + np.uint64(1), one * np.uint64(31) + two, kinds.astype(np.uint64))
         return [(mix(f) >> np.uint64(64 - _ROW_BITS)).astype(np.int64) for f in found]
 
 
-def _class_scores(weights: np.ndarray, prior: np.ndarray, rows: list[np.ndarray]) -> np.ndarray:
-    """Log probabilities of all classes for each token."""
-    scores = weights[rows[0]] + prior
+def _class_odds(weights: np.ndarray, prior: np.ndarray, rows: list[np.ndarray]) -> tuple[np.ndarray, np.ndarray]:
+    """Odds of all classes for each token, and their sums."""
+    odds = np.take(weights, rows[0], axis=0, mode="clip") + prior
     for r in rows[1:]:
-        scores += weights[r]
-    scores -= scores.max(axis=1, keepdims=True)
-    return scores - np.log(np.exp(scores).sum(axis=1, keepdims=True))
+        odds += np.take(weights, r, axis=0, mode="clip")
+    np.exp(np.clip(odds, -60, 60, out=odds), out=odds)
+    return odds, odds @ np.ones(odds.shape[1], np.float32)
 
 
 def _counting(batches):
@@ -126,23 +125,22 @@ def _training(model):
         start = model.value
         weights = start.weights.copy()
         squares = np.full_like(weights, 1e-2)
-        seen = np.zeros(len(weights), np.int64)
-        lanes = np.arange(CLASSES)
+        total, seen = np.zeros_like(weights), np.zeros(len(weights), np.int64)
         for batch in batches:
             for _, _, found in iter_words(batch.column(0), SPACED_WORDS):
                 t = Tokens(found)
                 features = t.features()
                 for a in range(0, len(t.word), _BATCH):
                     rows = [f[a:a + _BATCH] for f in features]
-                    slope = np.exp(_class_scores(weights, start.prior, rows))
+                    slope, whole = _class_odds(weights, start.prior, rows)
+                    slope /= whole[:, None]
                     slope[np.arange(len(slope)), t.kind[a:a + _BATCH]] -= 1
-                    slope = np.tile(slope.ravel(), _TEMPLATES)
-                    row, place = np.unique(np.concatenate(rows), return_inverse=True)
-                    total = np.bincount((place[:, None] * CLASSES + lanes).ravel(), slope,
-                                        minlength=len(row) * CLASSES).reshape(-1, CLASSES).astype(np.float32)
-                    squares[row] += total ** 2
-                    weights[row] -= _RATE * total / np.sqrt(squares[row])
-                    seen[row] += np.bincount(place, minlength=len(row))
+                    row, by_class = np.concatenate(rows), np.tile(slope.T.astype(np.float64), len(rows))
+                    for k in range(CLASSES):
+                        total[:, k] = np.bincount(row, by_class[k], minlength=len(total))
+                    squares += total ** 2
+                    weights -= _RATE * total / np.sqrt(squares)
+                    seen += np.bincount(row, minlength=len(seen))
         yield vector_rows(np.concatenate([np.round(weights * _FIXED * seen[:, None]).astype(np.int64).ravel(), seen]))
     return run
 
@@ -186,8 +184,8 @@ def _scoring(model):
                 classes = np.zeros(len(t.word))
                 for s in range(0, len(t.word), _BATCH):
                     kind = t.kind[s:s + _BATCH]
-                    scores = _class_scores(m.weights, m.prior, [f[s:s + _BATCH] for f in features])
-                    classes[s:s + _BATCH] = scores[np.arange(len(kind)), kind] / np.log(10) - room[kind]
+                    odds, whole = _class_odds(m.weights, m.prior, [f[s:s + _BATCH] for f in features])
+                    classes[s:s + _BATCH] = np.log10(odds[np.arange(len(kind)), kind] / whole) - room[kind]
                 place = np.minimum(np.searchsorted(m.frequent, t.word), max(0, len(m.frequent) - 1))
                 known = m.frequent[place] == t.word if len(m.frequent) else np.zeros(len(t.word), bool)
                 per_text = lambda v, at=slice(None): np.bincount(t.text[at], v, minlength=b - a)

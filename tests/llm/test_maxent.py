@@ -34,12 +34,18 @@ def test_base_score_is_exact(spark, monkeypatch, frequent):
     assert all(r.score < 0 for r in got)
 
 
-def test_class_probabilities_sum_to_one():
-    _, _, words = next(iter_words(pa.array(["a b c a b", "x"]), SPACED_WORDS))
-    t = maxent.Tokens(words)
-    weights = np.random.default_rng(1).normal(size=(1 << 14, maxent.CLASSES)).astype(np.float32)
-    scores = maxent._class_scores(weights, np.zeros(maxent.CLASSES, np.float32), t.features())
-    assert len(t.word) == 8 and np.exp(scores).sum(axis=1) == pytest.approx(np.ones(8), abs=1e-4)
+def test_words_sum_to_one_in_every_context(spark):
+    docs = spark.createDataFrame(DOCS, "doc_id long, text string, own boolean").where("own")
+    rows = maxent.map_arrow(docs.select("text"), maxent._counting, "word long, kind int, n long")
+    counts = rows.groupBy("word", "kind").agg({"n": "sum"}).toDF("word", "kind", "n")
+    model = maxent.train(docs, counts)
+    _, _, words = next(iter_words(pa.array(["a b c a b", "the cat"]), SPACED_WORDS))
+    odds, whole = maxent._class_odds(model.weights, model.prior, maxent.Tokens(words).features())
+    share = np.ones(maxent.CLASSES)  # of the one unseen word of each class, and of all words seen
+    for r in counts.collect():
+        share[r.kind] += r.n + 1
+    share /= model.class_tokens + model.class_types + 1
+    assert (odds / whole[:, None]) @ share == pytest.approx(np.ones(9), abs=1e-4)
 
 
 def test_context_tells_more_than_counts(spark, data_root):
