@@ -21,6 +21,10 @@ from .words import PLAIN_WORDS, Words, iter_words, mix
 BITS = 14
 #: A log weight counts as that of a document with so many n-grams.
 SCALE = 100.0
+#: Every document counts as having so many more n-grams that tell nothing.
+NEUTRAL = 20
+#: Documents whose log weight is at least this are taken to resemble the target.
+LEAST_WEIGHT = -10.0
 MAX_TARGET_DOCUMENTS = 50_000
 
 #: Runs of ASCII characters other than letters, digits and white space.
@@ -62,7 +66,7 @@ def _weighing(ratio):
                     weight[a:b] += np.bincount(text, ratio.value[bucket], minlength=b - a)
                     size[a:b] += np.bincount(text, minlength=b - a)
             yield pa.RecordBatch.from_arrays(
-                [*batch.columns, pa.array(size), pa.array(SCALE * weight / np.maximum(size, 1))],
+                [*batch.columns, pa.array(size), pa.array(SCALE * weight / (size + NEUTRAL))],
                 names=[*batch.schema.names, "n_ngrams", "log_weight"])
     return run
 
@@ -90,7 +94,7 @@ def weigh(documents: DataFrame, ratio: np.ndarray, seed: int = 0) -> DataFrame:
     """Add ``n_ngrams``, ``log_weight`` and ``draw`` (log weight plus Gumbel noise).
 
     The log weight is the mean over a document's n-grams times ``SCALE``, so that
-    length alone decides nothing; it is 0 for a text without any. The noise
+    length alone decides nothing; a few n-grams tell little, and none give 0. The noise
     depends on id, text and seed only. Input columns of these names are replaced.
     """
     docs = documents.drop("n_ngrams", "log_weight", "draw")
@@ -131,7 +135,7 @@ def kth_largest(values: DataFrame, column: str, k: int, few: int = 10_000) -> fl
 
 def _draw(weighed: DataFrame, share: float | None) -> Column:
     """Whether a row is among the k largest draws."""
-    n, fit = weighed.agg(F.count("*"), F.count(F.when(F.col("log_weight") >= 0, 1))).first()
+    n, fit = weighed.agg(F.count("*"), F.count(F.when(F.col("log_weight") >= LEAST_WEIGHT, 1))).first()
     k = fit if share is None else round(share * n)
     return F.col("draw") >= F.lit(kth_largest(weighed, "draw", k))
 
@@ -140,7 +144,7 @@ def resample(documents: DataFrame, target_ids: DataFrame, share: float | None =
     """Draw documents that resemble the target documents; columns stay as they are.
 
     ``share`` is the share of rows to draw. Without it, as many are drawn as have
-    text at least as likely in the target as anywhere. Rows that tie with the last
+    a log weight of ``LEAST_WEIGHT`` or more. Rows that tie with the last
     one drawn are drawn too. Null and empty texts have weight 1 (log 0).
     """
     ratio = fit_ratio(documents, target_ids)
