@@ -131,12 +131,12 @@ def _shared(batches):
 
 
 def _chosen_sets(shingle: int, wanted):
-    """Shingle sets of the documents whose ids fall into a table of bits."""
+    """Shingle sets of the documents whose places are in a table of bits."""
     def run(batches):
         bits = wanted.value
         for batch in batches:
-            place = mix(batch.column("doc_id").fill_null(0).to_numpy().astype(np.int64).view(np.uint64))
-            batch = batch.filter(pa.array(bits[(place >> np.uint64(40)).astype(np.int64)] > 0))
+            place = batch.column("place").to_numpy().view(np.uint64)
+            batch = batch.filter(pa.array((bits[place >> np.uint64(43)] >> _bit(place)) & np.uint64(1) > 0))
             nodes, raw = [], []
             for own in _sets(batch.column("text"), shingle):
                 if len(own):
@@ -151,16 +151,31 @@ def _chosen_sets(shingle: int, wanted):
     return run
 
 
+def _bit(place: np.ndarray) -> np.ndarray:
+    return (place >> np.uint64(37)) & np.uint64(63)
+
+
 def _mark(batches):
-    total = np.zeros(1 << 24, np.int64)
+    """Set the bits of places; a slice of the table is filled by one task."""
+    slices: dict[int, np.ndarray] = {}
     for batch in batches:
-        place = mix(batch.column(0).to_numpy().astype(np.int64).view(np.uint64))
-        total[(place >> np.uint64(40)).astype(np.int64)] = 1
-    for start in range(0, len(total), 1 << 20):
-        if total[start:start + (1 << 20)].any():
-            rows = vector_rows(total[start:start + (1 << 20)])
-            yield pa.RecordBatch.from_arrays(
-                [pa.array(rows.column(0).to_numpy() + start // (1 << 14)), rows.column(1)], names=["slice", "counts"])
+        place = batch.column("place").to_numpy().view(np.uint64)
+        for k in np.unique(place >> np.uint64(57)).tolist():
+            own = place[place >> np.uint64(57) == k]
+            words = slices.setdefault(k, np.zeros(1 << 14, np.uint64))
+            np.bitwise_or.at(words, ((own >> np.uint64(43)) & np.uint64((1 << 14) - 1)).astype(np.int64),
+                             np.uint64(1) << _bit(own))
+    yield pa.RecordBatch.from_arrays([pa.array(list(slices), pa.int64()), pa.array([w.tobytes() for w in slices.values()], pa.binary())],
+                                     names=["slice", "bits"])
+
+
+def _bit_table(places: DataFrame) -> np.ndarray:
+    """2^27 bits, 16 MB whatever the input, with those of the given places set."""
+    dealt = places.repartition(F.shiftrightunsigned("place", 57))
+    table = np.zeros(1 << 21, np.uint64)
+    for k, raw in map_arrow(dealt, _mark, "slice long, bits binary").collect():
+        table[k << 14:(k + 1) << 14] = np.frombuffer(raw, np.uint64)
+    return table
 
 
 def _linked(percent: int):
@@ -220,10 +235,10 @@ def _group(entries: DataFrame, docs: DataFrame, members: DataFrame, percent: int
     # One document per node that has index entries tells its shingles.
     listed = entries.select("node").distinct()
     tellers = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    tellers = tellers.join(listed, "node", "left_semi").select(F.coalesce("doc_id", F.lit(0)).alias("doc_id"))
-    bits = sum_vectors(map_arrow(tellers, _mark, "slice long, counts binary"), 1 << 24)
-    wanted = spark.sparkContext.broadcast((bits > 0).astype(np.uint8))
-    sets = map_arrow(docs, _chosen_sets(shingle, wanted), "node long, shingles binary")
+    tellers = tellers.join(listed, "node", "left_semi").select(F.xxhash64("doc_id").alias("place"))
+    wanted = spark.sparkContext.broadcast(_bit_table(tellers))
+    sets = map_arrow(docs.select(F.xxhash64("doc_id").alias("place"), "text"), _chosen_sets(shingle, wanted),
+                     "node long, shingles binary")
     sets = written(sets.join(listed, "node", "left_semi").dropDuplicates(["node"]), f"{folder}/sets")
 
     def check(pairs: DataFrame) -> DataFrame:
