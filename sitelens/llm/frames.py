@@ -16,9 +16,19 @@ from sitelens.session import ensure_checkpoint_dir, ship_package, work_dir
 _SLICE = 1 << 14
 
 
+_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+
+
 def map_arrow(df: DataFrame, fn, schema: str) -> DataFrame:
-    """``mapInArrow`` with this package importable on every executor."""
-    ship_package(df.sparkSession)
+    """``mapInArrow`` with this package importable on every executor.
+
+    Rows hold whole texts, so the session's Arrow batches are cut to 1000 rows if
+    they are larger; a batch exists several times in the JVM and in Python.
+    """
+    spark = df.sparkSession
+    ship_package(spark)
+    if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= 1000:
+        spark.conf.set(_BATCH_ROWS, "1000")
     return df.mapInArrow(fn, schema)
 
 

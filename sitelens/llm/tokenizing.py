@@ -13,7 +13,7 @@ import numpy as np
 from tokenizers import Tokenizer
 
 VOCABULARY = "word_bpe_49k.json"
-_KEPT_WORDS = 600_000
+_KEPT_WORDS = 250_000
 
 
 class WordIds(dict):
