@@ -6,10 +6,10 @@ fifth of each (their prefix), which an inverted index over the prefixes finds.
 Relations between sets save most of the work:
 
 * Equal sets are one node, however many documents have them.
-* An index entry holds the shingle's position in its set. What precedes and
-  follows both positions bounds the overlap, so entries too far apart are skipped.
-* The members of an index list are first compared with one representative. A set
-  linked to it takes over its group; only sets of a list that are still in
+* An index entry holds the shingle's position in its set. What follows both
+  positions bounds the overlap, so entries too far back are skipped.
+* The members of an index list are first compared with a few representatives. A set
+  linked to one takes over its group; only sets of a list that are still in
   different groups are compared with each other.
 """
 
@@ -28,6 +28,7 @@ SHINGLE_WORDS = 5
 PERCENT = 80
 _BITS = 20
 _HOT_LIST = 50_000
+_REPRESENTATIVES = 16
 
 
 def _sets(texts: pa.Array, shingle: int):
@@ -41,7 +42,7 @@ def _sets(texts: pa.Array, shingle: int):
 
 def _digest(own: np.ndarray) -> int:
     """64 bits that name a set of shingles."""
-    return int(mix(np.add.reduce(mix(own)) + np.uint64(len(own))).view(np.int64))
+    return int(mix(np.add.reduce(mix(own), keepdims=True) + np.uint64(len(own))).view(np.int64)[0])
 
 
 def _members(shingle: int):
@@ -193,9 +194,12 @@ def _linked(percent: int):
 
 
 def _can_link(percent: int):
-    """Whether sizes and positions of a common shingle allow a link."""
-    return F.expr(f"(least(x.position, y.position) + 1 + least(x.size - x.position, y.size - y.position) - 1)"
-                  f" * {100 + percent} >= {percent} * (x.size + y.size)")
+    """Whether this can be the first common shingle of two linked sets.
+
+    None of the shingles before it is in both sets then, so no more than those
+    from here on are common.
+    """
+    return F.expr(f"least(x.size - x.position, y.size - y.position) * {100 + percent} >= {percent} * (x.size + y.size)")
 
 
 def similarity_groups(documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS) -> DataFrame:
@@ -229,42 +233,49 @@ def similarity_groups(documents: DataFrame, percent: int = PERCENT, shingle: int
             "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
 
 
+def _links(pairs: DataFrame, docs: DataFrame, tellers: DataFrame, percent: int, shingle: int, path: str) -> DataFrame:
+    """The pairs of nodes (``a``, ``b``) whose sets are similar enough, written to ``path``.
+
+    ``tellers`` has one document for each node. Only the documents of nodes in
+    pairs are read for their shingles.
+    """
+    asked = pairs.select(F.col("a").alias("node")).union(pairs.select("b")).distinct()
+    places = tellers.join(asked, "node", "left_semi").select(F.xxhash64("doc_id").alias("place"))
+    wanted = docs.sparkSession.sparkContext.broadcast(_bit_table(places))
+    sets = map_arrow(docs.select(F.xxhash64("doc_id").alias("place"), "text"), _chosen_sets(shingle, wanted),
+                     "node long, shingles binary")
+    # Documents with one id may differ in text, and a bit may stand for several ids.
+    sets = written(sets, f"{path}-sets").dropDuplicates(["node"])
+    rows = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
+            .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
+    return written(map_arrow(rows.select("a", "b", "x", "y"), _linked(percent), "a long, b long"), path)
+
+
 def _group(entries: DataFrame, docs: DataFrame, members: DataFrame, percent: int, shingle: int,
            folder: str) -> DataFrame:
+    """The group of each node that is linked with another."""
     spark = docs.sparkSession
-    # One document per node that has index entries tells its shingles.
-    listed = entries.select("node").distinct()
     tellers = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    tellers = tellers.join(listed, "node", "left_semi").select(F.xxhash64("doc_id").alias("place"))
-    wanted = spark.sparkContext.broadcast(_bit_table(tellers))
-    sets = map_arrow(docs.select(F.xxhash64("doc_id").alias("place"), "text"), _chosen_sets(shingle, wanted),
-                     "node long, shingles binary")
-    sets = written(sets.join(listed, "node", "left_semi").dropDuplicates(["node"]), f"{folder}/sets")
-
-    def check(pairs: DataFrame) -> DataFrame:
-        rows = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
-                .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-        return map_arrow(rows.select("a", "b", "x", "y"), _linked(percent), "a long, b long")
-
-    # Compare each set with the representative of its lists.
-    first = entries.groupBy("key").agg(F.min(F.struct("size", "node", "position")).alias("r")).select(
-        "key", "r.size", "r.node", "r.position")
-    near = (entries.alias("x").join(first.alias("y"), "key")
-            .where(F.expr("x.node != y.node") & _can_link(percent))
-            .select(F.expr("greatest(x.node, y.node)").alias("a"), F.expr("least(x.node, y.node)").alias("b")))
-    near = written(near.distinct(), f"{folder}/near")
-    links = written(check(near), f"{folder}/links")
-    groups = durable(connected_components(links))
-    # Compare the sets of a list that are still apart.
-    placed = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node")).drop("component")
-    placed = written(placed, f"{folder}/placed")
-    apart = placed.groupBy("key").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l != h").select("key")
-    rest = placed.join(apart, "key", "left_semi")
-    pairs = (rest.alias("x").join(rest.alias("y"), "key")
-             .where(F.expr("x.group < y.group") & _can_link(percent))
-             .select(F.expr("greatest(x.node, y.node)").alias("a"), F.expr("least(x.node, y.node)").alias("b")))
-    pairs = written(pairs.distinct().join(near, ["a", "b"], "left_anti"), f"{folder}/pairs")
-    return durable(connected_components(links.unionByName(check(pairs))))
+    links = checked = spark.createDataFrame([], "a long, b long")
+    groups = spark.createDataFrame([], "node long, component long")
+    # First with some representatives of each list, twice; then with all that are still apart.
+    for step, representatives in enumerate((_REPRESENTATIVES, _REPRESENTATIVES, None)):
+        placed = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+        placed = written(placed.drop("component"), f"{folder}/placed{step}")
+        apart = placed.groupBy("key").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l != h")
+        rest = others = placed.join(apart.select("key"), "key", "left_semi")
+        if representatives:
+            order = F.xxhash64("node", F.lit(step))
+            others = rest.groupBy("key", F.pmod(order, F.lit(representatives))).agg(
+                F.min(F.struct(order.alias("order"), "node", "size", "position", "group")).alias("r")).select("key", "r.*")
+        pairs = rest.alias("x").join(others.alias("y"), "key").where(F.expr("x.group != y.group") & _can_link(percent))
+        pairs = pairs.select(F.expr("greatest(x.node, y.node)").alias("a"), F.expr("least(x.node, y.node)").alias("b"))
+        pairs = written(pairs.distinct().join(checked, ["a", "b"], "left_anti"), f"{folder}/pairs{step}")
+        if not pairs.isEmpty():
+            links = links.unionByName(_links(pairs, docs, tellers, percent, shingle, f"{folder}/links{step}"))
+            checked = checked.unionByName(pairs)
+            groups = durable(connected_components(links))
+    return groups
 
 
 def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
