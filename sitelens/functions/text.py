@@ -8,7 +8,7 @@ from pyspark.sql import functions as F
 # A plain decimal numeral: optional sign, digits with an optional fraction (or
 # a bare fraction), optional exponent. 'NaN', 'Infinity', '1d' and '38.9 N'
 # are not numerals.
-NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?$"
+NUMERAL_PATTERN = r"^[+-]?([0-9]+(\.[0-9]*)?|\.[0-9]+)([eE][+-]?[0-9]+)?\z"
 
 # Dash-like characters read as a range separator: U+2010 to U+2015 and the
 # minus sign U+2212.

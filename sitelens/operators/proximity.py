@@ -88,35 +88,38 @@ def populated_zone_points(zones: DataFrame) -> DataFrame:
                     F.col("centroid_lon").alias("zone_lon"), "population"))
 
 
-# Zone points in one cell above which the cell is split across several join
-# keys (see ``site_zone_pairs``).
-DEFAULT_HOT_CELL_ZONES = 200_000
-DEFAULT_HOT_CELL_SPLITS = 16
+# Zone points that one join key of a cell holds on average at most.
+DEFAULT_KEY_ZONES = 50_000
 
 
-def hot_cells(points: DataFrame, threshold: int) -> list[int]:
-    """Cells holding more than ``threshold`` zone points.
+def split_cells(points: DataFrame, cell: list[str], spread_by: str, per_key: int) -> tuple[DataFrame, DataFrame]:
+    """Points with a ``split`` number, and the number of splits of each cell.
 
-    The list comes back to the driver; it has at most (zone points /
-    threshold) entries, so its size is bounded by the threshold.
+    A cell has one split for every ``per_key`` points; its points are spread over
+    them by a hash. The counts stay a table, whose join prunes and spreads both sides.
     """
-    counts = points.groupBy("cell").count().where(F.col("count") > threshold)
-    return [r["cell"] for r in counts.select("cell").collect()]
+    splits = points.groupBy(*cell).agg(F.ceil(F.count("*") / per_key).cast("int").alias("splits"))
+    spread = points.join(splits, cell).withColumn(
+        "split", F.pmod(F.xxhash64(spread_by), F.col("splits")).cast("int")).drop("splits")
+    return spread, splits
+
+
+def in_every_split(rows: DataFrame, splits: DataFrame, cell: list[str]) -> DataFrame:
+    """Rows repeated for every split of their cell; cells without points drop out."""
+    return rows.join(splits, cell).withColumn(
+        "split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1))).drop("splits")
 
 
 def site_zone_pairs(sites: DataFrame, zones: DataFrame,
                     radius_miles: float = 10.0, cells_per_radius: int = 2,
-                    hot_cell_zones: int | None = DEFAULT_HOT_CELL_ZONES,
-                    hot_cell_splits: int = DEFAULT_HOT_CELL_SPLITS) -> DataFrame:
+                    key_zones: int = DEFAULT_KEY_ZONES) -> DataFrame:
     """Every (site, populated zone) pair within ``radius_miles``, boundary included.
 
     ``sites`` needs site_id, lat, long; ``zones`` is the output of build_zones.
 
-    A cell holding more than ``hot_cell_zones`` zone points (one dense county
-    may hold a large share of all zones) is split: its zones are spread over
-    ``hot_cell_splits`` join keys by a hash of GEOID and the site rows of that
-    cell are repeated once per key, so no single task joins the whole cell.
-    Each zone still has exactly one key, so no pair repeats.
+    Each cell is dealt over one join key for every ``key_zones`` of its zones, and
+    its sites are repeated for each key, so no task joins a whole dense county.
+    Each zone has exactly one key, so no pair repeats.
     """
     grid = SphereGrid(radius_miles, cells_per_radius)
     points = populated_zone_points(zones).withColumn(
@@ -125,19 +128,11 @@ def site_zone_pairs(sites: DataFrame, zones: DataFrame,
                          F.col("long").alias("site_lon"))
             .where(F.col("site_lat").isNotNull() & F.col("site_lon").isNotNull())
             .withColumn("cell", F.explode(grid.cap_cells(F.col("site_lat"), F.col("site_lon")))))
-    hot = hot_cells(points, hot_cell_zones) if hot_cell_zones else []
-    if hot:
-        is_hot = F.col("cell").isin(hot)
-        points = points.withColumn("split", F.when(
-            is_hot, F.pmod(F.xxhash64("GEOID"), F.lit(hot_cell_splits))).otherwise(F.lit(0)))
-        caps = caps.withColumn("split", F.explode(F.when(
-            is_hot, F.sequence(F.lit(0), F.lit(hot_cell_splits - 1))).otherwise(F.array(F.lit(0)))))
-        keys = ["cell", "split"]
-    else:
-        keys = ["cell"]
+    points, splits = split_cells(points, ["cell"], "GEOID", key_zones)
+    caps = in_every_split(caps, splits, ["cell"])
     distance = haversine_miles(F.col("site_lat"), F.col("site_lon"),
                                F.col("zone_lat"), F.col("zone_lon"))
-    return (caps.join(points, keys)
+    return (caps.join(points, ["cell", "split"])
             .withColumn("distance_miles", distance)
             .where(F.col("distance_miles") <= radius_miles)
             .select("site_id", "GEOID", "distance_miles", "population"))

@@ -18,6 +18,8 @@ Scores never carry pixel arrays, so no shuffle moves a chip that is not kept.
 
 from __future__ import annotations
 
+import math
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import Column, DataFrame
@@ -31,7 +33,6 @@ from sitelens.session import ship_package
 
 LADDER_FACTOR = 0.6
 LADDER_FLOOR_M = 500.0
-LADDER_MAX_STEPS = 40  # enough for any buffer up to ~3e11 m
 DEFAULT_CHIP_SIZE = 600
 NODATA_LIMIT = 0.02
 MIN_STD = 5.0
@@ -39,7 +40,7 @@ MIN_STD = 5.0
 CHIP_BANDS = ("B04", "B03", "B02")
 ATTEMPT_KEYS = ["site_id", "period", "scene_rank", "step"]
 REQUEST_KEYS = ["site_id", "period"]
-_LAST = 1_000_000  # ordering offset that puts undecided rows after decided ones
+_LAST = 1 << 32  # ordering offset that puts undecided rows after decided ones
 
 
 # --------------------------------------------------------------------------
@@ -56,7 +57,9 @@ def buffer_ladder(sites: DataFrame, buffer_col: str = "buffer_m",
         return F.when(last > floor_m, F.concat(acc, F.array(F.greatest(last * factor, F.lit(floor_m))))
                       ).otherwise(acc)
 
-    ladder = F.aggregate(F.sequence(F.lit(1), F.lit(LADDER_MAX_STEPS)),
+    # So many factors, and one more for rounding, take the buffer to the floor.
+    steps = F.ceil(F.log(F.greatest(F.col(buffer_col) / floor_m, F.lit(1.0))) / -math.log(factor)) + 1
+    ladder = F.aggregate(F.sequence(F.lit(1), F.coalesce(steps, F.lit(1)).cast("int")),
                          F.array(F.col(buffer_col).cast("double")), grow)
     return sites.select("site_id", F.posexplode(ladder).alias("step", "buffer_m"))
 
@@ -160,9 +163,13 @@ def _touched_tiles(offset: Column, extent: Column, tile: Column, size: int) -> C
                                                   per_sample))).cast("array<int>")
 
 
-def window_tile_keys(attempts: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> DataFrame:
-    """(attempt keys, scene_id, band, tile_row, tile_col) of every tile index touched."""
-    usable = attempts.where(F.col("error").isNull())
+def window_tile_keys(attempts: DataFrame, size: int = DEFAULT_CHIP_SIZE,
+                     incomplete: bool = False) -> DataFrame:
+    """(attempt keys, scene_id, band, tile_row, tile_col) of every tile index touched.
+
+    Scenes that lack a chip band make no chip; ``incomplete`` includes them.
+    """
+    usable = attempts.where(F.col("row_off").isNotNull() if incomplete else F.col("error").isNull())
     rows = _touched_tiles(F.col("row_off"), F.col("height"), F.col("tile_h"), size)
     cols = _touched_tiles(F.col("col_off"), F.col("width"), F.col("tile_w"), size)
     return (usable
@@ -173,8 +180,8 @@ def window_tile_keys(attempts: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> Data
 
 def window_tiles(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> DataFrame:
     """Stored tiles each attempt reads (chip bands only)."""
-    keys = window_tile_keys(attempts, size).select(*ATTEMPT_KEYS, "scene_id", "band",
-                                                   "tile_row", "tile_col")
+    keys = window_tile_keys(attempts, size, incomplete=True).select(
+        *ATTEMPT_KEYS, "scene_id", "band", "tile_row", "tile_col")
     stored = tiles.select("scene_id", "band", "tile_row", "tile_col")
     return keys.join(stored, ["scene_id", "band", "tile_row", "tile_col"]).select(
         *ATTEMPT_KEYS, "band", "tile_row", "tile_col").distinct()
@@ -258,16 +265,10 @@ def resample_attempts(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT
             .applyInPandas(_resample_group(size, with_pixels), schema))
 
 
-# Upper bound on resampling tasks: attempts are bounded by the shortlist
-# (n sites × 2 periods × k scenes × ladder steps), so more tasks than this
-# would mostly be empty.
-MAX_RESAMPLE_TASKS = 1024
-
-
 def resample_partitions(attempts: DataFrame) -> int:
-    """Task count of the resampling stage: four tasks per available core, capped."""
+    """Task count of the resampling stage: four tasks per available core."""
     cores = attempts.sparkSession.sparkContext.defaultParallelism
-    return max(1, min(4 * cores, MAX_RESAMPLE_TASKS))
+    return max(1, 4 * cores)
 
 
 def chip_pixels(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> DataFrame:

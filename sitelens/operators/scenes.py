@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from sitelens.functions.geo import METRES_PER_DEGREE, aoi_buffer_m
 from sitelens.functions.text import site_slug
 from sitelens.operators.cleaning import CLEAN_SITES_SQL, with_acres
+from sitelens.operators.proximity import in_every_split, split_cells
 from sitelens.operators.shortlist import AOI_BUFFERS_SQL, BUILD_SHORTLIST_SQL, UTM_ZONES_SQL
 
 SENTINEL_COLLECTION = "sentinel-2-l2a"
@@ -120,23 +121,19 @@ def _box_cells(min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Colum
         lon_cells, lambda c: F.struct(r.alias("cy"), c.alias("cx")))))
 
 
-# Scenes in one (period, cell) above which the cell is split over several keys.
-DEFAULT_HOT_CELL_SCENES = 200_000
-DEFAULT_HOT_CELL_SPLITS = 16
+# Scenes that one join key of a (period, cell) holds on average at most.
+DEFAULT_KEY_SCENES = 50_000
 
 
 def scene_matches(requests: DataFrame, scenes: DataFrame,
                   cell_deg: float = SEARCH_CELL_DEG, periods=PERIODS,
-                  hot_cell_scenes: int | None = DEFAULT_HOT_CELL_SCENES,
-                  hot_cell_splits: int = DEFAULT_HOT_CELL_SPLITS) -> DataFrame:
+                  key_scenes: int = DEFAULT_KEY_SCENES) -> DataFrame:
     """Request-scene pairs whose boxes overlap and whose time is in the window.
 
     ``requests`` carries site_id, period, window_start, window_end and the box;
     ``scenes`` is usable_scenes. Scenes outside every window never enter the join.
-    A (period, cell) holding more than ``hot_cell_scenes`` scenes (a much imaged
-    area) is split over ``hot_cell_splits`` keys by a hash of scene_id, with
-    the requests of that cell repeated per key; the hot list is bounded by
-    scenes / threshold.
+    A (period, cell) is dealt over one join key for every ``key_scenes`` of its
+    scenes, with its requests repeated for each key.
     """
     sc = (with_periods(scenes.select("scene_id", "datetime", "cloud_cover", "epsg",
                                      F.col("min_lon").alias("s_min_lon"),
@@ -153,27 +150,15 @@ def scene_matches(requests: DataFrame, scenes: DataFrame,
           .withColumn("cell", F.explode(_box_cells(F.col("min_lon"), F.col("min_lat"),
                                                    F.col("max_lon"), F.col("max_lat"),
                                                    cell_deg))))
-    keys = ["period", "cell"]
-    if hot_cell_scenes:
-        hot = [(r["period"], r["cell"]) for r in sc.groupBy("period", "cell").count()
-               .where(F.col("count") > hot_cell_scenes).select("period", "cell").collect()]
-        if hot:
-            is_hot = F.lit(False)
-            for period, cell in hot:
-                is_hot = is_hot | ((F.col("period") == period) & (F.col("cell.cy") == cell["cy"])
-                                   & (F.col("cell.cx") == cell["cx"]))
-            sc = sc.withColumn("split", F.when(
-                is_hot, F.pmod(F.xxhash64("scene_id"), F.lit(hot_cell_splits))).otherwise(0))
-            rq = rq.withColumn("split", F.explode(F.when(
-                is_hot, F.sequence(F.lit(0), F.lit(hot_cell_splits - 1))).otherwise(F.array(F.lit(0)))))
-            keys = ["period", "cell", "split"]
+    sc, splits = split_cells(sc, ["period", "cell"], "scene_id", key_scenes)
+    rq = in_every_split(rq, splits, ["period", "cell"])
     overlap = ((F.col("s_min_lon") <= F.col("max_lon")) & (F.col("min_lon") <= F.col("s_max_lon"))
                & (F.col("s_min_lat") <= F.col("max_lat")) & (F.col("min_lat") <= F.col("s_max_lat")))
     corner_lon = F.greatest(F.col("s_min_lon"), F.col("min_lon"))
     corner_lat = F.greatest(F.col("s_min_lat"), F.col("min_lat"))
     own_cell = ((F.floor(corner_lon / cell_deg).cast("long") == F.col("cell.cx"))
                 & (F.floor(corner_lat / cell_deg).cast("long") == F.col("cell.cy")))
-    return (rq.join(sc, keys)
+    return (rq.join(sc, ["period", "cell", "split"])
             .where(overlap & own_cell)
             .select("site_id", "period", "scene_id", "datetime", "cloud_cover", "epsg"))
 

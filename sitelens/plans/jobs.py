@@ -92,7 +92,7 @@ def run_zones_job(spark: SparkSession, data_dir: str, out_dir: str,
         blocks = files.read_table_at(spark, blocks_path)
     else:
         blocks = read_census_blocks(spark, data_dir)
-    if not blocks.inputFiles():
+    if blocks.isEmpty():
         raise FileNotFoundError("no census block input")
     boundaries = read_zone_boundaries(spark, data_dir)
     files.write_table(zones.build_zones(boundaries, blocks), out(out_dir, ZONES))
@@ -123,6 +123,8 @@ def run_proximity_job(spark: SparkSession, clean_path: str, zones_path: str,
     return ProximityResult(out(out_dir, SITES_SCORED), medians)
 
 
+# Marks NULL in the shortlist's CSV, so that an empty text stays one.
+SHORTLIST_NULL = "\\N"
 SHORTLIST_CSV_SCHEMA = (
     "site_id long, rank int, facility_name string, state string, city string, "
     "status string, property_size_acres_num double, mw string, date_updated string, "
@@ -137,12 +139,13 @@ def run_shortlist_job(spark: SparkSession, clean_path: str, out_dir: str,
     """
     clean = spark.read.parquet(clean_path)
     top = shortlist.build_shortlist(clean, n).orderBy("rank").coalesce(1)
-    files.write_csv(top, out(out_dir, SHORTLIST_CSV))
+    files.write_csv(top, out(out_dir, SHORTLIST_CSV), SHORTLIST_NULL)
     return out(out_dir, SHORTLIST_CSV)
 
 
 def read_shortlist_csv(spark: SparkSession, path: str) -> DataFrame:
-    return spark.read.schema(SHORTLIST_CSV_SCHEMA).options(**files.CSV_READ_OPTIONS).csv(path)
+    return (spark.read.schema(SHORTLIST_CSV_SCHEMA).options(**files.CSV_READ_OPTIONS)
+            .option("nullValue", SHORTLIST_NULL).csv(path))
 
 
 def sites_csv_roundtrip(spark: SparkSession, data_dir: str, out_dir: str) -> DataFrame:
@@ -207,6 +210,11 @@ def build_manifest(spark: SparkSession, shortlist_df: DataFrame, requests: DataF
     return sites.join(pivoted, "site_id", "left").orderBy("rank").select(*MANIFEST_COLUMNS)
 
 
+def write_chips(chips: DataFrame, path: str) -> DataFrame:
+    """Chips by period, with their no-data value; returned as written."""
+    return files.write_and_read(chips.withColumn("nodata", F.lit(0)), path, partition_by=["period"])
+
+
 @dataclass
 class ImageryResult:
     manifest_path: str
@@ -245,8 +253,7 @@ def run_imagery_job(spark: SparkSession, data_dir: str, clean_path: str, shortli
     chosen = files.write_and_read(raster.choose_scene(raster.settle_buffer(scores), candidates),
                                   out(out_dir, CHOSEN_SCENES))
 
-    chips = raster.chosen_chips(chosen, attempts, tiles, size).withColumn("nodata", F.lit(0))
-    chips = files.write_and_read(chips, out(out_dir, CHIPS), partition_by=["period"])
+    chips = write_chips(raster.chosen_chips(chosen, attempts, tiles, size), out(out_dir, CHIPS))
     files.write_table(raster.chip_previews(chips), out(out_dir, PREVIEWS))
 
     status = raster.chip_status(requests, chosen)
@@ -272,29 +279,40 @@ class PublishResult:
     counts: dict
 
 
-def run_publish_job(spark: SparkSession, scored_path: str, coverage_path: str,
-                    manifest_path: str, previews_path: str, out_dir: str) -> PublishResult:
-    """GeoJSON, state summary, quality report and copies of manifest and previews."""
-    docs = out(out_dir, DOCS)
-    scored = spark.read.parquet(scored_path)
-    features = files.reject_non_finite(reports.facilities_features(scored))
-    files.write_json_document(reports.feature_json(features), out(docs, "facilities.geojson"),
+def write_features(features: DataFrame, docs: str) -> None:
+    """One GeoJSON FeatureCollection, and the same features one per line."""
+    lines = reports.feature_json(files.reject_non_finite(features))
+    files.write_json_document(lines, out(docs, "facilities.geojson"),
                               FEATURE_COLLECTION_OPEN, FEATURE_COLLECTION_CLOSE, "site_id",
                               empty=FEATURE_COLLECTION_OPEN + FEATURE_COLLECTION_CLOSE)
-    # The same features one per line (GeoJSON text sequence), written in parallel.
-    (reports.feature_json(features).select(F.col("json").alias("value"))
+    (lines.select(F.col("json").alias("value"))
      .write.mode("overwrite").text(out(docs, "facilities.geojsonl")))
-    summary = files.reject_non_finite(reports.state_summary(scored))
-    summary_json = summary.select("rank", F.to_json(F.struct(*summary.columns),
-                                                    {"ignoreNullFields": "false"}).alias("json"))
-    files.write_json_document(summary_json, out(docs, "state_summary.json"), "[", "]", "rank",
-                              empty="[]")
-    coverage = spark.read.parquet(coverage_path)
-    report = files.reject_non_finite(reports.quality_report(scored, coverage))
-    document = reports.quality_document(report)
+
+
+def write_state_summary(summary: DataFrame, docs: str) -> None:
+    """A JSON array of the states in rank order."""
+    summary = files.reject_non_finite(summary)
+    lines = summary.select("rank", F.to_json(F.struct(*summary.columns),
+                                             {"ignoreNullFields": "false"}).alias("json"))
+    files.write_json_document(lines, out(docs, "state_summary.json"), "[", "]", "rank", empty="[]")
+
+
+def write_quality_report(report: DataFrame, docs: str) -> None:
+    """One JSON object with the sections of the report."""
+    document = reports.quality_document(files.reject_non_finite(report))
     (document.select(F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"})
                      .alias("value"))
      .coalesce(1).write.mode("overwrite").text(out(docs, "quality_report.json")))
+
+
+def run_publish_job(spark: SparkSession, scored_path: str, coverage_path: str,
+                    manifest_path: str, previews_path: str, out_dir: str) -> PublishResult:
+    """GeoJSON, state summary, quality report and copies of manifest and previews."""
+    docs = out(out_dir, DOCS)
+    scored = spark.read.parquet(scored_path)
+    write_features(reports.facilities_features(scored), docs)
+    write_state_summary(reports.state_summary(scored), docs)
+    write_quality_report(reports.quality_report(scored, spark.read.parquet(coverage_path)), docs)
     manifest = spark.read.schema(MANIFEST_SCHEMA).parquet(manifest_path)
     files.write_json_lines(manifest.coalesce(1), out(docs, "manifest.json"), keep_nulls=False)
     files.write_table(spark.read.schema(raster.PREVIEW_SCHEMA).parquet(previews_path),

@@ -104,7 +104,9 @@ def cleaning_stats(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def rejected_sites(spark: SparkSession, data_dir: str) -> DataFrame:
-    return cleaning.rejected_sites(read_sites_raw(spark, data_dir))
+    """Runs the cleaning job and returns the rejected rows it wrote beside the clean table."""
+    result = jobs.run_clean_job(spark, data_dir, work_dir(spark, "clean"))
+    return spark.read.parquet(result.rejected_path)
 
 
 def sites_csv_roundtrip(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -353,11 +355,12 @@ def chip_status(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_C
 
 def chosen_chips(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
     chosen, attempts, tiles = _chosen_with_inputs(spark, data_dir, size)
-    return raster.chosen_chips(chosen, attempts, tiles, size)
+    return jobs.write_chips(raster.chosen_chips(chosen, attempts, tiles, size),
+                            jobs.out(work_dir(spark, "chips"), jobs.CHIPS)).drop("nodata")
 
 
 def chip_previews(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
-    return raster.chip_previews(chosen_chips(spark, data_dir, size))
+    return _written(spark, raster.chip_previews(chosen_chips(spark, data_dir, size)), jobs.PREVIEWS)
 
 
 # --------------------------------------------------------------------------
@@ -403,19 +406,25 @@ def _features(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def facilities_geojson(spark: SparkSession, data_dir: str) -> DataFrame:
-    return _features(spark, data_dir)
+    """Writes the feature collection and returns its features."""
+    features = _written(spark, _features(spark, data_dir), "features")
+    jobs.write_features(features, work_dir(spark, "docs"))
+    return features
 
 
 def state_summary(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.state_summary(_scored(spark, data_dir))
+    """Writes the summary as a JSON array in rank order and returns its rows."""
+    summary = _written(spark, reports.state_summary(_scored(spark, data_dir)), "summary")
+    jobs.write_state_summary(summary, work_dir(spark, "docs"))
+    return summary
 
 
 def confidence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.confidence_counts(_scored(spark, data_dir))
+    return reports.confidence_counts(_clean(spark, data_dir))
 
 
 def reported_pct(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.reported_pct(_scored(spark, data_dir))
+    return reports.reported_pct(_clean(spark, data_dir))
 
 
 def pushback_medians(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -425,7 +434,9 @@ def pushback_medians(spark: SparkSession, data_dir: str) -> DataFrame:
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = zones.zone_coverage(read_census_blocks(spark, data_dir),
                                    read_zone_boundaries(spark, data_dir))
-    return reports.quality_report(_scored(spark, data_dir), coverage)
+    report = _written(spark, reports.quality_report(_scored(spark, data_dir), coverage), "report")
+    jobs.write_quality_report(report, work_dir(spark, "docs"))
+    return report
 
 
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:

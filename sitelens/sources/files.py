@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import uuid
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -31,9 +33,25 @@ CSV_READ_OPTIONS = {
 def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
     """Replace the Parquet table at ``path`` whole.
 
-    Spark's commit protocol publishes files only when the job succeeds, so a
-    failed write never leaves a partial table visible.
+    Overwriting removes the old files before the new rows are computed. Where a
+    table exists, the rows are therefore first computed into a folder beside it and
+    then copied, so that a stage that fails leaves the old table as it was.
     """
+    spark = df.sparkSession
+    hadoop = spark._jvm.org.apache.hadoop.fs
+    system = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
+    if system.exists(hadoop.Path(path)):
+        staged = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
+        try:
+            df.write.parquet(staged)
+            _overwrite(spark.read.schema(df.schema).parquet(staged), path, partition_by)
+        finally:
+            system.delete(hadoop.Path(staged), True)
+    else:
+        _overwrite(df, path, partition_by)
+
+
+def _overwrite(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
     writer = df.write.mode("overwrite")
     if partition_by:
         writer = writer.partitionBy(*partition_by)
@@ -54,8 +72,8 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
-def write_csv(df: DataFrame, path: str) -> None:
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).csv(path)
+def write_csv(df: DataFrame, path: str, null: str = "") -> None:
+    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("nullValue", null).csv(path)
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:

@@ -109,3 +109,12 @@ def test_matches_sql(spark, data_root, folder):
     assert rows(cleaning.cleaning_stats(raw)) == sql_rows(con, cleaning.CLEANING_STATS_SQL)
     assert rows(cleaning.parse_capacity(raw)) == sql_rows(con, cleaning.PARSE_CAPACITY_SQL)
     assert rows(cleaning.parse_acres(clean)) == sql_rows(con, cleaning.PARSE_ACRES_SQL)
+
+
+def test_numeral_before_a_line_break_is_not_a_numeral(spark):
+    from pyspark.sql import functions as F
+
+    from sitelens.functions.text import parse_numeral
+
+    df = spark.createDataFrame([("12\n",), (" 12 ",)], "t string")
+    assert [r[0] for r in df.select(parse_numeral(F.col("t"))).collect()] == [None, 12.0]

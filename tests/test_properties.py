@@ -97,7 +97,7 @@ def test_radius_join_matches_brute_force(spark, c, site_offsets, zone_offsets, r
     z = spark.createDataFrame(zones, "GEOID string, centroid_lon double, centroid_lat double, "
                                      "population long")
     got = {(r.site_id, r.GEOID)
-           for r in proximity.site_zone_pairs(s, z, radius, cells, hot_cell_zones=None).collect()}
+           for r in proximity.site_zone_pairs(s, z, radius, cells).collect()}
     expect = {(sid, gid) for sid, lat, lon in sites for gid, zlon, zlat, pop in zones
               if pop > 0 and haversine(lat, lon, zlat, zlon) <= radius}
     assert got == expect

@@ -57,9 +57,8 @@ def test_grid_join_equals_brute_force(spark, radius, cells):
 def test_hot_cells_are_split_without_changing_pairs(spark):
     sites, zones = make_points(5)
     s, z = frames(spark, sites, zones)
-    plain = sorted(map(tuple, proximity.site_zone_pairs(s, z, 10.0, hot_cell_zones=None).collect()))
-    split = sorted(map(tuple, proximity.site_zone_pairs(s, z, 10.0, hot_cell_zones=3,
-                                                        hot_cell_splits=4).collect()))
+    plain = sorted(map(tuple, proximity.site_zone_pairs(s, z, 10.0, key_zones=1000).collect()))
+    split = sorted(map(tuple, proximity.site_zone_pairs(s, z, 10.0, key_zones=2).collect()))
     assert split == plain and len(plain) > 0
 
 

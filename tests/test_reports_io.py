@@ -170,3 +170,29 @@ def test_pairs_and_export_counts(spark):
     scored = spark.createDataFrame([(1, "VA"), (2, "VA "), (3, None)], "site_id long, state string")
     counts = reports.export_counts(scored, manifest).first()
     assert (counts.facilities, counts.states, counts.pairs) == (3, 2, 2)
+
+
+def test_failed_write_leaves_the_old_table(spark, tmp_path):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from sitelens.sources import files
+
+    path = str(tmp_path / "table")
+    files.write_table(spark.range(5), path)
+    bad = spark.range(9).withColumn("id", F.when(F.col("id") > 7, F.raise_error(F.lit("x")).cast("long")).otherwise(F.col("id")))
+    with pytest.raises(Exception, match="x"):
+        files.write_table(bad, path)
+    assert spark.read.parquet(path).count() == 5
+    files.write_table(spark.read.parquet(path).where("id > 2"), path)  # may read what it replaces
+    assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]
+    assert [p.name for p in tmp_path.iterdir()] == ["table"]
+
+
+def test_shortlist_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
+    from sitelens.plans import jobs
+    from sitelens.sources import files
+
+    rows = [(1, 1, "a", "VA", None, "", 1.0, "", None, 1.0, 2.0)]
+    files.write_csv(spark.createDataFrame(rows, jobs.SHORTLIST_CSV_SCHEMA), str(tmp_path / "s"), jobs.SHORTLIST_NULL)
+    assert [tuple(r) for r in jobs.read_shortlist_csv(spark, str(tmp_path / "s")).collect()] == rows

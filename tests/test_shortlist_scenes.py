@@ -116,6 +116,6 @@ def test_hot_scene_cells_split_without_changing_matches(spark, small_dir):
     clean = cleaning.clean_sites(read_sites_raw(spark, small_dir))
     requests = scenes.site_requests(clean)
     usable = scenes.usable_scenes(read_scenes(spark, small_dir))
-    plain = rows(scenes.scene_matches(requests, usable, hot_cell_scenes=None))
-    split = rows(scenes.scene_matches(requests, usable, hot_cell_scenes=2, hot_cell_splits=3))
+    plain = rows(scenes.scene_matches(requests, usable, key_scenes=1000))
+    split = rows(scenes.scene_matches(requests, usable, key_scenes=2))
     assert split == plain and plain
