@@ -32,6 +32,20 @@ def map_arrow(df: DataFrame, fn, schema: str) -> DataFrame:
     return df.mapInArrow(fn, schema)
 
 
+_HELD: dict = {}
+
+
+def held(key, make):
+    """What ``make`` returns, kept in this Python worker until another key is asked for.
+
+    Workers live on after a job; one large helper at a time keeps their memory bounded.
+    """
+    if key not in _HELD:
+        _HELD.clear()
+        _HELD[key] = make()
+    return _HELD[key]
+
+
 def durable(df: DataFrame) -> DataFrame:
     """The rows, computed once and kept in the shared checkpoint folder."""
     ensure_checkpoint_dir(df.sparkSession)

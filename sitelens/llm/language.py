@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from .frames import fold, map_arrow, read_table
+from .frames import fold, held, map_arrow, read_table
 from .words import spans, text_bytes
 
 LEARN_CHARS = 40_000
@@ -126,16 +126,10 @@ class CrossParser:
                 np.where(letters > 0, sure, 0.0))
 
 
-_PARSERS: dict[int, CrossParser] = {}
-
-
 def _predicting(samples):
     def run(batches):
-        key = samples.id if hasattr(samples, "id") else id(samples)
-        if key not in _PARSERS:
-            _PARSERS.clear()
-            _PARSERS[key] = CrossParser(samples.value)
-        parser = _PARSERS[key]
+        known = samples.value
+        parser = held(("languages", tuple(sorted(known.items()))), lambda: CrossParser(known))
         for batch in batches:
             texts = batch.column("text").fill_null("")
             names, sure = [], []

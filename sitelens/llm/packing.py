@@ -18,8 +18,8 @@ from .tokenizing import word_ids
 
 WINDOW = 4096
 END_ID = 2
-_POOL_WINDOWS = 2048
-_BATCH_BYTES = 16 << 20
+_POOL_WINDOWS = 1024
+_BATCH_BYTES = 8 << 20
 
 
 class RoomTree:
@@ -149,7 +149,7 @@ def pack_documents(documents: DataFrame, window: int = WINDOW, end_id: int = END
     this piece), ``length``, ``doc_tokens``, ``sequence_id``, ``offset`` (place in
     the sequence) and ``token_ids`` (little-endian 32-bit integers).
 
-    Each task packs what it reads, in pools of about 2048 windows, so no text is
+    Each task packs what it reads, in pools of about 1024 windows, so no text is
     shuffled and memory stays bounded; windows that a pool leaves less than 98 %
     full are opened again for the next one. A repeated doc_id is packed as often
     as it occurs.

@@ -14,8 +14,10 @@ from array import array
 
 from tokenizers import Tokenizer
 
+from .frames import held
+
 VOCABULARY = "word_bpe_49k.json"
-_KEPT_WORDS = 400_000
+_KEPT_WORDS = 300_000
 
 
 class WordIds(dict):
@@ -67,16 +69,11 @@ class WordIds(dict):
         return b"".join(map(self.__getitem__, text.split()))
 
 
-_LOADED: dict[str, WordIds] = {}
-
-
 def word_ids(path: str | None = None) -> WordIds:
-    """The encoder of a vocabulary file, loaded once per Python worker.
+    """The encoder of a vocabulary file, kept by the Python worker.
 
     Without a path it is ``word_bpe_49k.json`` in the folder that the environment
     variable TOKENIZER_DIR names on the worker's machine.
     """
     path = path or os.path.join(os.environ["TOKENIZER_DIR"], VOCABULARY)
-    if path not in _LOADED:
-        _LOADED[path] = WordIds(path)
-    return _LOADED[path]
+    return held(("words", path), lambda: WordIds(path))
