@@ -14,22 +14,27 @@ from pyspark.sql import functions as F
 from sitelens.session import ensure_checkpoint_dir, ship_package, work_dir
 
 _SLICE = 1 << 14
+_BATCH_BYTES = 4 << 20
 
 
-_BATCH_ROWS = "spark.sql.execution.arrow.maxRecordsPerBatch"
+def _releasing(fn):
+    """``fn``, giving the memory of its Arrow buffers back when a task ends."""
+    def run(batches):
+        yield from fn(batches)
+        pa.default_memory_pool().release_unused()
+    return run
 
 
 def map_arrow(df: DataFrame, fn, schema: str) -> DataFrame:
     """``mapInArrow`` with this package importable on every executor.
 
-    Rows hold whole texts, so the session's Arrow batches are cut to 1000 rows if
-    they are larger; a batch exists several times in the JVM and in Python.
+    Rows hold whole texts, so the session's Arrow batches are limited to 4 MB (or
+    one row); a batch exists several times in the JVM and in Python.
     """
     spark = df.sparkSession
     ship_package(spark)
-    if not 0 < int(spark.conf.get(_BATCH_ROWS)) <= 1000:
-        spark.conf.set(_BATCH_ROWS, "1000")
-    return df.mapInArrow(fn, schema)
+    spark.conf.set("spark.sql.execution.arrow.maxBytesPerBatch", str(_BATCH_BYTES))
+    return df.mapInArrow(_releasing(fn), schema)
 
 
 _HELD: dict = {}

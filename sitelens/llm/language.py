@@ -133,7 +133,7 @@ def _predicting(samples):
         for batch in batches:
             texts = batch.column("text").fill_null("")
             names, sure = [], []
-            for a, b in spans(text_bytes(texts)[1], 4 << 20):
+            for a, b in spans(text_bytes(texts)[1]):
                 found = parser.predict(texts[a:b].to_pylist())
                 names += found[0]
                 sure.append(found[1])

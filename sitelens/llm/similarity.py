@@ -29,6 +29,7 @@ PERCENT = 80
 _BITS = 20
 _HOT_LIST = 50_000
 _REPRESENTATIVES = 16
+_HELD_SHINGLES = 1 << 19
 
 
 def _sets(texts: pa.Array, shingle: int):
@@ -50,14 +51,15 @@ def _members(shingle: int):
     def run(batches):
         total = np.zeros(1 << _BITS, np.int64)
         for batch in batches:
-            nodes, sizes, buckets = [], [], []
+            nodes, sizes, buckets, held = [], [], [], 0
             for own in _sets(batch.column("text"), shingle):
                 nodes.append(_digest(own) if len(own) else None)
                 sizes.append(len(own))
                 buckets.append((own >> np.uint64(64 - _BITS)).astype(np.int64))
-                if len(buckets) > 2000:
+                held += len(own)
+                if held > _HELD_SHINGLES:
                     total += np.bincount(np.concatenate(buckets), minlength=len(total))
-                    buckets = []
+                    buckets, held = [], 0
             if buckets:
                 total += np.bincount(np.concatenate(buckets), minlength=len(total))
             yield pa.RecordBatch.from_pydict({
@@ -138,15 +140,16 @@ def _chosen_sets(shingle: int, wanted):
         for batch in batches:
             place = batch.column("place").to_numpy().view(np.uint64)
             batch = batch.filter(pa.array((bits[place >> np.uint64(43)] >> _bit(place)) & np.uint64(1) > 0))
-            nodes, raw = [], []
+            nodes, raw, held = [], [], 0
             for own in _sets(batch.column("text"), shingle):
                 if len(own):
                     nodes.append(_digest(own))
                     raw.append(own.tobytes())
-                if len(raw) > 500:
+                    held += len(own)
+                if held > _HELD_SHINGLES:
                     yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(raw, pa.binary())],
                                                      names=["node", "shingles"])
-                    nodes, raw = [], []
+                    nodes, raw, held = [], [], 0
             yield pa.RecordBatch.from_arrays([pa.array(nodes, pa.int64()), pa.array(raw, pa.binary())],
                                              names=["node", "shingles"])
     return run
