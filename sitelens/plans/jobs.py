@@ -24,8 +24,10 @@ from sitelens.operators import cleaning, proximity, raster, reports, scenes, sho
 from sitelens.sources import files
 from sitelens.sources.tables import (
     read_band_tiles,
+    read_block_parts,
     read_census_blocks,
     read_scenes,
+    read_sites_csv,
     read_sites_raw,
     read_zone_boundaries,
 )
@@ -39,6 +41,10 @@ ZONES_FLAT = "zones_flat"
 ZONE_COVERAGE = "zone_coverage"
 SITES_SCORED = "sites_scored"
 PROXIMITY_MEDIANS = "proximity_medians"
+
+# Delivered census parts: their file names, and the column an unnamed index is stored in.
+PARTS_PATTERN = "part.*.parquet"
+PARTS_ID_COLUMN = "__index_level_0__"
 SHORTLIST_CSV = "shortlist_csv"
 
 
@@ -53,14 +59,17 @@ class CleanResult:
     stats: dict
 
 
-def run_clean_job(spark: SparkSession, data_dir: str, out_dir: str) -> CleanResult:
+def run_clean_job(spark: SparkSession, data_dir: str, out_dir: str,
+                  sites_csv: str | None = None) -> CleanResult:
     """Raw export to the clean and rejected site tables plus cleaning counters.
 
+    The export is read from ``sites_csv`` if given, else from the data folder.
+
     The per-site aggregate is computed once and kept (memory, then disk) for
     the three outputs; if an executor is lost, Spark recomputes the lost
     blocks from the Parquet input.
     """
-    raw = read_sites_raw(spark, data_dir)
+    raw = read_sites_csv(spark, sites_csv) if sites_csv else read_sites_raw(spark, data_dir)
     classified = cleaning.classify_sites(raw).persist(StorageLevel.MEMORY_AND_DISK)
     try:
         files.write_table(cleaning.clean_from_classified(classified), out(out_dir, SITES_CLEAN))
@@ -85,11 +94,14 @@ def run_zones_job(spark: SparkSession, data_dir: str, out_dir: str,
                   blocks_path: str | None = None) -> ZonesResult:
     """Block counts and zone polygons to zones with population and centroid.
 
+    Blocks come from the parts in the folder ``blocks_path`` if given (see
+    ``read_block_parts``), else from the data folder.
+
     Writes the zones with geometry, then a geometry-free copy read back from
     it, and the coverage counters. Fails when there is no block input.
     """
     if blocks_path is not None:
-        blocks = files.read_table_at(spark, blocks_path)
+        blocks = read_block_parts(spark, blocks_path, PARTS_ID_COLUMN, pattern=PARTS_PATTERN)
     else:
         blocks = read_census_blocks(spark, data_dir)
     if blocks.isEmpty():
@@ -123,6 +135,18 @@ def run_proximity_job(spark: SparkSession, clean_path: str, zones_path: str,
     return ProximityResult(out(out_dir, SITES_SCORED), medians)
 
 
+def score_delivered_files(spark: SparkSession, sites_csv: str, blocks_path: str, data_dir: str,
+                          out_dir: str) -> ProximityResult:
+    """A CSV export and a folder of census parts to scored sites.
+
+    Only the zone boundaries are read from ``data_dir``. Fails if the CSV lacks a
+    required column or the folder holds no part.
+    """
+    clean = run_clean_job(spark, data_dir, out_dir, sites_csv)
+    built = run_zones_job(spark, data_dir, out_dir, blocks_path)
+    return run_proximity_job(spark, clean.clean_path, built.zones_path, out_dir)
+
+
 # Marks NULL in the shortlist's CSV, so that an empty text stays one.
 SHORTLIST_NULL = "\\N"
 SHORTLIST_CSV_SCHEMA = (

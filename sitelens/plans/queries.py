@@ -12,7 +12,9 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from sitelens.operators import (
+    campuses,
     cleaning,
+    exposure,
     footprints,
     proximity,
     raster,
@@ -465,6 +467,18 @@ def population_near_any_site(spark: SparkSession, data_dir: str, radius: float =
                                               _zones(spark, data_dir).drop("geometry"), radius)
 
 
+def site_campuses(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Sites within 800 m of each other, joined into campuses."""
+    return campuses.site_campuses(_written(spark, _clean(spark, data_dir), "clean"))
+
+
+def exposure_composition(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Who lives near sites, by race, status group and distance."""
+    fields = exposure.zone_fields(zones.zone_centroids(read_zone_boundaries(spark, data_dir)),
+                                  read_census_blocks(spark, data_dir))
+    return exposure.exposure_composition(_clean(spark, data_dir), _written(spark, fields, "zone_fields"))
+
+
 def footprint_scene_search(spark: SparkSession, data_dir: str) -> DataFrame:
     """Box matches of every clean site kept only where the scene holds data in the site's area."""
     clean = _clean(spark, data_dir)

@@ -14,6 +14,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
+from sitelens.sources.files import CSV_READ_OPTIONS
+
 SITE_TEXT_COLUMNS = [
     "facility_name", "operator_name", "city", "state", "status", "lat", "long",
     "location_confidence", "community_pushback", "mw", "property_size_acres",
@@ -126,6 +128,13 @@ def read_sites_raw(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "sites_raw")
 
 
+def read_sites_csv(spark: SparkSession, path: str) -> DataFrame:
+    """The site export as CSV with a header, its columns in any order; empty text is NULL."""
+    text = spark.read.options(**CSV_READ_OPTIONS).csv(path)
+    return conform(text.select(*[F.nullif(F.col(f"`{c}`"), F.lit("")).alias(c) for c in text.columns]),
+                   "sites_raw")
+
+
 def read_census_blocks(spark: SparkSession, data_dir: str) -> DataFrame:
     """Block counts; the path may be a folder of parts, which are unioned as is."""
     return read_table(spark, data_dir, "census_blocks")
@@ -157,7 +166,7 @@ def read_block_parts(spark: SparkSession, path: str, id_col: str = "block_geoid"
     df = reader.parquet(path)
     if id_col not in df.columns or value_col not in df.columns:
         raise MissingColumnsError(f"block input lacks {id_col} or {value_col}")
-    if not df.inputFiles():
+    if df.isEmpty():
         raise FileNotFoundError(f"no block count parts under {path}")
     return df.select(F.col(id_col).cast("string").alias("block_geoid"),
                      F.col(value_col).cast("long").alias("P0010001"))
