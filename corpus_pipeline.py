@@ -10,7 +10,7 @@ from pyspark.sql import DataFrame, SparkSession
 
 from sitelens.llm.contamination import remove_contamination
 from sitelens.llm.frames import read_table, remove_folder, written
-from sitelens.llm.importance import good_documents, resample
+from sitelens.llm.importance import good_documents, poor_documents, resample
 from sitelens.llm.language import in_known_language, language_samples
 from sitelens.llm.packing import pack_documents
 from sitelens.llm.similarity import keep_one_of_each
@@ -24,7 +24,7 @@ def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFra
 
 def good_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Keep documents that resemble well-rated ones."""
-    return resample(docs, good_documents(spark, sf_dir))
+    return resample(docs, good_documents(spark, sf_dir), other_ids=poor_documents(spark, sf_dir))
 
 
 def without_copies(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:

@@ -1,9 +1,11 @@
 """Choose documents that resemble a target, by importance resampling.
 
 Two generative models give each hashed n-gram a probability: one fitted on
-target text, one on all text. The ratio of a document's probabilities is its
-importance weight; adding Gumbel noise to the log weights and taking the k
-largest draws k documents without replacement in proportion to their weights.
+target text, one on the text it is compared with. The ratio of a document's
+probabilities is its importance weight; adding Gumbel noise to the log weights and
+taking the k largest draws k documents without replacement in proportion to their
+weights. Both models hold each language in equal parts, so a language with little
+target text is not taken for text unlike the target.
 """
 
 from __future__ import annotations
@@ -12,10 +14,12 @@ import math
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .frames import durable, map_arrow, read_table, sum_vectors, vector_rows
+from .language import identify, language_samples
 from .words import PLAIN_WORDS, Words, iter_words, mix
 
 BITS = 14
@@ -25,7 +29,7 @@ SCALE = 100.0
 NEUTRAL = 20
 #: Documents whose log weight is at least this are taken to resemble the target.
 LEAST_WEIGHT = -10.0
-MAX_TARGET_DOCUMENTS = 50_000
+MAX_DOCUMENTS = 50_000
 
 #: Runs of ASCII characters other than letters, digits and white space.
 _MARKS = np.arange(256, dtype=np.uint8)
@@ -43,17 +47,19 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return bucket.astype(np.int64), np.concatenate([text, text[pair]])
 
 
-def _counting(batches):
-    """Bucket counts of target text, then of all text."""
-    total = np.zeros(2 << BITS, np.int64)
-    for batch in batches:
-        target = batch.column("target").to_numpy(zero_copy_only=False)
-        for table in (PLAIN_WORDS, _MARKS):
-            for a, b, words in iter_words(batch.column("text"), table):
-                bucket, text = _features(words)
-                total[:1 << BITS] += np.bincount(bucket[target[a:b][text]], minlength=1 << BITS)
-                total[1 << BITS:] += np.bincount(bucket, minlength=1 << BITS)
-    yield vector_rows(total)
+def _counting(languages: list[str]):
+    """Bucket counts of each language's other text, then of its target text."""
+    def run(batches):
+        total = np.zeros((2 * len(languages)) << BITS, np.int64)
+        for batch in batches:
+            kind = 2 * pc.index_in(batch.column("lang_pred"), pa.array(languages)).to_numpy(zero_copy_only=False)
+            kind = kind.astype(np.int64) + batch.column("target").to_numpy(zero_copy_only=False)
+            for table in (PLAIN_WORDS, _MARKS):
+                for a, b, words in iter_words(batch.column("text"), table):
+                    bucket, text = _features(words)
+                    total += np.bincount((kind[a:b][text] << BITS) + bucket, minlength=len(total))
+        yield vector_rows(total)
+    return run
 
 
 def _weighing(ratio):
@@ -71,23 +77,35 @@ def _weighing(ratio):
     return run
 
 
-def fit_ratio(documents: DataFrame, target_ids: DataFrame) -> np.ndarray:
-    """Log ratio of each n-gram bucket's probability in target and in all text.
+def fit_ratio(documents: DataFrame, target_ids: DataFrame, other_ids: DataFrame | None = None) -> np.ndarray:
+    """Log ratio of each n-gram bucket's probability in target and in compared text.
+
+    ``target_ids`` has the ``doc_id`` of target documents and ``other_ids`` of those
+    known not to be; both together are the compared text, so text that nobody judged
+    counts neither way. Without ``other_ids`` all documents are compared. Of each, at
+    most ``MAX_DOCUMENTS``, drawn by a hash of the id, are used.
 
-    ``target_ids`` has the ``doc_id`` of target documents, of which at most
-    ``MAX_TARGET_DOCUMENTS``, drawn by a hash of the id, are used. All documents
-    count for the other model. Without target text every ratio is 0.
+    A bucket's target count is held against the count expected if each language had
+    its share of target text in every bucket. Languages are told from the text, if
+    ``documents`` has a ``lang`` to learn them from; text in none has the overall
+    share. Without target text every ratio is 0.
     """
-    ids = target_ids.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
-    ids = ids.orderBy(F.xxhash64("_id")).limit(MAX_TARGET_DOCUMENTS).withColumn("_in", F.lit(True))
-    rows = documents.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), "left").select(
+    def drawn(ids, target):
+        ids = ids.where("doc_id is not null").select(F.col("doc_id").alias("_id")).distinct()
+        return ids.orderBy(F.xxhash64("_id")).limit(MAX_DOCUMENTS).withColumn("_in", F.lit(target))
+    ids, how = drawn(target_ids, True), "left"
+    if other_ids is not None and not other_ids.isEmpty():
+        ids, how = ids.union(drawn(other_ids, False)).groupBy("_id").agg(F.max("_in").alias("_in")), "inner"
+    rows = documents.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), how).select(
         "text", F.coalesce("_in", F.lit(False)).alias("target"))
-    counts = sum_vectors(map_arrow(rows, _counting, "slice long, counts binary"), 2 << BITS)
-    target, every = counts[:1 << BITS], counts[1 << BITS:]
-    if not target.sum():
-        return np.zeros(1 << BITS)
-    return (np.log((target + 1) / (target.sum() + len(target)))
-            - np.log((every + 1) / (every.sum() + len(every))))
+    samples = language_samples(documents) if "lang" in documents.columns else {}
+    languages = ["und", *sorted(samples.keys() - {"und"})]
+    counts = sum_vectors(map_arrow(identify(rows, samples), _counting(languages), "slice long, counts binary"),
+                         (2 * len(languages)) << BITS).reshape(len(languages), 2, -1)
+    target, every = counts[:, 1], counts.sum(axis=1)
+    share = target.sum(axis=1) / np.maximum(1, every.sum(axis=1))
+    share[0] = target.sum() / max(1, every.sum())
+    return np.log((target.sum(axis=0) + 1) / (share @ every + 1))
 
 
 def weigh(documents: DataFrame, ratio: np.ndarray, seed: int = 0) -> DataFrame:
@@ -140,14 +158,17 @@ def _draw(weighed: DataFrame, share: float | None) -> Column:
     return F.col("draw") >= F.lit(kth_largest(weighed, "draw", k))
 
 
-def resample(documents: DataFrame, target_ids: DataFrame, share: float | None = None, seed: int = 0) -> DataFrame:
+def resample(documents: DataFrame, target_ids: DataFrame, share: float | None = None, seed: int = 0,
+             other_ids: DataFrame | None = None) -> DataFrame:
     """Draw documents that resemble the target documents; columns stay as they are.
 
+    ``other_ids`` has documents known to be unlike the target, as for ``fit_ratio``.
+
     ``share`` is the share of rows to draw. Without it, as many are drawn as have
     a log weight of ``LEAST_WEIGHT`` or more. Rows that tie with the last
     one drawn are drawn too. Null and empty texts have weight 1 (log 0).
     """
-    ratio = fit_ratio(documents, target_ids)
+    ratio = fit_ratio(documents, target_ids, other_ids)
     chosen = _draw(durable(weigh(documents.select("doc_id", "text"), ratio, seed).select("log_weight", "draw")), share)
     rows = weigh(documents.select(F.struct("*").alias("_row"), "doc_id", "text"), ratio, seed).where(chosen)
     return rows.select(*[F.col("_row").getField(c).alias(c) for c in documents.columns])
@@ -158,9 +179,14 @@ def good_documents(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "labels").where("quality = 1").select("doc_id")
 
 
+def poor_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Ids of the documents that people labelled as bad."""
+    return read_table(spark, data_dir, "labels").where("quality = 0").select("doc_id")
+
+
 def document_importance(spark: SparkSession, data_dir: str) -> DataFrame:
     """Weight of every document against well-rated text, and whether it is drawn."""
-    docs = read_table(spark, data_dir, "documents").select("doc_id", "text")
-    ratio = fit_ratio(docs, good_documents(spark, data_dir))
-    weighed = durable(weigh(docs, ratio).drop("text"))
+    docs = read_table(spark, data_dir, "documents").select("doc_id", "text", "lang")
+    ratio = fit_ratio(docs, good_documents(spark, data_dir), poor_documents(spark, data_dir))
+    weighed = durable(weigh(docs.drop("lang"), ratio).drop("text"))
     return weighed.withColumn("selected", _draw(weighed, None))

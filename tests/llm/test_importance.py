@@ -20,6 +20,31 @@ def test_tells_held_out_good_documents(spark, data_root):
     assert sum(good) / len(good) > .98 and sum(bad) / len(bad) < .1
 
 
+def test_few_labels_do_not_reject_a_language(spark, data_root):
+    folder = os.path.join(data_root, "sf0.1")
+    docs, labels = (read_table(spark, folder, t) for t in ("documents", "labels"))
+    french = docs.where("lang = 'fr'").select("doc_id").join(labels, "doc_id")
+    good, bad = labels.where("quality = 1"), labels.where("quality = 0")
+    thin = good.join(french.where(fold(french.doc_id, 10) >= 3), "doc_id", "left_anti")
+    for others in (None, bad):
+        kept = im.resample(docs, thin, other_ids=others).select("doc_id")
+        share = [french.where(f"quality = {q}").join(kept, "doc_id", "left_semi").count()
+                 / french.where(f"quality = {q}").count() for q in (1, 0)]
+        assert share[0] > .98 and share[1] < .1
+
+
+def test_unjudged_source_is_kept(spark):
+    # Made up for the test: a source with words of its own, of which nothing is labelled.
+    rng = random.Random(2)
+    text = lambda letters: " ".join("".join(rng.choices(letters, k=2)) for _ in range(60))
+    rows = [(i, text("abcdef") if i % 3 else text("uvwxyz")) for i in range(300)]
+    rows += [(i, "buy now " * 30) for i in range(300, 340)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    good, bad = docs.where("doc_id < 300 and doc_id % 3 > 0"), docs.where("doc_id between 300 and 320")
+    weight = {r.doc_id: r.log_weight for r in im.weigh(docs, im.fit_ratio(docs, good, bad)).collect()}
+    assert all((w >= im.LEAST_WEIGHT) == (i < 300) for i, w in weight.items())
+
+
 @pytest.mark.parametrize("few", [5, 10_000])
 def test_kth_largest(spark, few):
     rng = random.Random(few)
