@@ -2,9 +2,10 @@
 
 For each language a suffix automaton holds every substring of some labelled
 text. A text is parsed with it from left to right into the longest phrases that
-occur there; text of the same language needs the fewest phrases. All languages
-have equally much labelled text, and letters are in lower case with anything
-else between words as one space, so the phrase counts compare.
+occur there; text of the same language needs the fewest phrases. A phrase costs
+the bits that name a place in the labelled text, so languages with more and less
+of it compare. Letters are in lower case, with anything else between words as one
+space.
 """
 
 from __future__ import annotations
@@ -22,21 +23,60 @@ from .words import spans, text_bytes
 
 LEARN_CHARS = 40_000
 LEARN_TOTAL_CHARS = 1_500_000
-_SYMBOLS = 60
+#: So many letters, the most frequent ones, have their transitions in a full table.
+_FREQUENT = 60
 _BLOCK = 512
 _OTHER, _SPACE, _END = 1, 2, 0
+#: No letter has a code point from here on.
+_CODE_POINTS = 0x34000
+#: Labelled text counts as having so many more characters that tell nothing.
+_UNTOLD = 100
 
 
 def _plain(text: str) -> str:
     return " ".join("".join(c if c.isalpha() else " " for c in text.lower()).split())
 
 
-def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
-    """Transitions of the automaton of all substrings; 0 (the start) means none.
+class SuffixAutomaton:
+    """Automaton of all substrings of some symbols; state 0 is the start.
 
-    A symbol that never occurs leads from the start to a state with nothing after
-    it, so it is a phrase by itself. Symbol 0 leads to a state that is never left.
+    ``table`` has the transitions by symbols below its width and ``keys`` (ascending,
+    state times ``symbols`` plus symbol) with ``targets`` those by others; 0 means
+    none. ``start`` has the state after each symbol as the first of a phrase: a symbol
+    that never occurs leads to a state with nothing after it, so it is a phrase by
+    itself. Symbol 0 leads to a state that is never left.
     """
+
+    def __init__(self, text: list[int], width: int, symbols: int):
+        step = _transitions(text)
+        states = np.repeat(np.arange(len(step)), [len(s) for s in step])
+        by = np.array([c for s in step for c in s], np.int64)
+        to = np.array([t for s in step for t in s.values()], np.int32)
+        self.start = np.full(symbols, len(step), np.int32)
+        self.start[by[states == 0]] = to[states == 0]
+        self.start[_END] = len(step) + 1
+        self.table = np.zeros((len(step) + 2, width), np.int32)
+        often = by < width
+        self.table[states[often], by[often]] = to[often]
+        self.table[0] = self.start[:width]
+        self.table[:, _END] = len(step) + 1
+        self.symbols = symbols
+        keys = states[~often] * symbols + by[~often]
+        order = np.argsort(keys)
+        self.keys, self.targets = keys[order], to[~often][order]
+
+    def seldom(self, state: np.ndarray, symbol: np.ndarray) -> np.ndarray:
+        """States after symbols that are not in the table."""
+        if not len(self.keys):
+            return np.where(state == 0, self.start[symbol], 0)
+        key = state.astype(np.int64) * self.symbols + symbol
+        place = np.minimum(np.searchsorted(self.keys, key), len(self.keys) - 1)
+        found = np.where(self.keys[place] == key, self.targets[place], 0)
+        return np.where(state == 0, self.start[symbol], found)
+
+
+def _transitions(symbols: list[int]) -> list[dict[int, int]]:
+    """Transitions of each state of the suffix automaton."""
     step: list[dict[int, int]] = [{}]
     length, link = [0], [-1]
     last = 0
@@ -63,12 +103,7 @@ def suffix_automaton(symbols: list[int], width: int) -> np.ndarray:
             else:
                 link[made] = q
         last = made
-    table = np.zeros((len(step) + 2, width), np.int32)
-    states = np.repeat(np.arange(len(step)), [len(s) for s in step])
-    table[states, [c for s in step for c in s]] = [t for s in step for t in s.values()]
-    table[0, table[0] == 0] = len(step)
-    table[:, _END] = len(step) + 1
-    return table
+    return step
 
 
 class CrossParser:
@@ -77,18 +112,23 @@ class CrossParser:
     def __init__(self, samples: dict[str, str]):
         self.languages = sorted(samples)
         plain = [_plain(samples[k]) for k in self.languages]
-        self.learned = max(2, min(map(len, plain), default=2))
-        plain = [p[:self.learned] for p in plain]
+        sizes = [max(2, len(p)) for p in plain]
+        self.learned = max(sizes, default=2)
+        self.bits = np.log2(np.array(sizes, float) + _UNTOLD)
         letters = Counter("".join(plain).replace(" ", ""))
-        code = {c: i + 3 for i, (c, _) in enumerate(letters.most_common(_SYMBOLS))}
-        lower = [chr(i).lower()[:1] for i in range(0x30000)]
-        self.symbol = np.array([code.get(c, _OTHER) if c.isalpha() else _SPACE for c in lower], np.uint8)
-        self.width = len(code) + 3
-        self.tables = [suffix_automaton([code.get(c, _OTHER) if c != " " else _SPACE for c in p], self.width)
-                       for p in plain]
+        code = {c: i + 3 for i, (c, _) in enumerate(letters.most_common(_FREQUENT))} | {" ": _SPACE}
+        lower = [chr(i).lower()[:1] for i in range(_CODE_POINTS)]
+        self.symbol = np.array([code.get(c, _OTHER) if c.isalpha() else _SPACE for c in lower], np.int32)
+        self.width = min(len(letters), _FREQUENT) + 3
+        self.automata = [SuffixAutomaton([code.get(c, _OTHER) for c in p], self.width, len(letters) + 3) for p in plain]
 
     def parse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases (texts by languages) and letters of each text."""
+        phrases, _, letters = self._parse(texts)
+        return phrases, letters
+
+    def _parse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """Phrases, those of a single symbol among them, and letters."""
         codes = np.frombuffer("".join(texts).encode("utf-32-le", "surrogatepass"), np.uint32)
         symbols = self.symbol[np.minimum(codes, len(self.symbol) - 1)]
         text = np.repeat(np.arange(len(texts)), [len(t) for t in texts])
@@ -103,25 +143,37 @@ class CrossParser:
         grid = np.zeros((_BLOCK, first[-1]), np.int32)
         grid[at % _BLOCK, first[text] + at // _BLOCK] = symbols
         owner = np.repeat(np.arange(len(texts)), blocks)
-        phrases = np.zeros((len(texts), len(self.tables)))
-        for k, table in enumerate(self.tables):
-            flat, start = table.ravel(), table[0]
+        used = np.minimum(_BLOCK, sizes[owner] - (np.arange(first[-1]) - first[owner]) * _BLOCK)
+        seldom = [np.flatnonzero(row >= self.width) for row in grid]
+        common = np.where(grid < self.width, grid, _OTHER)
+        phrases, single = (np.zeros((len(texts), len(self.automata))) for _ in range(2))
+        for k, automaton in enumerate(self.automata):
+            flat, start = automaton.table.ravel(), automaton.start
             state, count = np.zeros(grid.shape[1], np.int32), np.ones(grid.shape[1], np.int32)
-            for row in grid:
-                state = flat[state * self.width + row]
+            begun, short = np.zeros_like(count), np.zeros_like(count)
+            for i, row in enumerate(grid):
+                after = flat[state * self.width + common[i]]
+                if len(at := seldom[i]):
+                    after[at] = automaton.seldom(state[at], row[at])
+                state = after
                 ended = np.flatnonzero(state == 0)
                 count[ended] += 1
+                short[ended] += begun[ended] == i - 1
+                begun[ended] = i
                 state[ended] = start[row[ended]]
+            short += begun == used - 1
             phrases[:, k] = np.bincount(owner, count, minlength=len(texts))
-        return phrases, letters
+            single[:, k] = np.bincount(owner, short, minlength=len(texts))
+        return phrases, single, letters
 
     def predict(self, texts: list[str]) -> tuple[list[str], np.ndarray]:
         """Language and confidence of each text."""
-        phrases, letters = self.parse(texts)
-        # A phrase costs the bits that name a place in the labelled text.
-        bits = (phrases - phrases.min(axis=1, keepdims=True)) * np.log2(self.learned)
+        phrases, single, letters = self._parse(texts)
+        # A single symbol tells of no language and costs the same in all of them.
+        bits = (phrases - single) * self.bits + single * self.bits.max()
+        best = bits.argmin(axis=1)
+        bits -= bits.min(axis=1, keepdims=True)
         sure = 1 / np.exp2(-np.minimum(bits, 1000)).sum(axis=1)
-        best = phrases.argmin(axis=1)
         return ([self.languages[b] if n else "und" for b, n in zip(best, letters)],
                 np.where(letters > 0, sure, 0.0))
 
@@ -148,8 +200,8 @@ def language_samples(labelled: DataFrame, documents_each: int = 400, longest: in
 
     About ``documents_each`` documents of at most ``longest`` characters are drawn
     per language by a hash of their text; rows without text or language are left
-    out. Every language gets the same number of characters, at most
-    ``LEARN_CHARS`` and ``LEARN_TOTAL_CHARS`` for all together.
+    out. A language gets at most ``LEARN_CHARS`` characters, and all together at most
+    ``LEARN_TOTAL_CHARS``.
     """
     rows = labelled.where("text is not null and lang is not null").select("lang", "text")
     rows = rows.where(F.length("text").between(1, longest))

@@ -2,6 +2,8 @@
 
 import os
 
+import pyarrow.parquet as pq
+
 from sitelens.llm import language as lang
 from sitelens.llm.frames import fold, read_table
 
@@ -13,6 +15,17 @@ def test_held_out_languages(spark, data_root):
     assert sum(a == b for a, b in rows) / len(rows) > .98
 
 
+def test_tiny_language_leaves_the_others_alone(data_root):
+    docs = pq.read_table(os.path.join(data_root, "sf0.01", "documents.parquet")).to_pylist()
+    rows = sorted((d for d in docs if any(map(str.isalpha, d["text"] or ""))), key=lambda d: len(d["text"]))[:120]
+    used = {d["doc_id"] for d in rows}
+    samples = {k: " ".join(d["text"] for d in docs if d["lang"] == k and d["doc_id"] not in used)[:40_000]
+               for k in {d["lang"] for d in docs}}
+    right = lambda known: sum(a == d["lang"] for a, d in zip(lang.CrossParser(known).predict([d["text"] for d in rows])[0], rows))
+    assert right(samples | {"xx": "okay"}) == right(samples) > 115
+    assert right(samples | {"fr": samples["fr"][:1000]}) > 115
+
+
 def test_phrases_equal_a_plain_parse():
     learned = {"a": "the cat sat on the mat and the dog ran", "b": "zzz the yyy cat xxx sat www on the vvv mat"}
     parser = lang.CrossParser(learned)
