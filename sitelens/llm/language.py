@@ -116,11 +116,11 @@ class CrossParser:
         self.learned = max(sizes, default=2)
         self.bits = np.log2(np.array(sizes, float) + _UNTOLD)
         letters = Counter("".join(plain).replace(" ", ""))
-        code = {c: i + 3 for i, (c, _) in enumerate(letters.most_common(_FREQUENT))} | {" ": _SPACE}
+        code = {c: i + 3 for i, (c, _) in enumerate(letters.most_common())} | {" ": _SPACE}
         lower = [chr(i).lower()[:1] for i in range(_CODE_POINTS)]
         self.symbol = np.array([code.get(c, _OTHER) if c.isalpha() else _SPACE for c in lower], np.int32)
         self.width = min(len(letters), _FREQUENT) + 3
-        self.automata = [SuffixAutomaton([code.get(c, _OTHER) for c in p], self.width, len(letters) + 3) for p in plain]
+        self.automata = [SuffixAutomaton([code[c] for c in p], self.width, len(letters) + 3) for p in plain]
 
     def parse(self, texts: list[str]) -> tuple[np.ndarray, np.ndarray]:
         """Phrases (texts by languages) and letters of each text."""

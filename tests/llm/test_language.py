@@ -1,6 +1,7 @@
 """Language of texts: held-out labels, phrases against a plain parse, odd rows."""
 
 import os
+import random
 
 import pyarrow.parquet as pq
 
@@ -26,6 +27,16 @@ def test_tiny_language_leaves_the_others_alone(data_root):
     assert right(samples | {"fr": samples["fr"][:1000]}) > 115
 
 
+def test_letters_of_large_alphabets_stay_apart():
+    # Made up for the test: two languages with a thousand letters each, in the same script.
+    rng = random.Random(3)
+    words = [["".join(chr(0x4E00 + 2 * rng.randrange(1000) + k) for _ in range(3)) for _ in range(300)] for k in (0, 1)]
+    text = lambda k, n: "".join(rng.choices(words[k], k=n))
+    parser = lang.CrossParser({"a": text(0, 3000), "b": text(1, 3000), "en": "the cat sat on the mat " * 400})
+    names, sure = parser.predict([text(k, 3) for k in (0, 1) * 50])
+    assert names == ["a", "b"] * 50 and min(sure) > .99
+
+
 def test_phrases_equal_a_plain_parse():
     learned = {"a": "the cat sat on the mat and the dog ran", "b": "zzz the yyy cat xxx sat www on the vvv mat"}
     parser = lang.CrossParser(learned)
