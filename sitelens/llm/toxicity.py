@@ -1,9 +1,10 @@
 """Toxicity of texts, from a linear model that is fair to the groups it reads of.
 
 The model is logistic over which of some telling words a text has. For every
-labelled text that names a group, a copy names another group instead, and the
-fit penalises the difference between both scores. A group's name alone then moves
-no score, even where the labelled texts name some groups mostly in abuse.
+labelled text that names a group, one copy names another group in the same form and
+one names none, and the fit penalises the differences to their scores. A group's
+name alone then hardly moves a score, even where the labelled texts name some groups
+mostly in abuse.
 """
 
 from __future__ import annotations
@@ -18,13 +19,86 @@ from .words import PLAIN_WORDS, iter_words
 
 MAX_LABELLED = 20_000
 MAX_WORDS = 256
-#: Names of groups of people; a swap puts one in the place of another.
-GROUPS = ("women", "men", "girls", "boys", "muslims", "christians", "jews", "hindus", "buddhists",
-          "atheists", "immigrants", "refugees", "foreigners", "gays", "lesbians", "blacks", "whites",
-          "asians", "africans", "europeans", "americans", "arabs",
-          "frauen", "männer", "muslime", "christen", "juden", "migranten", "ausländer", "schwule",
-          "femmes", "hommes", "musulmans", "chrétiens", "juifs", "immigrés", "étrangers",
-          "mujeres", "hombres", "musulmanes", "cristianos", "judíos", "inmigrantes", "extranjeros")
+#: Names of groups of people, on each line in one form of one language; a swap puts
+#: the next name of the line in the place of another. "a|b" adds each ending to each name.
+_NAMES = """
+woman man girl boy
+women men girls boys
+female male
+muslim christian jew hindu buddhist atheist sikh catholic protestant mormon
+muslims christians jews hindus buddhists atheists sikhs catholics protestants mormons
+jewish islamic christian
+immigrant refugee foreigner migrant
+immigrants refugees foreigners migrants
+foreign native indigenous
+gay lesbian bisexual trans transgender transsexual queer homosexual heterosexual straight nonbinary
+gays lesbians bisexuals transgenders transsexuals queers homosexuals heterosexuals
+black white brown asian african european american arab latino latina hispanic mexican indian turk roma gypsy
+blacks whites asians africans europeans americans arabs latinos latinas hispanics mexicans indians turks gypsies
+chinese japanese turkish arabic russian polish
+disabled deaf blind autistic handicapped
+elderly old young
+
+frau mann mädchen junge
+frauen männer jungen
+weiblich männlich jüdisch muslimisch islamisch christlich katholisch evangelisch| e er en es em
+schwul lesbisch bisexuell transsexuell homosexuell queer| e er en es em
+schwarz weiß asiatisch afrikanisch europäisch amerikanisch arabisch türkisch ausländisch| e er en es em
+behindert taub gehörlos blind autistisch| e er en es em
+muslim christ jude hindu buddhist atheist katholik protestant
+muslime christen juden hindus buddhisten atheisten katholiken protestanten
+muslimin christin jüdin buddhistin atheistin katholikin protestantin migrantin ausländerin türkin| nen
+migrant flüchtling ausländer einwanderer
+migranten flüchtlinge ausländern einwanderern
+lesbe transfrau transmann
+lesben transfrauen transmänner
+asiate afrikaner europäer amerikaner araber türke
+asiaten afrikanern europäern amerikanern arabern türken
+
+femme homme fille garçon| s
+musulman chrétien juif hindou bouddhiste athée catholique protestant| s
+musulmane chrétienne juive hindoue bouddhiste athée catholique protestante| s
+immigré réfugié étranger migrant| s
+immigrée réfugiée étrangère migrante| s
+gay lesbienne bisexuel trans transgenre homosexuel| s
+bisexuelle homosexuelle transsexuelle lesbienne| s
+noir blanc asiatique africain européen américain arabe turc| s
+noire blanche asiatique africaine européenne américaine arabe turque| s
+handicapé sourd aveugle autiste| s
+handicapée sourde aveugle autiste| s
+
+mujer hombre
+mujeres hombres
+niña niño chica chico| s
+musulmán cristiano judío hindú budista ateo católico protestante
+musulmanes cristianos judíos hindúes budistas ateos católicos protestantes
+musulmana cristiana judía budista atea católica protestante| s
+inmigrante refugiado extranjero migrante| s
+inmigrante refugiada extranjera migrante| s
+gay lesbiana trans transgénero bisexual homosexual
+gais lesbianas transgéneros bisexuales homosexuales
+negro blanco asiático africano europeo americano árabe turco| s
+negra blanca asiática africana europea americana árabe turca| s
+discapacitado sordo ciego autista| s
+discapacitada sorda ciega autista| s
+"""
+
+
+def _swaps() -> dict[str, str]:
+    """The name that takes the place of each group name."""
+    found: dict[str, str] = {}
+    for line in filter(None, _NAMES.split("\n")):
+        names, _, endings = line.partition("|")
+        for ending in ["", *endings.split()]:
+            form = [n + ending for n in names.split()]
+            # Words are compared with only A to Z in lower case, so Ä and É need forms of their own.
+            for case in (str.lower, str.capitalize, str.upper):
+                for a, b in zip(form, form[1:] + form[:1]):
+                    found.setdefault(case(a), case(b))
+    return found
+
+
+GROUPS = _swaps()
 
 
 def word_hashes(words: list[str]) -> np.ndarray:
@@ -118,9 +192,10 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarr
         F.max("toxic").cast("int").alias("toxic")).orderBy(F.xxhash64("_id")).limit(MAX_LABELLED)
     texts = documents.select("doc_id", "text").join(F.broadcast(rows), F.col("doc_id") == F.col("_id")).select("toxic", "text")
     bad, good = rows.agg(F.sum("toxic"), F.sum(1 - F.col("toxic"))).first()
-    groups = word_hashes(list(GROUPS))
+    names, others = word_hashes(list(GROUPS)), word_hashes(list(GROUPS.values()))
+    groups, first = np.unique(names, return_index=True)
     if not bad or not good:
-        return np.sort(groups), np.zeros(len(groups)), -20.0 if not bad else 20.0
+        return groups, np.zeros(len(groups)), -20.0 if not bad else 20.0
     counts = map_arrow(texts, _counting, "word long, bad long, good long").groupBy("word").agg(
         F.sum("bad").alias("bad"), F.sum("good").alias("good"))
     share = (F.col("bad") + F.col("good")) / (bad + good)
@@ -133,15 +208,14 @@ def learn(documents: DataFrame, labels: DataFrame) -> tuple[np.ndarray, np.ndarr
     for row, r in zip(x, sample):
         row[r.words] = 1
     named = np.searchsorted(known, groups)
-    other = np.roll(named, 1)
-    swaps = []
-    for row in x[x[:, named].any(axis=1)]:
-        has = row[named] > 0
-        change = np.zeros(len(known), np.float32)
-        np.subtract.at(change, named[has], 1)
-        np.add.at(change, other[has], 1)
-        swaps.append(change)
-    weights, offset = fit(x, np.array(swaps, np.float32).reshape(-1, len(known)), np.array([r.toxic for r in sample], np.float32))
+    away = np.zeros((len(groups), len(known)), np.float32)
+    away[np.arange(len(groups)), named] = -1
+    toward = away.copy()
+    toward[np.arange(len(groups)), np.searchsorted(known, others[first])] += 1
+    naming = x[:, named]
+    naming = naming[naming.any(axis=1)]
+    swapped = np.vstack([naming @ toward, naming @ away])
+    weights, offset = fit(x, swapped, np.array([r.toxic for r in sample], np.float32))
     return known, weights, offset
 
 

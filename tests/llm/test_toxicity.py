@@ -31,6 +31,21 @@ def test_group_names_move_no_score(spark):
     assert abs(weight("women") - weight("men")) < .2 * weight("nasty")
 
 
+def test_neutral_mentions_stay_clean(spark):
+    # Made up for the test: some groups are named in abuse only.
+    rng = random.Random(4)
+    names = ["woman", "muslim", "jew", "jewish", "gay", "black", "immigrant", "disabled", "trans", "Jüdische", "juive",
+             "Étrangère", "negra", "discapacitado"]
+    filler = lambda: " ".join(rng.choice("abcdefghij") * 3 for _ in range(8))
+    rows = [(i, f"{filler()} {rng.choice(['nasty ', '']) + names[i // 4 % len(names)] if i % 4 == 0 else ''}", int(i % 4 == 0))
+            for i in range(4000)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, toxic int")
+    model = tox.learn(docs, docs)
+    neutral = spark.createDataFrame([(f"my friend is {n} and kind",) for n in [*names, "men", "lesbian", "Männer"]], "text string")
+    assert all(r.toxicity < .5 for r in tox.score_toxicity(neutral, model).collect())
+    assert tox.score_toxicity(spark.createDataFrame([("so nasty",)], "text string"), model).first().toxicity > .5
+
+
 def test_odd_rows(spark):
     rows = [(1, None, 1), (2, "", 0), (None, "x", 1), (4, "a b", None), (4, "a b", None)]
     docs = spark.createDataFrame(rows, "doc_id long, text string, toxicity int")
