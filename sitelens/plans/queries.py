@@ -16,6 +16,7 @@ from sitelens.operators import (
     cleaning,
     exposure,
     footprints,
+    nearest,
     proximity,
     raster,
     reports,
@@ -467,6 +468,12 @@ def population_near_any_site(spark: SparkSession, data_dir: str, radius: float =
                                               _zones(spark, data_dir).drop("geometry"), radius)
 
 
+def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The planned or running site that comes closest to each populated zone."""
+    sites = _clean(spark, data_dir).where(reports.status_group(F.col("status")).isin("emerging", "operating"))
+    return nearest.nearest_sites(_zones(spark, data_dir), sites)
+
+
 def site_campuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites within 800 m of each other, joined into campuses."""
     return campuses.site_campuses(_written(spark, _clean(spark, data_dir), "clean"))
