@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import ctypes
 from collections.abc import Iterator
 from contextlib import contextmanager
 
@@ -17,11 +18,19 @@ _SLICE = 1 << 14
 _BATCH_BYTES = 4 << 20
 
 
+def _return_memory() -> None:
+    """Give freed memory back to the machine, where the C library can."""
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def _releasing(fn):
-    """``fn``, giving the memory of its Arrow buffers back when a task ends."""
+    """``fn``, with freed memory given back when a task ends: workers live on and wait."""
     def run(batches):
         yield from fn(batches)
-        pa.default_memory_pool().release_unused()
+        _return_memory()
     return run
 
 
@@ -47,6 +56,7 @@ def held(key, make):
     """
     if key not in _HELD:
         _HELD.clear()
+        _return_memory()
         _HELD[key] = make()
     return _HELD[key]
 

@@ -96,7 +96,7 @@ def fit_ratio(documents: DataFrame, target_ids: DataFrame, other_ids: DataFrame
     ids, how = drawn(target_ids, True), "left"
     if other_ids is not None and not other_ids.isEmpty():
         ids, how = ids.union(drawn(other_ids, False)).groupBy("_id").agg(F.max("_in").alias("_in")), "inner"
-    rows = documents.join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), how).select(
+    rows = documents.select("doc_id", "text").join(F.broadcast(ids), F.col("doc_id") == F.col("_id"), how).select(
         "text", F.coalesce("_in", F.lit(False)).alias("target"))
     samples = language_samples(documents) if "lang" in documents.columns else {}
     languages = ["und", *sorted(samples.keys() - {"und"})]

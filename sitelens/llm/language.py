@@ -198,18 +198,20 @@ def _predicting(samples):
 def language_samples(labelled: DataFrame, documents_each: int = 400, longest: int = 20_000) -> dict[str, str]:
     """Labelled text of each language: ``text`` and ``lang`` of a bounded sample.
 
-    About ``documents_each`` documents of at most ``longest`` characters are drawn
-    per language by a hash of their text; rows without text or language are left
-    out. A language gets at most ``LEARN_CHARS`` characters, and all together at most
-    ``LEARN_TOTAL_CHARS``.
+    About ``documents_each`` different texts are drawn per language by a hash, fewer if
+    there are over ten languages; of a longer text, ``longest`` characters are used. Rows
+    without text or language are left out. A language gets at most ``LEARN_CHARS``
+    characters, and all together at most ``LEARN_TOTAL_CHARS``.
     """
-    rows = labelled.where("text is not null and lang is not null").select("lang", "text")
-    rows = rows.where(F.length("text").between(1, longest))
-    counts = {r[0]: r[1] for r in rows.groupBy("lang").count().collect()}
+    rows = labelled.where("text is not null and text != '' and lang is not null").select("lang", "text")
+    place = F.xxhash64("text")
+    counts = {r[0]: r[1] for r in rows.groupBy("lang").agg(F.approx_count_distinct(place)).collect()}
     if not counts:
         return {}
-    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, documents_each / n))])
-    drawn = rows.where(F.pmod(F.xxhash64("text"), F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    wanted = min(documents_each, 10 * documents_each / len(counts))
+    share = F.create_map(*[F.lit(x) for k, n in counts.items() for x in (k, min(1.0, wanted / max(1, n)))])
+    drawn = rows.where(F.pmod(place, F.lit(1 << 30)) < share[F.col("lang")] * (1 << 30))
+    drawn = drawn.select("lang", F.substring("text", 1, longest).alias("text")).distinct()
     each = min(LEARN_CHARS, LEARN_TOTAL_CHARS // len(counts))
     texts: dict[str, list[str]] = {k: [] for k in counts}
     for lang, text in sorted(drawn.collect(), key=lambda r: hash_order(r[1])):

@@ -296,4 +296,4 @@ def keep_one_of_each(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     groups = similarity_groups(documents, percent)
     kept = groups.where((F.col("doc_id") == F.col("component_id")) | F.col("doc_id").isNull()).select(
         F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")

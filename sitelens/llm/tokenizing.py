@@ -17,7 +17,7 @@ from tokenizers import Tokenizer
 from .frames import held
 
 VOCABULARY = "word_bpe_49k.json"
-_KEPT_WORDS = 300_000
+_KEPT_WORDS = 150_000
 
 
 class WordIds(dict):

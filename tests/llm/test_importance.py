@@ -57,7 +57,7 @@ def test_kth_largest(spark, few):
 
 def test_share_and_odd_rows(spark):
     rows = [(i, f"good words here {i}", "x") for i in range(50)] + [(60, None, "x"), (61, "", None), (None, "a", "x")]
-    docs = spark.createDataFrame(rows, "doc_id long, text string, draw string")
+    docs = spark.createDataFrame(rows, "doc_id long, text string, _id string")
     target = spark.createDataFrame([(1,), (None,)], "doc_id long")
     got = im.resample(docs, target, share=0.5)
     assert got.count() == round(.5 * len(rows)) and got.columns == docs.columns

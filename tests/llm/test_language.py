@@ -65,3 +65,11 @@ def test_odd_rows(spark):
     assert [r.doc_id for r in lang.in_known_language(docs, samples).collect()] == [4, 4]
     assert lang.language_samples(docs.selectExpr("text", "cast(null as string) lang")) == {}
     assert lang.identify(docs.limit(0), samples).count() == 0
+
+
+def test_languages_of_long_or_repeated_texts_are_learned(spark):
+    rows = [("fr", "le chat est sur la table " * 2000)] * 3
+    rows += [(f"l{k}", f"{chr(97 + k) * 3} {chr(98 + k) * 2} ") for k in range(8) for _ in range(500)]
+    rows += [("en", f"the cat number {i} sits there") for i in range(900)] + [(None, "x"), ("en", None), ("xx", "")]
+    samples = lang.language_samples(spark.createDataFrame(rows, "lang string, text string"))
+    assert set(samples) == {"fr", "en", *(f"l{k}" for k in range(8))} and len(samples["fr"]) > 19_000

@@ -58,6 +58,6 @@ def test_components_of_long_paths(spark):
 def test_keeps_one_document_of_each_group(spark):
     text = " ".join(f"w{i}" for i in range(50))
     rows = [(3, text, "a"), (2, text + " x", "b"), (9, text, "c"), (5, None, "d"), (6, "", "e"), (7, "other", "f")]
-    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, component_id string"))
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _kept string"))
     assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 6, 7]
     assert keep_one_of_each(kept.limit(0)).count() == 0
