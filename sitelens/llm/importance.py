@@ -19,7 +19,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .frames import durable, map_arrow, read_table, sum_vectors, vector_rows
-from .language import identify, language_samples
+from .language import language_samples, telling
 from .words import PLAIN_WORDS, Words, iter_words, mix
 
 BITS = 14
@@ -47,11 +47,15 @@ def _features(words: Words) -> tuple[np.ndarray, np.ndarray]:
     return bucket.astype(np.int64), np.concatenate([text, text[pair]])
 
 
-def _counting(languages: list[str]):
-    """Bucket counts of each language's other text, then of its target text."""
+def _counting(languages: list[str], tell):
+    """Bucket counts of each language's other text, then of its target text.
+
+    ``tell`` adds the language in the same Python process, which saves a second one
+    for every task.
+    """
     def run(batches):
         total = np.zeros((2 * len(languages)) << BITS, np.int64)
-        for batch in batches:
+        for batch in tell(batches):
             kind = 2 * pc.index_in(batch.column("lang_pred"), pa.array(languages)).to_numpy(zero_copy_only=False)
             kind = kind.astype(np.int64) + batch.column("target").to_numpy(zero_copy_only=False)
             for table in (PLAIN_WORDS, _MARKS):
@@ -100,7 +104,8 @@ def fit_ratio(documents: DataFrame, target_ids: DataFrame, other_ids: DataFrame
         "text", F.coalesce("_in", F.lit(False)).alias("target"))
     samples = language_samples(documents) if "lang" in documents.columns else {}
     languages = ["und", *sorted(samples.keys() - {"und"})]
-    counts = sum_vectors(map_arrow(identify(rows, samples), _counting(languages), "slice long, counts binary"),
+    tell = telling(rows.sparkSession, samples)
+    counts = sum_vectors(map_arrow(rows, _counting(languages, tell), "slice long, counts binary"),
                          (2 * len(languages)) << BITS).reshape(len(languages), 2, -1)
     target, every = counts[:, 1], counts.sum(axis=1)
     share = target.sum(axis=1) / np.maximum(1, every.sum(axis=1))

@@ -178,6 +178,18 @@ class CrossParser:
                 np.where(letters > 0, sure, 0.0))
 
 
+def _unknown(batches):
+    for batch in batches:
+        yield pa.RecordBatch.from_arrays(
+            [*batch.columns, pa.array(["und"] * len(batch), pa.string()), pa.array(np.zeros(len(batch)))],
+            names=[*batch.schema.names, "lang_pred", "score"])
+
+
+def telling(spark: SparkSession, samples: dict[str, str]):
+    """A function that adds ``lang_pred`` and ``score`` to Arrow batches with a ``text``."""
+    return _predicting(spark.sparkContext.broadcast(samples)) if samples else _unknown
+
+
 def _predicting(samples):
     def run(batches):
         known = samples.value
@@ -233,11 +245,8 @@ def identify(documents: DataFrame, samples: dict[str, str]) -> DataFrame:
     columns named like the added ones are replaced.
     """
     docs = documents.drop("lang_pred", "score")
-    if not samples:
-        return docs.withColumns({"lang_pred": F.lit("und"), "score": F.lit(0.0)})
     types = ", ".join(f"`{f.name.replace('`', '``')}` {f.dataType.simpleString()}" for f in docs.schema)
-    return map_arrow(docs, _predicting(docs.sparkSession.sparkContext.broadcast(samples)),
-                     f"{types}, lang_pred string, score double")
+    return map_arrow(docs, telling(docs.sparkSession, samples), f"{types}, lang_pred string, score double")
 
 
 def in_known_language(documents: DataFrame, samples: dict[str, str], least: float = 0.5) -> DataFrame:
