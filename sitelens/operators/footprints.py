@@ -1,90 +1,39 @@
-"""Scene search against each item's data footprint.
+"""Scene search against the true outline of each catalog item.
 
-A catalog footprint box also covers the parts of a tile that hold no data
-(swath edges, where every band is 0). This search keeps a box match only if
-some pixel of the scene inside the site's search area holds data, which is
-what a search against the item's true footprint returns. Time handling is the
-catalog's: the window is ``[start, end + 1 day)`` in UTC, as in ``scenes``.
-
-The pixel test runs per (request, scene) pair on the tiles under the site's
-area only: the pair's pixel window is found in the scene's own UTM grid, its
-tile keys are joined to the tile table, and a grouped Arrow function counts
-pixels with data in the window. Pairs in much-imaged areas share tiles, so
-the join is an ordinary shuffle join left to adaptive execution.
+An item's box in the catalog also covers the corners beside a tilted raster and the
+side where a swath ends, and it cuts off the corners of a raster turned against it.
+The search by boxes is therefore run on the bounds of the outlines, and a pair stays
+only if the outline itself meets the site's search box. Pixels are not read.
 """
 
 from __future__ import annotations
 
-import numpy as np
-import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
-from pyspark.sql import types as T
-
-from sitelens.operators import raster
-from sitelens.session import ship_package
 
-PAIR_KEYS = ["site_id", "period", "scene_id"]
+from sitelens.operators.scenes import scene_matches
+from sitelens.sources.wkb import with_rings
 
-_COUNT_SCHEMA = T.StructType([
-    T.StructField("site_id", T.LongType()),
-    T.StructField("period", T.StringType()),
-    T.StructField("scene_id", T.StringType()),
-    T.StructField("data_pixels", T.LongType()),
-    T.StructField("window_pixels", T.LongType()),
-])
 
+def scene_outlines(footprints: DataFrame) -> DataFrame:
+    """``scene_id``, the corners of its outline and their bounds.
 
-def _count_data(pdf: pd.DataFrame) -> pd.DataFrame:
-    first = pdf.iloc[0]
-    r_lo, r_hi = int(first.r_lo), int(first.r_hi)
-    c_lo, c_hi = int(first.c_lo), int(first.c_hi)
-    has_data = np.zeros((r_hi - r_lo + 1, c_hi - c_lo + 1), dtype=bool)
-    for r in pdf[pdf["pixels"].notna()].itertuples(index=False):
-        top, left = int(r.tile_row) * int(first.tile_h), int(r.tile_col) * int(first.tile_w)
-        block = np.asarray(r.pixels).reshape(int(r.t_height), int(r.t_width)) > 0
-        a0, a1 = max(top, r_lo), min(top + int(r.t_height) - 1, r_hi)
-        b0, b1 = max(left, c_lo), min(left + int(r.t_width) - 1, c_hi)
-        if a0 <= a1 and b0 <= b1:
-            has_data[a0 - r_lo:a1 - r_lo + 1, b0 - c_lo:b1 - c_lo + 1] |= \
-                block[a0 - top:a1 - top + 1, b0 - left:b1 - left + 1]
-    return pd.DataFrame([{"site_id": first.site_id, "period": first.period,
-                          "scene_id": first.scene_id, "data_pixels": int(has_data.sum()),
-                          "window_pixels": int(has_data.size)}])
+    Footprints are convex polygons of one ring. An item listed twice keeps one outline.
+    """
+    rings = with_rings(footprints.where(F.col("geometry").isNotNull()).select("scene_id", "geometry"))
+    ring = rings.select("scene_id", F.col("rings")[0].alias("ring")).dropDuplicates(["scene_id"])
+    return ring.select(
+        "scene_id", F.arrays_zip(F.col("ring.lon").alias("x"), F.col("ring.lat").alias("y")).alias("outline"),
+        F.array_min("ring.lon").alias("min_lon"), F.array_min("ring.lat").alias("min_lat"),
+        F.array_max("ring.lon").alias("max_lon"), F.array_max("ring.lat").alias("max_lat"))
 
 
-def footprint_scene_search(matches: DataFrame, requests: DataFrame, tiles: DataFrame) -> DataFrame:
-    """Box matches whose scene has data inside the site's area.
+def footprint_scene_search(requests: DataFrame, usable: DataFrame, footprints: DataFrame) -> DataFrame:
+    """Request-scene pairs whose time fits and whose outline meets the search box.
 
-    ``matches`` is scene_matches (site_id, period, scene_id, datetime,
-    cloud_cover, epsg); ``requests`` carries site_id, period, lat, long and
-    buffer_m. Adds ``data_fraction``, the share of window pixels with data.
+    ``requests`` is site_requests, ``usable`` is usable_scenes and ``footprints`` has
+    ``scene_id`` and ``geometry`` (WKB). The columns are those of scene_matches. Items
+    without an outline match nothing.
     """
-    ship_package(matches.sparkSession)
-    pairs = matches.join(requests.select("site_id", "period", "lat", "long", "buffer_m"),
-                         ["site_id", "period"])
-    grids = raster.scene_grids(tiles, pairs.select("scene_id"), broadcast_ids=False)
-    b = F.col("buffer_m")
-    located = (raster.with_site_utm(pairs).join(grids, "scene_id")
-               .withColumn("c_lo", F.floor((F.col("cx") - b - F.col("grid_x0")) / F.col("px_dx")))
-               .withColumn("c_hi", F.floor((F.col("cx") + b - F.col("grid_x0")) / F.col("px_dx")))
-               .withColumn("r_lo", F.floor((F.col("grid_y0") - (F.col("cy") + b)) / -F.col("px_dy")))
-               .withColumn("r_hi", F.floor((F.col("grid_y0") - (F.col("cy") - b)) / -F.col("px_dy"))))
-    keys = (located
-            .withColumn("band", F.explode(F.array(*[F.lit(x) for x in raster.CHIP_BANDS])))
-            .withColumn("tile_row", F.explode(F.sequence(
-                F.floor(F.col("r_lo") / F.col("tile_h")), F.floor(F.col("r_hi") / F.col("tile_h"))
-            ).cast("array<int>")))
-            .withColumn("tile_col", F.explode(F.sequence(
-                F.floor(F.col("c_lo") / F.col("tile_w")), F.floor(F.col("c_hi") / F.col("tile_w"))
-            ).cast("array<int>")))
-            .select(*PAIR_KEYS, "band", "tile_row", "tile_col", "r_lo", "r_hi", "c_lo", "c_hi",
-                    "tile_h", "tile_w"))
-    stored = tiles.select("scene_id", "band", "tile_row", "tile_col",
-                          F.col("width").alias("t_width"), F.col("height").alias("t_height"),
-                          "pixels")
-    counted = (keys.join(stored, ["scene_id", "band", "tile_row", "tile_col"], "left")
-               .groupBy(*PAIR_KEYS).applyInPandas(_count_data, _COUNT_SCHEMA))
-    return (matches.join(counted.where(F.col("data_pixels") > 0), PAIR_KEYS)
-            .select("site_id", "period", "scene_id", "datetime", "cloud_cover", "epsg",
-                    (F.col("data_pixels") / F.col("window_pixels")).alias("data_fraction")))
+    placed = usable.drop("min_lon", "min_lat", "max_lon", "max_lat").join(scene_outlines(footprints), "scene_id")
+    return scene_matches(requests, placed, outline="outline")

@@ -9,9 +9,8 @@ the zone's own cell, so no pair repeats and no ``distinct`` is needed.
 
 Cell counts per site are bounded (a few dozen away from the poles, one row of
 cells near them), so the exploded site side grows linearly with the sites.
-Dense areas make hot cells: cells above a zone-count threshold are split over
-several join keys, and adaptive execution splits any remaining skewed join
-partition.
+Dense areas make hot cells: only cells above a zone-count threshold are listed, and
+their zones are spread over several join keys before anything is shuffled.
 """
 
 from __future__ import annotations
@@ -22,6 +21,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from sitelens.functions.geo import EARTH_RADIUS_MILES, haversine_miles
+from sitelens.operators.ranks import exact_medians
 
 DISTANCE_BANDS_MILES = (1, 3, 5, 10)
 # Extra degrees added to each search cap so that rounding never loses a pair
@@ -93,21 +93,24 @@ DEFAULT_KEY_ZONES = 50_000
 
 
 def split_cells(points: DataFrame, cell: list[str], spread_by: str, per_key: int) -> tuple[DataFrame, DataFrame]:
-    """Points with a ``split`` number, and the number of splits of each cell.
+    """Points with a ``split`` number, and the number of splits of each crowded cell.
 
-    A cell has one split for every ``per_key`` points; its points are spread over
-    them by a hash. The counts stay a table, whose join prunes and spreads both sides.
+    A cell of more than ``per_key`` points has one split for every ``per_key`` of them;
+    its points are spread over them by a hash. Only crowded cells are listed, at most one
+    for every ``per_key`` points of the table. The list is therefore small enough to
+    broadcast, and no cell is ever gathered whole.
     """
-    splits = points.groupBy(*cell).agg(F.ceil(F.count("*") / per_key).cast("int").alias("splits"))
-    spread = points.join(splits, cell).withColumn(
-        "split", F.pmod(F.xxhash64(spread_by), F.col("splits")).cast("int")).drop("splits")
-    return spread, splits
+    crowded = F.broadcast(points.groupBy(*cell).agg(F.ceil(F.count("*") / per_key).cast("int").alias("splits"))
+                          .where("splits > 1"))
+    spread = points.join(crowded, cell, "left").withColumn(
+        "split", F.coalesce(F.pmod(F.xxhash64(spread_by), F.col("splits")), F.lit(0)).cast("int")).drop("splits")
+    return spread, crowded
 
 
-def in_every_split(rows: DataFrame, splits: DataFrame, cell: list[str]) -> DataFrame:
-    """Rows repeated for every split of their cell; cells without points drop out."""
-    return rows.join(splits, cell).withColumn(
-        "split", F.explode(F.sequence(F.lit(0), F.col("splits") - 1))).drop("splits")
+def in_every_split(rows: DataFrame, crowded: DataFrame, cell: list[str]) -> DataFrame:
+    """Rows repeated for every split of their cell."""
+    return rows.join(crowded, cell, "left").withColumn(
+        "split", F.explode(F.sequence(F.lit(0), F.coalesce("splits", F.lit(1)) - 1))).drop("splits")
 
 
 def site_zone_pairs(sites: DataFrame, zones: DataFrame,
@@ -164,11 +167,12 @@ def score_proximity(sites: DataFrame, zones: DataFrame,
 
 
 def proximity_medians(scored: DataFrame, bands=DISTANCE_BANDS_MILES) -> DataFrame:
-    """Number of scored sites and the exact median of each band."""
-    return scored.agg(
-        F.count(F.lit(1)).alias("sites"),
-        *[F.median(F.col(f"population_within_{b}mi").cast("double")).alias(f"median_{b}mi")
-          for b in bands])
+    """Number of scored sites and the exact median of each band, in one row."""
+    one = F.lit(1).alias("_one")
+    columns = {f"population_within_{b}mi": f"median_{b}mi" for b in bands}
+    medians = exact_medians(scored.select(one, *columns), ["_one"], list(columns))
+    sites = scored.agg(F.count(F.lit(1)).alias("sites")).select(one, "sites")
+    return sites.join(medians, "_one", "left").select("sites", *(F.col(c).alias(name) for c, name in columns.items()))
 
 
 def population_near_any_site(sites: DataFrame, zones: DataFrame,

@@ -1,7 +1,7 @@
 """Published summaries: map features, state ranking, quality report and labels.
 
 All of these are aggregates or projections over the scored sites. Medians are
-exact (``median``, which keeps value counts, not every value). Rounding to one
+exact (see ``ranks``). Rounding to one
 decimal follows the binary value with ties to even, which ``format_number``
 with a decimal pattern does.
 """
@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from sitelens.functions.text import EMERGING_STATUSES, grouped_number, parse_numeral
 from sitelens.operators.cleaning import CLEAN_SITES_SQL
+from sitelens.operators.ranks import exact_medians
 
 STATUS_GROUPS = ("emerging", "operating", "other")
 PUSHBACK_COHORTS = ("Yes", "Unknown")
@@ -84,9 +85,9 @@ def state_summary(scored: DataFrame) -> DataFrame:
                 F.count_if(F.col("status") == "Operating").alias("operating"),
                 F.count_if(F.col("status") == "Cancelled").alias("cancelled"),
                 round_one_decimal(F.coalesce(F.sum("mw_min"), F.lit(0.0))).alias("reported_mw"),
-                F.median(F.col("population_within_3mi").cast("double")).cast("long")
-                .alias("median_pop_3mi"),
                 F.count_if(F.col("community_pushback") == "Yes").alias("pushback_count")))
+    medians = exact_medians(scored.where(F.col("state").isNotNull()), ["state"], ["population_within_3mi"])
+    agg = agg.join(medians.select("state", F.col("population_within_3mi").cast("long").alias("median_pop_3mi")), "state", "left")
     # One row per distinct state text: a small relation, ranked in one task.
     w = Window.orderBy(F.col("total_facilities").desc(), F.col("state"))
     return agg.withColumn("rank", F.row_number().over(w)).select(
@@ -106,13 +107,11 @@ def reported_pct(scored: DataFrame) -> DataFrame:
 
 
 def pushback_medians(scored: DataFrame, cohorts=PUSHBACK_COHORTS) -> DataFrame:
-    return (scored.where(F.col("community_pushback").isin(list(cohorts)))
-            .groupBy(F.col("community_pushback").alias("cohort"))
-            .agg(F.count(F.lit(1)).alias("sites"),
-                 F.median(F.col("population_within_1mi").cast("double")).cast("long")
-                 .alias("median_pop_1mi"),
-                 F.median(F.col("population_within_3mi").cast("double")).cast("long")
-                 .alias("median_pop_3mi")))
+    known = scored.where(F.col("community_pushback").isin(list(cohorts))).withColumnRenamed("community_pushback", "cohort")
+    near = ["population_within_1mi", "population_within_3mi"]
+    medians = exact_medians(known, ["cohort"], near)
+    return (known.groupBy("cohort").agg(F.count(F.lit(1)).alias("sites")).join(medians, "cohort", "left")
+            .select("cohort", "sites", *(F.col(c).cast("long").alias(f"median_pop_{miles}mi") for c, miles in zip(near, (1, 3)))))
 
 
 def quality_report(scored: DataFrame, coverage: DataFrame) -> DataFrame:

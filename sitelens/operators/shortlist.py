@@ -33,19 +33,15 @@ def eligible_sites(clean: DataFrame, min_acres: float = DEFAULT_MIN_ACRES,
                    & (F.col("property_size_acres_num") >= min_acres)))
 
 
-def _dedupe_window():
-    # Exact text pair; NULL state forms its own group (window partitions group NULLs).
-    return Window.partitionBy("facility_name", "state").orderBy("site_id")
-
-
 def deduped_candidates(eligible: DataFrame) -> DataFrame:
-    """First row in file order (smallest site_id) per (facility_name, state)."""
-    w = _dedupe_window()
-    ranked = (eligible
-              .withColumn("_rn", F.row_number().over(w))
-              .withColumn("dropped", (F.count(F.lit(1)).over(
-                  Window.partitionBy("facility_name", "state")) - 1).cast("long")))
-    return ranked.where(F.col("_rn") == 1).drop("_rn")
+    """First row in file order (smallest site_id) per (facility_name, state).
+
+    The pair is compared exactly, null states being equal. Each task reduces its rows to
+    one for each pair before they are shuffled.
+    """
+    first = eligible.groupBy("facility_name", "state").agg(
+        F.min_by(F.struct("*"), "site_id").alias("first"), (F.count(F.lit(1)) - 1).alias("dropped"))
+    return first.select("first.*", "dropped")
 
 
 def top_sites(candidates: DataFrame, n: int = DEFAULT_TOP_N) -> DataFrame:

@@ -6,9 +6,8 @@ Stage order (each stage reads what the previous ones wrote):
                  ├─> proximity ─> shortlist ─> imagery ─> publish
     zones ───────┘
 
-Every output is written with overwrite semantics through Spark's commit
-protocol, so a failed stage leaves no partial table and a rerun replaces what
-an interrupted run left behind.
+Every output is complete before it takes the place of an earlier one, so a failed
+stage leaves the earlier outputs as they were and a rerun replaces them.
 """
 
 from __future__ import annotations
@@ -20,7 +19,7 @@ from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from sitelens.operators import cleaning, proximity, raster, reports, scenes, shortlist, zones
+from sitelens.operators import areal, cleaning, history, mosaic, proximity, raster, reports, scenes, shortlist, zones
 from sitelens.sources import files
 from sitelens.sources.tables import (
     read_band_tiles,
@@ -40,6 +39,8 @@ ZONES = "zones"
 ZONES_FLAT = "zones_flat"
 ZONE_COVERAGE = "zone_coverage"
 SITES_SCORED = "sites_scored"
+SITES_AREAL = "sites_areal"
+SITE_HISTORY = "site_history"
 PROXIMITY_MEDIANS = "proximity_medians"
 
 # Delivered census parts: their file names, and the column an unnamed index is stored in.
@@ -135,6 +136,30 @@ def run_proximity_job(spark: SparkSession, clean_path: str, zones_path: str,
     return ProximityResult(out(out_dir, SITES_SCORED), medians)
 
 
+def run_areal_job(spark: SparkSession, clean_path: str, zones_path: str, out_dir: str) -> str:
+    """Clean sites and zones with geometry to populations by share of area; returns the table's path."""
+    zone_table = spark.read.parquet(zones_path).select("GEOID", "population", "geometry")
+    files.write_table(areal.areal_proximity(spark.read.parquet(clean_path), zone_table), out(out_dir, SITES_AREAL))
+    return out(out_dir, SITES_AREAL)
+
+
+def merge_site_export(spark: SparkSession, raw: DataFrame, number: int, out_dir: str) -> DataFrame:
+    """Clean one tracker export and merge it into the stored site history; returns all runs.
+
+    Exports are merged in the order of their ``number``. One that was merged already, or
+    comes after a later one, changes nothing. The new history is complete before it takes
+    the place of the stored one, so a merge that fails leaves that whole.
+    """
+    path = out(out_dir, SITE_HISTORY)
+    stored = files.exists(spark, path)
+    reader = spark.read.schema(history.HISTORY_SCHEMA)
+    runs = reader.parquet(path) if stored else spark.createDataFrame([], history.HISTORY_SCHEMA)
+    last = runs.agg(F.max("merged_export")).first()[0]
+    if last is None or number > last:
+        files.write_table(history.merge_export(runs, cleaning.clean_sites(raw), number), path)
+    return history.site_runs(reader.parquet(path))
+
+
 def score_delivered_files(spark: SparkSession, sites_csv: str, blocks_path: str, data_dir: str,
                           out_dir: str) -> ProximityResult:
     """A CSV export and a folder of census parts to scored sites.
@@ -190,6 +215,8 @@ CROP_ATTEMPTS = "crop_attempts"
 ATTEMPT_SCORES = "attempt_scores"
 CHOSEN_SCENES = "chosen_scenes"
 CHIPS = "chips"
+MOSAICS = "mosaics"
+MOSAIC_SCENES = "mosaic_scenes"
 PREVIEWS = "previews"
 MANIFEST = "manifest"
 MANIFEST_JSON = "manifest_json"
@@ -288,6 +315,15 @@ def run_imagery_job(spark: SparkSession, data_dir: str, clean_path: str, shortli
     return ImageryResult(out(out_dir, MANIFEST), out(out_dir, CHIPS), out(out_dir, PREVIEWS))
 
 
+def run_mosaic_job(spark: SparkSession, data_dir: str, clean_path: str, shortlist_path: str, out_dir: str,
+                   size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    """Shortlist to one image per site and period from all matching scenes; returns the table."""
+    requests = scenes.shortlisted_requests(read_shortlist_csv(spark, shortlist_path), spark.read.parquet(clean_path))
+    matches = files.write_and_read(scenes.scene_matches(requests, scenes.usable_scenes(read_scenes(spark, data_dir))),
+                                   out(out_dir, MOSAIC_SCENES))
+    return write_chips(mosaic.build_mosaics(requests, matches, read_band_tiles(spark, data_dir), size), out(out_dir, MOSAICS))
+
+
 # --------------------------------------------------------------------------
 # Publishing
 # --------------------------------------------------------------------------
@@ -309,8 +345,7 @@ def write_features(features: DataFrame, docs: str) -> None:
     files.write_json_document(lines, out(docs, "facilities.geojson"),
                               FEATURE_COLLECTION_OPEN, FEATURE_COLLECTION_CLOSE, "site_id",
                               empty=FEATURE_COLLECTION_OPEN + FEATURE_COLLECTION_CLOSE)
-    (lines.select(F.col("json").alias("value"))
-     .write.mode("overwrite").text(out(docs, "facilities.geojsonl")))
+    files.write_text(lines.select(F.col("json").alias("value")), out(docs, "facilities.geojsonl"))
 
 
 def write_state_summary(summary: DataFrame, docs: str) -> None:
@@ -324,9 +359,8 @@ def write_state_summary(summary: DataFrame, docs: str) -> None:
 def write_quality_report(report: DataFrame, docs: str) -> None:
     """One JSON object with the sections of the report."""
     document = reports.quality_document(files.reject_non_finite(report))
-    (document.select(F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"})
-                     .alias("value"))
-     .coalesce(1).write.mode("overwrite").text(out(docs, "quality_report.json")))
+    files.write_text(document.select(F.to_json(F.struct(*document.columns), {"ignoreNullFields": "false"})
+                                     .alias("value")).coalesce(1), out(docs, "quality_report.json"))
 
 
 def run_publish_job(spark: SparkSession, scored_path: str, coverage_path: str,

@@ -17,7 +17,9 @@ from sitelens.operators import (
     exposure,
     footprints,
     nearest,
+    mosaic,
     proximity,
+    ranks,
     raster,
     reports,
     scenes,
@@ -30,6 +32,7 @@ from sitelens.sources import files
 from sitelens.sources.tables import (
     read_band_tiles,
     read_census_blocks,
+    read_scene_footprints,
     read_scenes,
     read_sites_raw,
     read_zone_boundaries,
@@ -61,8 +64,8 @@ def _zones(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def _scored(spark: SparkSession, data_dir: str) -> DataFrame:
-    return proximity.score_proximity(_clean(spark, data_dir),
-                                     _zones(spark, data_dir).drop("geometry"))
+    """Scored sites, written once and read back: reports read them several times."""
+    return _written(spark, proximity.score_proximity(_clean(spark, data_dir), _zones(spark, data_dir)), "scored")
 
 
 def _requests(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -179,6 +182,14 @@ def score_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
     return spark.read.parquet(result.scored_path)
 
 
+def areal_proximity(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Runs cleaning, census and areal jobs and returns the table that the last one wrote."""
+    root = work_dir(spark, "areal")
+    clean = jobs.run_clean_job(spark, data_dir, root)
+    zone_result = jobs.run_zones_job(spark, data_dir, root)
+    return spark.read.parquet(jobs.run_areal_job(spark, clean.clean_path, zone_result.zones_path, root))
+
+
 def proximity_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return proximity.proximity_medians(_scored(spark, data_dir))
 
@@ -384,6 +395,23 @@ def select_imagery(spark: SparkSession, data_dir: str, size: int = raster.DEFAUL
         _imagery_run(spark, data_dir, size).manifest_path)
 
 
+def build_mosaics(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
+    """Runs cleaning, shortlist and mosaic jobs and returns the images they wrote."""
+    root = work_dir(spark, "mosaics")
+    clean = jobs.run_clean_job(spark, data_dir, root)
+    shortlist_path = jobs.run_shortlist_job(spark, clean.clean_path, root)
+    return jobs.run_mosaic_job(spark, data_dir, clean.clean_path, shortlist_path, root, size).drop("nodata")
+
+
+def visible_construction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """How much the ground of every eligible site brightened between its two periods."""
+    clean = _written(spark, _clean(spark, data_dir), "clean")
+    sites = shortlist.deduped_candidates(shortlist.eligible_sites(clean))
+    requests = _written(spark, scenes.site_requests(clean).join(sites.select("site_id"), "site_id", "left_semi"), "requests")
+    matches = _written(spark, scenes.scene_matches(requests, scenes.usable_scenes(read_scenes(spark, data_dir))), "matches")
+    return mosaic.visible_construction(requests, matches, read_band_tiles(spark, data_dir), sites)
+
+
 def complete_pairs(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT_CHIP_SIZE) -> DataFrame:
     return reports.complete_pairs(select_imagery(spark, data_dir, size))
 
@@ -434,6 +462,11 @@ def pushback_medians(spark: SparkSession, data_dir: str) -> DataFrame:
     return reports.pushback_medians(_scored(spark, data_dir))
 
 
+def pushback_finding_check(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Whether sites with documented pushback have fewer neighbours, overall and within states."""
+    return ranks.pushback_finding_check(_scored(spark, data_dir), proximity.DISTANCE_BANDS_MILES)
+
+
 def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
     coverage = zones.zone_coverage(read_census_blocks(spark, data_dir),
                                    read_zone_boundaries(spark, data_dir))
@@ -443,12 +476,12 @@ def quality_report(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def headline_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    return reports.headline_counts(_features(spark, data_dir))
+    return reports.headline_counts(_clean(spark, data_dir))
 
 
 def status_groups(spark: SparkSession, data_dir: str,
                   keep=reports.STATUS_GROUPS) -> DataFrame:
-    return reports.status_groups(_features(spark, data_dir), keep)
+    return reports.status_groups(_clean(spark, data_dir), keep)
 
 
 def capacity_labels(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -460,7 +493,7 @@ def site_labels(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def map_clusters(spark: SparkSession, data_dir: str, zoom: int = reports.DEFAULT_ZOOM) -> DataFrame:
-    return reports.map_clusters(_features(spark, data_dir), zoom)
+    return reports.map_clusters(_clean(spark, data_dir).withColumn("lon", F.col("long")), zoom)
 
 
 def population_near_any_site(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
@@ -487,12 +520,10 @@ def exposure_composition(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def footprint_scene_search(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Box matches of every clean site kept only where the scene holds data in the site's area."""
-    clean = _clean(spark, data_dir)
-    requests = _written(spark, scenes.site_requests(clean), "requests")
-    matches = _written(spark, scenes.scene_matches(
-        requests, scenes.usable_scenes(read_scenes(spark, data_dir))), "matches")
-    return footprints.footprint_scene_search(matches, requests, read_band_tiles(spark, data_dir))
+    """Scenes of every clean site and period whose true outline meets the site's search box."""
+    return footprints.footprint_scene_search(
+        scenes.site_requests(_clean(spark, data_dir)), scenes.usable_scenes(read_scenes(spark, data_dir)),
+        read_scene_footprints(spark, data_dir))
 
 
 def reference_resampled_chips(spark: SparkSession, data_dir: str,

@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Callable
+from datetime import datetime, timezone
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,32 +32,52 @@ CSV_READ_OPTIONS = {
 }
 
 
-def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
-    """Replace the Parquet table at ``path`` whole.
+def exists(spark: SparkSession, path: str) -> bool:
+    target = spark._jvm.org.apache.hadoop.fs.Path(path)
+    return target.getFileSystem(spark._jsc.hadoopConfiguration()).exists(target)
+
+
+def _move(system, source, target) -> None:
+    if not system.rename(source, target):
+        raise OSError(f"could not move {source} to {target}")
+
+
+def replace_output(spark: SparkSession, path: str, write: Callable[[str], None]) -> None:
+    """Put what ``write`` writes to a new folder in the place of ``path``.
 
-    Overwriting removes the old files before the new rows are computed. Where a
-    table exists, the rows are therefore first computed into a folder beside it and
-    then copied, so that a stage that fails leaves the old table as it was.
+    All rows are computed and committed before the old output is touched. It then
+    moves to the folder ``_replaced`` beside it and the new one takes its name, which
+    are two renames however large the output is; if the second fails, the first is
+    undone. So a run that fails leaves the old output readable, and one that is killed
+    between the two leaves it in ``_replaced``. Earlier outputs stay there until their
+    owner removes them.
     """
-    spark = df.sparkSession
     hadoop = spark._jvm.org.apache.hadoop.fs
-    system = hadoop.Path(path).getFileSystem(spark._jsc.hadoopConfiguration())
-    if system.exists(hadoop.Path(path)):
-        staged = f"{path.rstrip('/')}-staged-{uuid.uuid4().hex[:12]}"
-        try:
-            df.write.parquet(staged)
-            _overwrite(spark.read.schema(df.schema).parquet(staged), path, partition_by)
-        finally:
-            system.delete(hadoop.Path(staged), True)
-    else:
-        _overwrite(df, path, partition_by)
+    target = hadoop.Path(path)
+    system = target.getFileSystem(spark._jsc.hadoopConfiguration())
+    name = f"{target.getName()}-{datetime.now(timezone.utc):%Y%m%dT%H%M%S}-{uuid.uuid4().hex[:8]}"
+    staged = hadoop.Path(target.getParent(), f"_staged-{name}")
+    try:
+        write(staged.toString())
+        if system.exists(target):
+            replaced = hadoop.Path(target.getParent(), "_replaced")
+            system.mkdirs(replaced)
+            old = hadoop.Path(replaced, name)
+            _move(system, target, old)
+            try:
+                _move(system, staged, target)
+            except Exception:
+                _move(system, old, target)
+                raise
+        else:
+            _move(system, staged, target)
+    finally:
+        system.delete(staged, True)
 
 
-def _overwrite(df: DataFrame, path: str, partition_by: list[str] | None) -> None:
-    writer = df.write.mode("overwrite")
-    if partition_by:
-        writer = writer.partitionBy(*partition_by)
-    writer.parquet(path)
+def write_table(df: DataFrame, path: str, partition_by: list[str] | None = None) -> None:
+    """Replace the Parquet table at ``path`` whole."""
+    replace_output(df.sparkSession, path, lambda to: df.write.partitionBy(*partition_by or []).parquet(to))
 
 
 def read_table_at(spark: SparkSession, path: str) -> DataFrame:
@@ -73,7 +95,13 @@ def write_and_read(df: DataFrame, path: str, partition_by: list[str] | None = No
 
 
 def write_csv(df: DataFrame, path: str, null: str = "") -> None:
-    df.write.mode("overwrite").options(**CSV_WRITE_OPTIONS).option("nullValue", null).csv(path)
+    replace_output(df.sparkSession, path,
+                   lambda to: df.write.options(**CSV_WRITE_OPTIONS).option("nullValue", null).csv(to))
+
+
+def write_text(df: DataFrame, path: str) -> None:
+    """The one string column of ``df``, a line for each row."""
+    replace_output(df.sparkSession, path, lambda to: df.write.option("lineSep", "\n").text(to))
 
 
 def read_csv(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
@@ -106,9 +134,8 @@ def reject_non_finite(df: DataFrame) -> DataFrame:
 
 def write_json_lines(df: DataFrame, path: str, keep_nulls: bool = True) -> None:
     """JSON records, one per line; nulls kept as JSON null unless ``keep_nulls`` is False."""
-    (df.write.mode("overwrite")
-     .option("ignoreNullFields", "false" if keep_nulls else "true")
-     .json(path))
+    replace_output(df.sparkSession, path,
+                   lambda to: df.write.option("ignoreNullFields", "false" if keep_nulls else "true").json(to))
 
 
 def write_json_document(lines: DataFrame, path: str, opener: str, closer: str,
@@ -124,13 +151,11 @@ def write_json_document(lines: DataFrame, path: str, opener: str, closer: str,
     ends = lines.agg(F.min(order_col).alias("lo"), F.max(order_col).alias("hi")).first()
     spark = lines.sparkSession
     if ends is None or ends["lo"] is None:
-        spark.createDataFrame([(empty,)], "value string").coalesce(1).write.mode(
-            "overwrite").text(path)
+        write_text(spark.createDataFrame([(empty,)], "value string").coalesce(1), path)
         return
     key = F.col(order_col)
     value = F.col("json")
     value = F.when(key == F.lit(ends["lo"]), F.concat(F.lit(opener), value)).otherwise(value)
     value = F.when(key == F.lit(ends["hi"]), F.concat(value, F.lit(closer))).otherwise(
         F.concat(value, F.lit(",")))
-    body = lines.select(key, value.alias("value")).orderBy(key).coalesce(1).select("value")
-    body.write.mode("overwrite").option("lineSep", "\n").text(path)
+    write_text(lines.select(key, value.alias("value")).orderBy(key).coalesce(1).select("value"), path)

@@ -72,12 +72,18 @@ BAND_TILES_SCHEMA = T.StructType([
     T.StructField("pixels", T.ArrayType(T.IntegerType()), False),
 ])
 
+SCENE_FOOTPRINTS_SCHEMA = T.StructType([
+    T.StructField("scene_id", T.StringType(), False),
+    T.StructField("geometry", T.BinaryType(), False),
+])
+
 SCHEMAS = {
     "sites_raw": SITES_RAW_SCHEMA,
     "census_blocks": CENSUS_BLOCKS_SCHEMA,
     "zone_boundaries": ZONE_BOUNDARIES_SCHEMA,
     "scenes": SCENES_SCHEMA,
     "band_tiles": BAND_TILES_SCHEMA,
+    "scene_footprints": SCENE_FOOTPRINTS_SCHEMA,
 }
 
 # Columns a table must carry; the rest of a declared schema is optional.
@@ -91,6 +97,7 @@ REQUIRED = {
                "min_lat", "max_lon", "max_lat", "epsg", "assets"],
     "band_tiles": ["scene_id", "band", "tile_row", "tile_col", "width", "height",
                    "transform", "pixels"],
+    "scene_footprints": ["scene_id", "geometry"],
 }
 
 
@@ -148,6 +155,10 @@ def read_scenes(spark: SparkSession, data_dir: str) -> DataFrame:
     return read_table(spark, data_dir, "scenes")
 
 
+def read_scene_footprints(spark: SparkSession, data_dir: str) -> DataFrame:
+    return read_table(spark, data_dir, "scene_footprints")
+
+
 def read_band_tiles(spark: SparkSession, data_dir: str, bands=None) -> DataFrame:
     """Pixel tiles, optionally of the given bands only (a filter pushed to the scan)."""
     tiles = read_table(spark, data_dir, "band_tiles")

@@ -1,52 +1,68 @@
-"""Footprint search: a box match is kept exactly when the scene has data in the site's area."""
+"""Outline search equals a plain test of polygons against boxes."""
 
 from __future__ import annotations
 
-import math
-
-import numpy as np
-
-from sitelens.operators import cleaning, footprints, raster, scenes
-from sitelens.sources.tables import read_band_tiles, read_scenes, read_sites_raw
-
-
-def test_footprint_matches_equal_pixel_brute_force(spark, small_dir):
-    clean = cleaning.clean_sites(read_sites_raw(spark, small_dir))
-    requests = scenes.site_requests(clean)
-    matches = scenes.scene_matches(requests, scenes.usable_scenes(read_scenes(spark, small_dir)))
-    tiles = read_band_tiles(spark, small_dir)
-    got = {(r.site_id, r.period, r.scene_id)
-           for r in footprints.footprint_scene_search(matches, requests, tiles).collect()}
-
-    # whole scene rasters assembled in Python: data where any chip band is non-zero
-    rasters = {}
-    for t in tiles.where(tiles.band.isin(list(raster.CHIP_BANDS))).collect():
-        rasters.setdefault(t.scene_id, []).append(t)
-    grids = {}
-    for sid, ts in rasters.items():
-        x0 = min(t.transform.x0 for t in ts)
-        y0 = max(t.transform.y0 for t in ts)
-        mask = np.zeros((64, 64), dtype=bool)
-        for t in ts:
-            block = np.asarray(t.pixels).reshape(t.height, t.width) > 0
-            r, c = t.tile_row * 32, t.tile_col * 32
-            mask[r:r + t.height, c:c + t.width] |= block
-        grids[sid] = (x0, y0, ts[0].transform.dx, ts[0].transform.dy, mask)
-
-    located = raster.with_site_utm(matches.join(
-        requests.select("site_id", "period", "lat", "long", "buffer_m"), ["site_id", "period"]))
-    expect = set()
-    for r in located.collect():
-        if r.scene_id not in grids:
-            continue
-        x0, y0, dx, dy, mask = grids[r.scene_id]
-        c_lo = math.floor((r.cx - r.buffer_m - x0) / dx)
-        c_hi = math.floor((r.cx + r.buffer_m - x0) / dx)
-        r_lo = math.floor((y0 - (r.cy + r.buffer_m)) / -dy)
-        r_hi = math.floor((y0 - (r.cy - r.buffer_m)) / -dy)
-        rows = range(max(r_lo, 0), min(r_hi, mask.shape[0] - 1) + 1)
-        cols = range(max(c_lo, 0), min(c_hi, mask.shape[1] - 1) + 1)
-        if any(mask[i, j] for i in rows for j in cols):
-            expect.add((r.site_id, r.period, r.scene_id))
-    assert got == expect
-    assert len(got) < matches.count()
+import cmath
+import random
+
+from pyspark.sql import functions as F
+
+from sitelens.functions.geo import no_side_between
+from sitelens.operators import footprints, scenes
+from sitelens.operators.cleaning import clean_sites
+from sitelens.sources.tables import read_scene_footprints, read_scenes, read_sites_raw
+from sitelens.sources.wkb import decode_rings
+
+
+def meets(corners, box) -> bool:
+    """Cut the polygon with each side of the box in turn; something must be left."""
+    for axis, limit, sign in ((0, box[0], 1), (1, box[1], 1), (0, box[2], -1), (1, box[3], -1)):
+        left = []
+        for a, b in zip(corners, corners[1:] + corners[:1]):
+            da, db = sign * (a[axis] - limit), sign * (b[axis] - limit)
+            if da >= 0:
+                left.append(a)
+            if da * db < 0:
+                t = da / (da - db)
+                left.append((a[0] + t * (b[0] - a[0]), a[1] + t * (b[1] - a[1])))
+        corners = left
+    return bool(corners)
+
+
+def test_polygon_against_box(spark):
+    rng = random.Random(6)
+    rows = []
+    for i in range(600):
+        # Corners on a circle are convex; every other polygon runs clockwise and is closed.
+        turns = sorted(rng.random() for _ in range(rng.randint(3, 5)))
+        centre = complex(rng.uniform(-3, 3), rng.uniform(-3, 3))
+        corners = [centre + cmath.rect(2, 2 * cmath.pi * t) for t in turns]
+        corners = [(c.real, c.imag) for c in corners]
+        if i % 2:
+            corners = corners[::-1] + [corners[-1]]
+        x, y = rng.uniform(-2, 2), rng.uniform(-2, 2)
+        rows.append((i, corners, x, y, x + rng.uniform(0, 1), y + rng.uniform(0, 1)))
+    df = spark.createDataFrame(rows, "i int, outline array<struct<x:double,y:double>>, x0 double, y0 double, x1 double, y1 double")
+    bounds = ((F.array_min("outline.x") <= F.col("x1")) & (F.array_max("outline.x") >= F.col("x0"))
+              & (F.array_min("outline.y") <= F.col("y1")) & (F.array_max("outline.y") >= F.col("y0")))
+    got = {r.i for r in df.where(bounds & no_side_between(F.col("outline"), *map(F.col, ("x0", "y0", "x1", "y1")))).collect()}
+    want = {i for i, corners, *box in rows if meets(corners, box)}
+    assert got == want and 100 < len(want) < 500 and len(want) < df.where(bounds).count()
+
+
+def test_search_equals_all_pairs(spark, small_dir):
+    requests = scenes.site_requests(clean_sites(read_sites_raw(spark, small_dir)))
+    usable = scenes.usable_scenes(read_scenes(spark, small_dir))
+    search = footprints.footprint_scene_search(requests, usable, read_scene_footprints(spark, small_dir))
+    rows = search.collect()
+    got = {(r.site_id, r.period, r.scene_id) for r in rows}
+    outline = {r.scene_id: list(zip(*(a.tolist() for a in decode_rings(bytes(r.geometry))[0][2:])))
+               for r in read_scene_footprints(spark, small_dir).collect()}
+    want = set()
+    times = [(s.scene_id, s.datetime) for s in usable.collect()]
+    for r in requests.collect():
+        box = r.min_lon, r.min_lat, r.max_lon, r.max_lat
+        want |= {(r.site_id, r.period, s) for s, t in times
+                 if r.window_start <= t < r.window_end and abs(outline[s][0][1] - r.lat) < 1 and meets(outline[s], box)}
+    assert len(rows) == len(got) and got == want
+    assert got != {(r.site_id, r.period, r.scene_id) for r in scenes.scene_matches(requests, usable).collect()}

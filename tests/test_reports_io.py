@@ -186,7 +186,43 @@ def test_failed_write_leaves_the_old_table(spark, tmp_path):
     assert spark.read.parquet(path).count() == 5
     files.write_table(spark.read.parquet(path).where("id > 2"), path)  # may read what it replaces
     assert sorted(r.id for r in spark.read.parquet(path).collect()) == [3, 4]
-    assert [p.name for p in tmp_path.iterdir()] == ["table"]
+    assert {p.name for p in tmp_path.iterdir()} == {"table", "_replaced"}
+
+
+def test_every_writer_replaces_only_when_done(spark, tmp_path, monkeypatch):
+    import pytest
+    from pyspark.sql import functions as F
+
+    from sitelens.sources import files
+
+    def document(df, path):
+        files.write_json_document(df.select("id", F.to_json(F.struct("id")).alias("json")), path, "[", "]", "id", "[]")
+    writers = {"table": files.write_table, "csv": files.write_csv, "lines": files.write_json_lines, "document": document,
+               "text": lambda df, path: files.write_text(df.select(F.col("id").cast("string")), path)}
+    content = lambda path: "".join(r.value for r in spark.read.text(path).orderBy("value").collect())
+    fails = F.when(F.col("id") == 1, F.raise_error(F.lit("stopped")).cast("long")).otherwise(F.col("id"))
+    move = files._move
+    for name, write in writers.items():
+        path = str(tmp_path / name)
+        write(spark.range(3), path)
+        read = (lambda p: sorted(spark.read.parquet(p).collect())) if name == "table" else content
+        before = read(path)
+        with pytest.raises(Exception, match="stopped"):
+            write(spark.range(9).withColumn("id", fails), path)
+        assert read(path) == before
+
+        def stuck(system, source, target):
+            if target.getName() == name and "_staged" in source.toString():
+                raise OSError("no room")
+            move(system, source, target)
+        monkeypatch.setattr(files, "_move", stuck)
+        with pytest.raises(OSError, match="no room"):
+            write(spark.range(7), path)
+        assert read(path) == before
+        monkeypatch.setattr(files, "_move", move)
+        write(spark.range(2), path)
+        assert read(path) != before
+    assert not [p.name for p in tmp_path.iterdir() if p.name.startswith("_staged")]
 
 
 def test_shortlist_csv_keeps_empty_text_apart_from_null(spark, tmp_path):
