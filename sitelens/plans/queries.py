@@ -400,7 +400,8 @@ def build_mosaics(spark: SparkSession, data_dir: str, size: int = raster.DEFAULT
     root = work_dir(spark, "mosaics")
     clean = jobs.run_clean_job(spark, data_dir, root)
     shortlist_path = jobs.run_shortlist_job(spark, clean.clean_path, root)
-    return jobs.run_mosaic_job(spark, data_dir, clean.clean_path, shortlist_path, root, size).drop("nodata")
+    written = jobs.run_mosaic_job(spark, data_dir, clean.clean_path, shortlist_path, root, size).drop("nodata")
+    return written.select("site_id", "period", *(c for c in written.columns if c not in ("site_id", "period")))
 
 
 def visible_construction(spark: SparkSession, data_dir: str) -> DataFrame:
