@@ -16,6 +16,7 @@ from sitelens.operators import (
     cleaning,
     exposure,
     footprints,
+    location,
     nearest,
     mosaic,
     proximity,
@@ -508,6 +509,11 @@ def nearest_sites(spark: SparkSession, data_dir: str) -> DataFrame:
     return nearest.nearest_sites(_zones(spark, data_dir), sites)
 
 
+def locate_sites(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The zone every clean site stands in, and whether its typed-in state agrees."""
+    return location.locate_sites(_clean(spark, data_dir), read_zone_boundaries(spark, data_dir))
+
+
 def site_campuses(spark: SparkSession, data_dir: str) -> DataFrame:
     """Sites within 800 m of each other, joined into campuses."""
     return campuses.site_campuses(_written(spark, _clean(spark, data_dir), "clean"))
