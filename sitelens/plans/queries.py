@@ -17,8 +17,9 @@ from sitelens.operators import (
     exposure,
     footprints,
     location,
-    nearest,
+    markers,
     mosaic,
+    nearest,
     proximity,
     ranks,
     raster,
@@ -498,6 +499,11 @@ def map_clusters(spark: SparkSession, data_dir: str, zoom: int = reports.DEFAULT
     return reports.map_clusters(_clean(spark, data_dir).withColumn("lon", F.col("long")), zoom)
 
 
+def marker_clusters(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The clusters and single markers that the map shows at each of its zoom levels."""
+    return markers.marker_clusters(_clean(spark, data_dir))
+
+
 def population_near_any_site(spark: SparkSession, data_dir: str, radius: float = 10.0) -> DataFrame:
     return proximity.population_near_any_site(_clean(spark, data_dir),
                                               _zones(spark, data_dir).drop("geometry"), radius)
