@@ -6,17 +6,21 @@ fifth of each (their prefix), which an inverted index over the prefixes finds.
 Relations between sets save most of the work:
 
 * Equal sets are one node, however many documents have them.
-* An index entry holds the shingle's position in its set. What follows both
-  positions bounds the overlap, so entries too far back are skipped.
+* An index entry holds the shingle's position in its set. What follows it bounds the
+  size that a linked set can have. Lists are kept in blocks by size and position,
+  and blocks whose bounds rule each other out are skipped whole.
 * The members of an index list are first compared with a few representatives. A set
-  linked to one takes over its group; only sets of a list that are still in
-  different groups are compared with each other.
+  linked to one takes over its group. For sets that are still in different groups,
+  the overlap follows from that of the most similar sets already compared, give or
+  take the shingles by which they differ; only where this leaves it open are
+  the two sets themselves compared.
 """
 
 from __future__ import annotations
 
 import numpy as np
 import pyarrow as pa
+from pyspark import TaskContext
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -31,6 +35,8 @@ _BITS = 20
 _HOT_LIST = 50_000
 _REPRESENTATIVES = 16
 _HELD_SHINGLES = 1 << 19
+_BLOCK = 256
+_COMPARED_AT_ONCE = 1 << 20
 
 
 def _sets(texts: pa.Array, shingle: int):
@@ -64,14 +70,15 @@ def _members(shingle: int):
             if buckets:
                 total += np.bincount(np.concatenate(buckets), minlength=len(total))
             yield pa.RecordBatch.from_pydict({
-                "doc_id": batch.column("doc_id"), "node": pa.array(nodes, pa.int64()),
+                "doc_id": batch.column("doc_id"), "text_hash": batch.column("text_hash"),
+                "node": pa.array(nodes, pa.int64()),
                 "n_shingles": pa.array(sizes, pa.int64()), "slice": pa.nulls(len(nodes), pa.int64()),
                 "counts": pa.nulls(len(nodes), pa.binary())})
         if total.any():
             rows = vector_rows(total)
             empty = pa.nulls(len(rows), pa.int64())
             yield pa.RecordBatch.from_pydict({
-                "doc_id": empty, "node": empty, "n_shingles": empty,
+                "doc_id": empty, "text_hash": empty, "node": empty, "n_shingles": empty,
                 "slice": rows.column(0), "counts": rows.column(1)})
     return run
 
@@ -110,16 +117,19 @@ def _prefixes(shingle: int, percent: int, frequency, crowded: int):
 def _shared(batches):
     """Keep the entries of keys that several sets have; crowded keys always do.
 
-    Entries arrive sorted by key within a task.
+    Entries arrive sorted by key and node within a task; repeated ones are dropped.
     """
     last = None
     for batch in batches:
         batch = pa.RecordBatch.from_arrays(batch.columns, names=_ENTRY)
         if last is not None:
             batch = pa.Table.from_batches([last, batch]).combine_chunks().to_batches()[0]
-        key, route = batch.column(0).to_numpy(), batch.column(4).to_numpy()
-        if not len(key):
+        if not len(batch):
             continue
+        key, node = batch.column(0).to_numpy(), batch.column(1).to_numpy()
+        repeated = (key[1:] == key[:-1]) & (node[1:] == node[:-1])
+        batch = batch.filter(pa.array(np.concatenate([[True], ~repeated])))
+        key, route = batch.column(0).to_numpy(), batch.column(4).to_numpy()
         same = np.concatenate([[False], key[1:] == key[:-1], [False]])
         keep = same[1:] | same[:-1] | (key != route)
         keep[-1] = False  # decided with the next batch, together with the entry before it
@@ -183,17 +193,21 @@ def _bit_table(places: DataFrame) -> np.ndarray:
     return table
 
 
-def _linked(percent: int):
+def _overlaps(percent: int):
+    """How many shingles two sets share, and whether that links them."""
     def run(batches):
         for batch in batches:
-            keep = []
+            shared, linked = [], []
             for x, y in zip(batch.column("x"), batch.column("y")):
                 x, y = (np.frombuffer(s.as_buffer(), np.uint64) for s in (x, y))
                 joined = np.concatenate([x, y])
                 joined.sort(kind="stable")
                 both = int((joined[1:] == joined[:-1]).sum())
-                keep.append(100 * both >= percent * (len(joined) - both))
-            yield batch.filter(pa.array(keep, pa.bool_())).select(["a", "b"])
+                shared.append(both)
+                linked.append(100 * both >= percent * (len(joined) - both))
+            yield pa.RecordBatch.from_arrays(
+                [batch.column("a"), batch.column("b"), pa.array(shared, pa.int32()), pa.array(linked, pa.bool_())],
+                names=["a", "b", "shared", "linked"])
     return run
 
 
@@ -206,6 +220,115 @@ def _can_link(percent: int):
     return F.expr(f"least(x.size - x.position, y.size - y.position) * {100 + percent} >= {percent} * (x.size + y.size)")
 
 
+_IN_BLOCK = {"node": pa.int64(), "size": pa.int32(), "reach": pa.int32(), "group": pa.int64(), "leader": pa.int64(),
+             "led": pa.int32()}
+_BLOCKS = ("key long, block long, least_size int, greatest_reach int, node array<long>, size array<int>, "
+           "reach array<int>, group array<long>, leader array<long>, led array<int>")
+
+
+def _blocks(percent: int):
+    """Put neighbouring entries of each list into blocks.
+
+    Entries arrive sorted by key, size and position. The reach of an entry is the
+    size of the largest set that can be linked with its own if this is their first
+    common shingle.
+    """
+    def run(batches):
+        number = TaskContext.get().partitionId() << 33
+        for batch in batches:
+            if not len(batch):
+                continue
+            column = {n: batch.column(n).to_numpy() for n in batch.schema.names}
+            key, size = column["key"], column["size"].astype(np.int64)
+            column["reach"] = (size - column["position"]) * (100 + percent) // percent - size
+            place = np.arange(len(key))
+            new = np.concatenate([[True], key[1:] != key[:-1]])
+            new |= (place - np.maximum.accumulate(np.where(new, place, 0))) % _BLOCK == 0
+            at = np.flatnonzero(new)
+            ends = pa.array(np.append(at, len(key)), pa.int32())
+            yield pa.RecordBatch.from_arrays(
+                [pa.array(key[at]), pa.array(number + np.arange(len(at))),
+                 pa.array(np.minimum.reduceat(size, at), pa.int32()),
+                 pa.array(np.maximum.reduceat(column["reach"], at), pa.int32()),
+                 *[pa.ListArray.from_arrays(ends, pa.array(column[n].astype(t.to_pandas_dtype()))) for n, t in _IN_BLOCK.items()]],
+                names=["key", "block", "least_size", "greatest_reach", *_IN_BLOCK])
+            number += len(at)
+    return run
+
+
+def _pairs_of_blocks(percent: int):
+    """Sets of two blocks that can be linked and are in different groups.
+
+    Each comes with the sets they were found most similar to, their leaders, and with
+    the overlap that these need to have at least. For two sets with one leader it is
+    decided here.
+    """
+    def run(batches):
+        for batch in batches:
+            lists = {n: batch.column(n) for n in batch.schema.names}
+            value = {n: c.flatten().to_numpy() for n, c in lists.items()}
+            length = {k: lists[k + "_node"].value_lengths().to_numpy().astype(np.int64) for k in "xy"}
+            start = {k: np.cumsum(n) - n for k, n in length.items()}
+            cells = length["x"] * length["y"]
+            step = np.cumsum(cells) // _COMPARED_AT_ONCE
+            for rows in np.split(np.arange(len(cells)), np.flatnonzero(np.diff(step)) + 1):
+                row = np.repeat(rows, cells[rows])
+                cell = np.arange(len(row)) - np.repeat(np.cumsum(cells[rows]) - cells[rows], cells[rows])
+                at = {"x": start["x"][row] + cell // length["y"][row], "y": start["y"][row] + cell % length["y"][row]}
+
+                def of(k, name):
+                    return value[f"{k}_{name}"][at[k]]
+                keep = (of("x", "size") <= of("y", "reach")) & (of("y", "size") <= of("x", "reach"))
+                keep &= of("x", "group") != of("y", "group")
+                at = {k: v[keep] for k, v in at.items()}
+                x, y = ({n: of(k, n).astype(np.int64) for n in ("node", "size", "leader", "led")} for k in "xy")
+                needed = -(-percent * (x["size"] + y["size"]) // (100 + percent))
+                alone = {"x": x["size"] - x["led"], "y": y["size"] - y["led"]}
+                most = np.minimum(x["led"], y["led"]) + np.minimum(alone["x"], alone["y"])
+                keep = (x["leader"] != y["leader"]) | (most >= needed)
+                found = [np.maximum(x["node"], y["node"]), np.minimum(x["node"], y["node"]),
+                         np.maximum(x["leader"], y["leader"]), np.minimum(x["leader"], y["leader"]),
+                         needed - alone["x"] - alone["y"]]
+                yield pa.RecordBatch.from_arrays([pa.array(f[keep]) for f in found],
+                                                 names=["a", "b", "leader_a", "leader_b", "needed"])
+    return run
+
+
+def _leaders(answers: DataFrame) -> DataFrame:
+    """The compared set that shares most shingles with each node, and how many."""
+    both = answers.select(F.col("a").alias("node"), "shared", F.col("b").alias("leader")).unionByName(
+        answers.select(F.col("b").alias("node"), "shared", F.col("a").alias("leader")))
+    return both.groupBy("node").agg(F.max(F.struct("shared", "leader")).alias("l")).select(
+        "node", "l.leader", F.col("l.shared").alias("led"))
+
+
+def _with_representatives(lists: DataFrame, step: int, percent: int) -> DataFrame:
+    """Pairs of the sets in each list with a few of them."""
+    order = F.xxhash64("node", F.lit(step))
+    few = lists.groupBy("key", F.pmod(order, F.lit(_REPRESENTATIVES))).agg(
+        F.min(F.struct(order.alias("order"), "node", "size", "position", "group")).alias("r")).select("key", "r.*")
+    pairs = lists.alias("x").join(few.alias("y"), "key").where(F.expr("x.group != y.group") & _can_link(percent))
+    return pairs.select(F.expr("greatest(x.node, y.node)").alias("a"), F.expr("least(x.node, y.node)").alias("b"))
+
+
+def _still_open(lists: DataFrame, answers: DataFrame, percent: int, path: str) -> DataFrame:
+    """Pairs of sets of different groups that neither their places nor earlier answers decide.
+
+    Long lists are dealt over several tasks, each of which makes blocks of its part.
+    """
+    part = F.pmod(F.xxhash64("node"), F.ceil(F.col("n") / _HOT_LIST))
+    dealt = (lists.withColumn("leader", F.coalesce("leader", "node")).withColumn("led", F.coalesce("led", "size"))
+             .repartition("key", part).sortWithinPartitions("key", "size", "position").drop("n"))
+    blocks = written(map_arrow(dealt, _blocks(percent), _BLOCKS), path)
+    met = blocks.alias("x").join(blocks.alias("y"), "key").where(
+        "x.block <= y.block and x.least_size <= y.greatest_reach and y.least_size <= x.greatest_reach")
+    met = met.select(*[F.col(f"{k}.{n}").alias(f"{k}_{n}") for k in "xy" for n in _IN_BLOCK])
+    pairs = map_arrow(met, _pairs_of_blocks(percent), "a long, b long, leader_a long, leader_b long, needed long").distinct()
+    known = answers.select(F.col("a").alias("leader_a"), F.col("b").alias("leader_b"), "shared")
+    return pairs.join(known, ["leader_a", "leader_b"], "left").where(
+        "shared is null or shared >= needed").select("a", "b")
+
+
 def similarity_groups(documents: DataFrame, percent: int = PERCENT, shingle: int = SHINGLE_WORDS) -> DataFrame:
     """``doc_id``, ``n_shingles`` and ``component_id`` of every row.
 
@@ -216,29 +339,36 @@ def similarity_groups(documents: DataFrame, percent: int = PERCENT, shingle: int
     with equal ids count as separate documents; a null id is ignored when the
     least id is taken.
     """
+    grouped = _grouped(documents, percent, shingle)
+    ids = grouped.where("group is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
+    return durable(grouped.join(ids, "group", "left").select(
+        "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+
+
+def _grouped(documents: DataFrame, percent: int, shingle: int) -> DataFrame:
+    """``doc_id``, ``text_hash``, ``n_shingles`` and ``group`` of every row, the last null without words."""
     spark = documents.sparkSession
     docs = documents.select(F.col("doc_id").cast("long").alias("doc_id"), "text")
     with scratch(spark, "similarity") as folder:
-        found = written(map_arrow(docs, _members(shingle), "doc_id long, node long, n_shingles long, "
-                                                           "slice long, counts binary"), f"{folder}/members")
-        members = found.where("n_shingles is not null").select("doc_id", "node", "n_shingles")
+        found = written(map_arrow(docs.withColumn("text_hash", F.xxhash64("text")), _members(shingle),
+                                  "doc_id long, text_hash long, node long, n_shingles long, slice long, counts binary"),
+                        f"{folder}/members")
+        members = found.where("n_shingles is not null").select("doc_id", "text_hash", "node", "n_shingles")
         counts = sum_vectors(found.where("slice is not null").select("slice", "counts"), 1 << _BITS)
         levels = np.round(5 * np.log2(counts + 1)).astype(np.uint8)
         crowded = int(np.ceil(5 * np.log2(_HOT_LIST + 4 * counts.mean())))
         entries = map_arrow(docs, _prefixes(shingle, percent, spark.sparkContext.broadcast(levels), crowded),
                             "key long, node long, size int, position int, route long")
-        entries = entries.repartition("route").sortWithinPartitions("key")
+        entries = entries.repartition("route").sortWithinPartitions("key", "node")
         entries = written(map_arrow(entries, _shared, "key long, node long, size int, position int"),
                           f"{folder}/entries")
         groups = _group(entries, docs, members, percent, shingle, folder)
-        least = members.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
-        ids = least.where("node is not null").groupBy("group").agg(F.min("doc_id").alias("component_id"))
-        return durable(least.join(ids, "group", "left").select(
-            "doc_id", "n_shingles", F.coalesce("component_id", "doc_id").alias("component_id")))
+        return durable(members.join(groups, "node", "left").select(
+            "doc_id", "text_hash", "n_shingles", F.coalesce("component", "node").alias("group")))
 
 
-def _links(pairs: DataFrame, docs: DataFrame, tellers: DataFrame, percent: int, shingle: int, path: str) -> DataFrame:
-    """The pairs of nodes (``a``, ``b``) whose sets are similar enough, written to ``path``.
+def _compared(pairs: DataFrame, docs: DataFrame, tellers: DataFrame, percent: int, shingle: int, path: str) -> DataFrame:
+    """Pairs of nodes (``a``, ``b``) with their overlap and whether it links them, written to ``path``.
 
     ``tellers`` has one document for each node. Only the documents of nodes in
     pairs are read for their shingles.
@@ -252,7 +382,10 @@ def _links(pairs: DataFrame, docs: DataFrame, tellers: DataFrame, percent: int,
     sets = written(sets, f"{path}-sets").dropDuplicates(["node"])
     rows = (pairs.join(sets.select(F.col("node").alias("a"), F.col("shingles").alias("x")), "a")
             .join(sets.select(F.col("node").alias("b"), F.col("shingles").alias("y")), "b"))
-    return written(map_arrow(rows.select("a", "b", "x", "y"), _linked(percent), "a long, b long"), path)
+    return written(map_arrow(rows.select("a", "b", "x", "y"), _overlaps(percent), _ANSWER), path)
+
+
+_ANSWER = "a long, b long, shared int, linked boolean"
 
 
 def _group(entries: DataFrame, docs: DataFrame, members: DataFrame, percent: int, shingle: int,
@@ -260,25 +393,24 @@ def _group(entries: DataFrame, docs: DataFrame, members: DataFrame, percent: int
     """The group of each node that is linked with another."""
     spark = docs.sparkSession
     tellers = members.where("node is not null").groupBy("node").agg(F.min("doc_id").alias("doc_id"))
-    links = checked = spark.createDataFrame([], "a long, b long")
+    answers = spark.createDataFrame([], _ANSWER)
     groups = spark.createDataFrame([], "node long, component long")
     # First with some representatives of each list, twice; then with all that are still apart.
-    for step, representatives in enumerate((_REPRESENTATIVES, _REPRESENTATIVES, None)):
-        placed = entries.join(groups, "node", "left").withColumn("group", F.coalesce("component", "node"))
+    for step in range(3):
+        last = step == 2
+        known = groups.join(_leaders(answers), "node", "full") if last else groups
+        placed = entries.join(known, "node", "left").withColumn("group", F.coalesce("component", "node"))
         placed = written(placed.drop("component"), f"{folder}/placed{step}")
-        apart = placed.groupBy("key").agg(F.min("group").alias("l"), F.max("group").alias("h")).where("l != h")
-        rest = others = placed.join(apart.select("key"), "key", "left_semi")
-        if representatives:
-            order = F.xxhash64("node", F.lit(step))
-            others = rest.groupBy("key", F.pmod(order, F.lit(representatives))).agg(
-                F.min(F.struct(order.alias("order"), "node", "size", "position", "group")).alias("r")).select("key", "r.*")
-        pairs = rest.alias("x").join(others.alias("y"), "key").where(F.expr("x.group != y.group") & _can_link(percent))
-        pairs = pairs.select(F.expr("greatest(x.node, y.node)").alias("a"), F.expr("least(x.node, y.node)").alias("b"))
-        pairs = written(pairs.distinct().join(checked, ["a", "b"], "left_anti"), f"{folder}/pairs{step}")
+        apart = placed.groupBy("key").agg(F.min("group").alias("l"), F.max("group").alias("h"),
+                                          F.count("*").alias("n")).where("l != h").select("key", "n")
+        if last:
+            pairs = _still_open(placed.join(apart, "key"), answers, percent, f"{folder}/blocks")
+        else:
+            pairs = _with_representatives(placed.join(apart, "key", "left_semi"), step, percent).distinct()
+        pairs = written(pairs.join(answers, ["a", "b"], "left_anti"), f"{folder}/pairs{step}")
         if not pairs.isEmpty():
-            links = links.unionByName(_links(pairs, docs, tellers, percent, shingle, f"{folder}/links{step}"))
-            checked = checked.unionByName(pairs)
-            groups = durable(connected_components(links))
+            answers = answers.unionByName(_compared(pairs, docs, tellers, percent, shingle, f"{folder}/answers{step}"))
+            groups = durable(connected_components(answers.where("linked").select("a", "b")))
     return groups
 
 
@@ -290,10 +422,19 @@ def near_duplicate_groups(spark: SparkSession, data_dir: str) -> DataFrame:
 def keep_one_of_each(documents: DataFrame, percent: int = PERCENT) -> DataFrame:
     """The documents with one row kept of each near-duplicate group.
 
-    The row with the least doc_id stays. Documents without words, or without an
-    id, stay as they are; rows with equal ids in one group count as one.
+    A row with the least doc_id stays; rows without an id count as the last. Of rows
+    that are equal in id and text one stays. Texts without words all stay as they are.
     """
-    groups = similarity_groups(documents, percent)
-    kept = groups.where((F.col("doc_id") == F.col("component_id")) | F.col("doc_id").isNull()).select(
-        F.col("doc_id").alias("_kept")).distinct()
-    return documents.join(kept, documents["doc_id"].eqNullSafe(kept["_kept"]), "left_semi")
+    rows = _grouped(documents, percent, SHINGLE_WORDS)
+    order = F.struct(F.col("doc_id").isNull(), "doc_id", "text_hash")
+    first = rows.where("group is not null").groupBy("group", "doc_id", "text_hash").count().groupBy("group").agg(
+        F.min_by(F.struct("doc_id", "text_hash", "count"), order).alias("r")).select("r.*")
+    empty = rows.where("group is null").select("doc_id", "text_hash").distinct().withColumn("count", F.lit(1))
+    kept = first.unionByName(empty).select(F.struct("doc_id", "text_hash").alias("_kept"), "count")
+    own = F.struct(documents["doc_id"].cast("long").alias("doc_id"), F.xxhash64(documents["text"]).alias("text_hash"))
+
+    def of(which: str) -> DataFrame:
+        chosen = kept.where(which)
+        return documents.join(chosen, own == chosen["_kept"], "left_semi")
+    repeated = of("count > 1")
+    return of("count = 1").unionByName(repeated.dropDuplicates(["doc_id", "text"]))

@@ -46,6 +46,24 @@ def test_equals_all_pairs(spark, seed):
     assert sorted(tuple(r) for r in got.collect()) == plain_groups(rows)
 
 
+def test_clusters_that_share_rare_passages(spark):
+    """Texts of a few templates, each with its own near copies, that are mostly just not linked."""
+    rng = random.Random(9)
+    shared = [f"s{i}" for i in range(60)]
+    docs = []
+    for k in range(25):
+        text = shared[:rng.randint(44, 60)] + [f"t{k}-{i}" for i in range(rng.randint(4, 16))]
+        for _ in range(rng.randint(5, 20)):
+            own = list(text)
+            for _ in range(rng.randint(0, 2)):
+                own[rng.randrange(len(own))] = rng.choice(["x", "y", "z"])
+            docs.append(own)
+    rng.shuffle(docs)
+    rows = [(i, " ".join(w)) for i, w in enumerate(docs)]
+    got = similarity_groups(spark.createDataFrame(rows, "doc_id long, text string"))
+    assert sorted(tuple(r) for r in got.collect()) == plain_groups(rows)
+
+
 def test_components_of_long_paths(spark):
     nodes = list(range(200))
     random.Random(1).shuffle(nodes)
@@ -61,3 +79,11 @@ def test_keeps_one_document_of_each_group(spark):
     kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string, _kept string"))
     assert sorted(r.doc_id for r in kept.collect()) == [2, 5, 6, 7]
     assert keep_one_of_each(kept.limit(0)).count() == 0
+
+
+def test_keeps_one_row_of_repeated_and_missing_ids(spark):
+    text, other = (" ".join(f"{c}{i}" for i in range(50)) for c in "ab")
+    rows = [(4, text), (4, text), (4, text + " x"), (None, text), (None, other), (None, other), (4, "alone"), (8, None), (8, None)]
+    kept = keep_one_of_each(spark.createDataFrame(rows, "doc_id long, text string")).collect()
+    assert len(kept) == 5
+    assert sorted((r.doc_id or 0, (r.text or "")[:2]) for r in kept) == [(0, "b0"), (4, "a0"), (4, "al"), (8, ""), (8, "")]
