@@ -32,12 +32,18 @@ def random_rotation(width: int, bits: int) -> np.ndarray:
     return turned.astype(np.float32)
 
 
+def _turned(vectors: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Turned vectors of length 1 and their lengths; only the lengths need double range."""
+    length = np.linalg.norm(vectors, axis=1)
+    unit = vectors / np.where(length > 0, length, 1.0)[:, None]
+    return unit.astype(np.float32) @ rotation.T, length
+
+
 def encode(vectors: np.ndarray, centre: np.ndarray, rotation: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Packed signs of the turned vectors, their lengths from ``centre``, and how well
     the signs fit: the cosine between a turned vector and its signs."""
-    turned = (vectors - centre).astype(np.float32) @ rotation.T
-    length = np.linalg.norm(turned, axis=1)
-    fit = np.abs(turned).sum(axis=1) / np.maximum(length, 1e-30) / np.sqrt(turned.shape[1])
+    turned, length = _turned(vectors - centre, rotation)
+    fit = np.abs(turned).sum(axis=1) / np.sqrt(turned.shape[1])
     return np.packbits(turned > 0, axis=1), length, np.where(length > 0, fit, 1.0)
 
 
@@ -49,12 +55,12 @@ def estimate(code: np.ndarray, length: np.ndarray, fit: np.ndarray, centred: np.
     """
     bits = rotation.shape[0]
     away = queries - centre
-    turned = away.astype(np.float32) @ rotation.T
+    turned, distance = _turned(away, rotation)
     signs = np.unpackbits(code, axis=1, count=bits).astype(np.float32) * 2 - 1
     scale = length / (fit * np.sqrt(bits))
-    guess = (turned @ signs.T) * scale + (away @ centre)[:, None] + centred
+    guess = (turned @ signs.T) * scale * distance[:, None] + (away @ centre)[:, None] + centred
     spread = length * np.sqrt(np.maximum(1 - fit ** 2, 0) / max(bits - 1, 1)) / fit
-    return guess, np.linalg.norm(away, axis=1)[:, None] * spread
+    return guess, distance[:, None] * spread
 
 
 def _matrix(column) -> np.ndarray:
@@ -112,8 +118,9 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, bits: int
     Equal vectors are one entry with its k + 1 smallest ids, so a vector that fills most
     of the table is coded and searched once. Blocks of vectors meet blocks of queries in
     one task for each pair of blocks, both of bounded size; a fixed set of queries thus
-    costs time in proportion to the vectors. The centre of the codes is the mean of
-    about 4096 vectors; it moves the bounds' width, not the scores.
+    costs time in proportion to the vectors. The centre of the codes is the median of
+    about 4096 vectors, which a few long ones do not move; it changes the bounds' width,
+    not the scores.
     """
     spark = vectors.sparkSession
     rows = vectors.select("vec_id", F.col("embedding").cast("array<double>").alias("vector"),
@@ -127,7 +134,7 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, bits: int
     rows = rows.where(F.size("vector") == size)
     share = max(1, n // _SAMPLE)
     sample = rows.where(F.pmod(F.xxhash64("vec_id", "vector"), F.lit(share)) == 0).select("vector").limit(2 * _SAMPLE).collect()
-    centre = np.mean([r.vector for r in sample], axis=0) if sample else np.zeros(size)
+    centre = np.median([r.vector for r in sample], axis=0) if sample else np.zeros(size)
     rotation = random_rotation(size, max(bits, -(-size // 8) * 8))
 
     def index(batches):
@@ -150,7 +157,8 @@ def nearest_vectors(vectors: DataFrame, is_query: Column, k: int = 20, bits: int
     named = map_arrow(rows.where("asked").select(F.col("vec_id").alias("query_id"), "vector"), name,
                       "query_id long, key binary, vector array<double>")
 
-    deal = lambda count: F.pmod(F.xxhash64("key"), F.lit(count))
+    # Both sides name a block by numbers of one type: Spark places an int and a long apart.
+    deal = lambda count: F.pmod(F.xxhash64("key"), F.lit(count)).cast("int")
     row_blocks, query_blocks = n // _ROWS + 1, asked // _ROWS + 1
     left = named.groupBy("key").agg(F.first("vector").alias("vector")).select(
         "key", "vector", deal(query_blocks).alias("q"), F.explode(F.sequence(F.lit(0), F.lit(row_blocks - 1))).alias("r"))

@@ -39,6 +39,25 @@ def test_small_table_with_odd_rows(spark, monkeypatch):
     assert search(spark, rows, 20) == plain(rows, 20)
 
 
+def test_blocks_meet_in_every_partition(spark, monkeypatch):
+    monkeypatch.setattr(neighbours, "_ROWS", 40)
+    rng = random.Random(4)
+    rows = [(i, [float(rng.randint(-9, 9)) for _ in range(4)], 0, None) for i in range(300)]
+    merging = "spark.sql.adaptive.coalescePartitions.enabled"
+    before = spark.conf.get(merging)
+    spark.conf.set(merging, "false")
+    try:
+        assert search(spark, rows) == plain(rows, 20)
+    finally:
+        spark.conf.set(merging, before)
+
+
+def test_very_long_and_very_short_vectors(spark):
+    rng = random.Random(5)
+    rows = [(i, [rng.randint(1, 9) * 2.0 ** (80 if i % 50 == 1 else -90) for _ in range(4)], 0, None) for i in range(300)]
+    assert search(spark, rows) == plain(rows, 20)
+
+
 def test_few_rows_and_empty_table(spark):
     rows = [(0, [1.0, 0.0, 0.0, 0.0], 0, None), (1, [2.0, 1.0, 0.0, 0.0], 0, None)]
     assert search(spark, rows) == [(0, 1, 1, 2.0)]
