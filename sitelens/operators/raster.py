@@ -273,11 +273,17 @@ def resample_partitions(attempts: DataFrame) -> int:
 
 def chip_pixels(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> DataFrame:
     """S × S red, green and blue chips of every attempt; NULL arrays and an error
-    when the scene lacks a band."""
-    chips = resample_attempts(attempts, tiles, size, with_pixels=True)
-    return (attempts.select(*ATTEMPT_KEYS, "error")
-            .join(chips, ATTEMPT_KEYS, "left")
-            .select(*ATTEMPT_KEYS, "red", "green", "blue", "error"))
+    when the scene lacks a band.
+
+    Attempts with an error are added as rows: a join would have Spark guess the size
+    of the chips, and it may send them all to the driver as its small side.
+    """
+    colours = [f.name for f in PIXEL_FIELDS]
+    chips = resample_attempts(attempts, tiles, size, with_pixels=True).select(
+        *ATTEMPT_KEYS, *colours, F.lit(None).cast("string").alias("error"))
+    failed = attempts.where(F.col("error").isNotNull()).select(
+        *ATTEMPT_KEYS, *(F.lit(None).cast("array<int>").alias(c) for c in colours), "error")
+    return chips.unionByName(failed)
 
 
 def attempt_scores(attempts: DataFrame, tiles: DataFrame, size: int = DEFAULT_CHIP_SIZE) -> DataFrame:
@@ -388,7 +394,7 @@ def chosen_chips(chosen: DataFrame, attempts: DataFrame, tiles: DataFrame,
     """
     picked = chosen_attempts(chosen, attempts)
     pixels = resample_attempts(picked, tiles, size, with_pixels=True)
-    return picked.join(pixels, ATTEMPT_KEYS).select(
+    return F.broadcast(picked).join(pixels, ATTEMPT_KEYS).select(
         *REQUEST_KEYS,
         F.lit(size).alias("size"),
         "epsg",
@@ -495,6 +501,6 @@ def clipped_chips(chosen: DataFrame, attempts: DataFrame, tiles: DataFrame,
                           "pixels")
     grouped = keys.join(stored, ["scene_id", "band", "tile_row", "tile_col"], "left")
     chips = grouped.groupBy(*ATTEMPT_KEYS).applyInPandas(_clipped_group(size), CLIPPED_CHIP_SCHEMA)
-    return picked.join(chips, ATTEMPT_KEYS).select(
+    return F.broadcast(picked).join(chips, ATTEMPT_KEYS).select(
         *REQUEST_KEYS, F.lit(size).alias("size"), "epsg",
         F.struct("x0", "y0", "dx", "dy").alias("transform"), "red", "green", "blue")

@@ -147,6 +147,20 @@ def test_selection_on_real_tiles(spark, small_dir):
     assert len({(r.site_id, r.period) for r in chosen}) == len(chosen)
 
 
+def test_chips_are_never_the_small_side_of_a_join(spark):
+    attempts = spark.createDataFrame(
+        [(1, "after", 1, 0, "a", 0.0, 0.0, 2.0, 2.0, 2, 2, None), (1, "after", 2, 0, "b", 0.0, 0.0, 2.0, 2.0, 2, 2, "missing band B02")],
+        "site_id long, period string, scene_rank int, step int, scene_id string, col_off double, row_off double, "
+        "width double, height double, tile_w int, tile_h int, error string")
+    tiles = spark.createDataFrame([("a", b, 0, 0, 2, 2, [n] * 4) for n, b in enumerate(raster.CHIP_BANDS, 5)],
+                                  "scene_id string, band string, tile_row int, tile_col int, width int, height int, pixels array<int>")
+    chips = raster.chip_pixels(attempts, tiles, 2)
+    got = sorted(tuple(r) for r in chips.collect())
+    assert got == [(1, "after", 1, 0, [5] * 4, [6] * 4, [7] * 4, None), (1, "after", 2, 0, None, None, None, "missing band B02")]
+    above, _ = chips._jdf.queryExecution().optimizedPlan().toString().split("FlatMapGroupsInPandas")
+    assert "Join" not in above
+
+
 def full_tiles(values):
     """2 × 2 tiles of 32 × 32 holding the 64 × 64 array ``values``."""
     return [(r, c, 32, 32, 32, 32, values[r * 32:(r + 1) * 32, c * 32:(c + 1) * 32].ravel())
