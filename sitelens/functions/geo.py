@@ -102,23 +102,33 @@ def haversine_miles(lat1: Column, lon1: Column, lat2: Column, lon2: Column,
     return F.lit(2.0 * radius) * F.asin(F.least(F.lit(1.0), F.sqrt(h)))
 
 
-def no_side_between(outline: Column, min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column) -> Column:
-    """Whether no side of a convex outline has the whole box beyond it.
+def outline_sides(outline: Column) -> Column:
+    """Sides of a convex outline, all in one direction: start (x, y) and run (dx, dy).
 
-    If their bounds overlap as well, box and outline have a point in common; borders
-    count. ``outline`` is an array of (x, y), closed or not, in either direction.
+    ``outline`` is an array of (x, y), closed or not, in either direction.
     """
     size = F.size(outline)
     sides = F.transform(outline, lambda a, i: F.struct(a.alias("a"), F.get(outline, (i + 1) % size).alias("b")))
     turn = F.aggregate(sides, F.lit(0.0), lambda sum_, s: sum_ + (s.a.x - outline[0].x) * (s.b.y - outline[0].y)
                        - (s.b.x - outline[0].x) * (s.a.y - outline[0].y))
-    way = F.signum(turn)
+    # An array of one value, so that the direction is found once and not for every side.
+    return F.flatten(F.transform(F.array(F.signum(turn)), lambda way: F.transform(sides, lambda s: F.struct(
+        s.a.x.alias("x"), s.a.y.alias("y"), ((s.b.x - s.a.x) * way).alias("dx"), ((s.b.y - s.a.y) * way).alias("dy")))))
+
+
+def box_reaches_sides(sides: Column, min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column) -> Column:
+    """``no_side_between`` for an outline whose ``outline_sides`` are kept as a column."""
+    return F.forall(sides, lambda s: (F.greatest(s.dx * (min_lat - s.y), s.dx * (max_lat - s.y))
+                                      + F.greatest(-s.dy * (min_lon - s.x), -s.dy * (max_lon - s.x))) >= 0)
+
 
-    def reaches_inside(s: Column) -> Column:
-        dx, dy = (s.b.x - s.a.x) * way, (s.b.y - s.a.y) * way
-        return (F.greatest(dx * (min_lat - s.a.y), dx * (max_lat - s.a.y))
-                + F.greatest(-dy * (min_lon - s.a.x), -dy * (max_lon - s.a.x))) >= 0
-    return F.forall(sides, reaches_inside)
+def no_side_between(outline: Column, min_lon: Column, min_lat: Column, max_lon: Column, max_lat: Column) -> Column:
+    """Whether no side of a convex outline has the whole box beyond it.
+
+    If their bounds overlap as well, box and outline have a point in common; borders
+    count. ``outline`` is an array of (x, y), closed or not, in either direction.
+    """
+    return box_reaches_sides(outline_sides(outline), min_lon, min_lat, max_lon, max_lat)
 
 
 # --------------------------------------------------------------------------

@@ -11,19 +11,21 @@ from __future__ import annotations
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from sitelens.functions.geo import outline_sides
 from sitelens.operators.scenes import scene_matches
 from sitelens.sources.wkb import with_rings
 
 
 def scene_outlines(footprints: DataFrame) -> DataFrame:
-    """``scene_id``, the corners of its outline and their bounds.
+    """``scene_id``, the sides of its outline and its bounds.
 
     Footprints are convex polygons of one ring. An item listed twice keeps one outline.
     """
     rings = with_rings(footprints.where(F.col("geometry").isNotNull()).select("scene_id", "geometry"))
     ring = rings.select("scene_id", F.col("rings")[0].alias("ring")).dropDuplicates(["scene_id"])
+    corners = F.arrays_zip(F.col("ring.lon").alias("x"), F.col("ring.lat").alias("y"))
     return ring.select(
-        "scene_id", F.arrays_zip(F.col("ring.lon").alias("x"), F.col("ring.lat").alias("y")).alias("outline"),
+        "scene_id", outline_sides(corners).alias("sides"),
         F.array_min("ring.lon").alias("min_lon"), F.array_min("ring.lat").alias("min_lat"),
         F.array_max("ring.lon").alias("max_lon"), F.array_max("ring.lat").alias("max_lat"))
 
@@ -36,4 +38,4 @@ def footprint_scene_search(requests: DataFrame, usable: DataFrame, footprints: D
     without an outline match nothing.
     """
     placed = usable.drop("min_lon", "min_lat", "max_lon", "max_lat").join(scene_outlines(footprints), "scene_id")
-    return scene_matches(requests, placed, outline="outline")
+    return scene_matches(requests, placed, sides="sides")

@@ -18,7 +18,7 @@ import datetime as _dt
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from sitelens.functions.geo import METRES_PER_DEGREE, aoi_buffer_m, no_side_between
+from sitelens.functions.geo import METRES_PER_DEGREE, aoi_buffer_m, box_reaches_sides
 from sitelens.functions.text import site_slug
 from sitelens.operators.cleaning import CLEAN_SITES_SQL, with_acres
 from sitelens.operators.proximity import in_every_split, split_cells
@@ -127,18 +127,18 @@ DEFAULT_KEY_SCENES = 50_000
 
 def scene_matches(requests: DataFrame, scenes: DataFrame,
                   cell_deg: float = SEARCH_CELL_DEG, periods=PERIODS,
-                  key_scenes: int = DEFAULT_KEY_SCENES, outline: str | None = None) -> DataFrame:
+                  key_scenes: int = DEFAULT_KEY_SCENES, sides: str | None = None) -> DataFrame:
     """Request-scene pairs whose boxes overlap and whose time is in the window.
 
-    ``outline`` names a column of ``scenes`` with the corners of a convex polygon that
-    must meet the request's box, too.
+    ``sides`` names a column of ``scenes`` with the sides (``outline_sides``) of a convex
+    polygon that must meet the request's box, too.
 
     ``requests`` carries site_id, period, window_start, window_end and the box;
     ``scenes`` is usable_scenes. Scenes outside every window never enter the join.
     A (period, cell) is dealt over one join key for every ``key_scenes`` of its
     scenes, with its requests repeated for each key.
     """
-    sc = (with_periods(scenes.select("scene_id", "datetime", "cloud_cover", "epsg", *([outline] if outline else []),
+    sc = (with_periods(scenes.select("scene_id", "datetime", "cloud_cover", "epsg", *([sides] if sides else []),
                                      F.col("min_lon").alias("s_min_lon"),
                                      F.col("min_lat").alias("s_min_lat"),
                                      F.col("max_lon").alias("s_max_lon"),
@@ -161,8 +161,8 @@ def scene_matches(requests: DataFrame, scenes: DataFrame,
     corner_lat = F.greatest(F.col("s_min_lat"), F.col("min_lat"))
     own_cell = ((F.floor(corner_lon / cell_deg).cast("long") == F.col("cell.cx"))
                 & (F.floor(corner_lat / cell_deg).cast("long") == F.col("cell.cy")))
-    if outline:
-        overlap &= no_side_between(F.col(outline), *(F.col(c) for c in ("min_lon", "min_lat", "max_lon", "max_lat")))
+    if sides:
+        overlap &= box_reaches_sides(F.col(sides), *(F.col(c) for c in ("min_lon", "min_lat", "max_lon", "max_lat")))
     return (rq.join(sc, ["period", "cell", "split"])
             .where(overlap & own_cell)
             .select("site_id", "period", "scene_id", "datetime", "cloud_cover", "epsg"))

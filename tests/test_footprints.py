@@ -66,3 +66,12 @@ def test_search_equals_all_pairs(spark, small_dir):
                  if r.window_start <= t < r.window_end and abs(outline[s][0][1] - r.lat) < 1 and meets(outline[s], box)}
     assert len(rows) == len(got) and got == want
     assert got != {(r.site_id, r.period, r.scene_id) for r in scenes.scene_matches(requests, usable).collect()}
+
+
+def test_sides_are_derived_before_scenes_meet_boxes(spark, tiny_dir):
+    search = footprints.footprint_scene_search(
+        scenes.site_requests(clean_sites(read_sites_raw(spark, tiny_dir))), scenes.usable_scenes(read_scenes(spark, tiny_dir)),
+        read_scene_footprints(spark, tiny_dir))
+    plan = search._jdf.queryExecution().optimizedPlan().toString().splitlines()
+    tests = [line for line in plan if "forall(" in line]
+    assert tests and not any("aggregate(" in line or "transform(" in line for line in tests)
