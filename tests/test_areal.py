@@ -6,6 +6,7 @@ import struct
 import numpy as np
 import pytest
 
+from sitelens.functions import disc
 from sitelens.functions.disc import densified, rings_in_discs
 from sitelens.functions.geo import EARTH_RADIUS_MILES
 from sitelens.operators.areal import areal_proximity
@@ -80,6 +81,17 @@ def test_wholly_inside_counts_in_full_and_dateline():
     assert inside[0, 0] * EARTH_RADIUS_MILES ** 2 == pytest.approx(math.pi, rel=.1)
 
 
+def test_only_wanted_distances_are_cut(monkeypatch):
+    ring, lon, lat = densified([(0, 0, np.array([0.0, 0.1, 0.1, 0.0]), np.array([0.0, 0.0, 0.1, 0.1]))], 4.0)
+    sides, swept = [], disc._swept
+    monkeypatch.setattr(disc, "_swept", lambda ax, *rest: sides.append(len(ax)) or swept(ax, *rest))
+    place = np.array([len(ring)]), ring, lon, lat, np.zeros(1), np.zeros(1), (1, 3, 5, 10)
+    every, whole = rings_in_discs(*place)
+    some, same = rings_in_discs(*place, np.array([[False, True, False, False]]))
+    assert some[0].tolist() == [0, every[0, 1], 0, 0] and whole == same
+    assert sides[4:] == [0, len(ring), 0, 0]
+
+
 def test_bands_against_whole_zones(spark, tiny_dir):
     """Within ten miles both ways of counting agree roughly, and bands only grow."""
     areal = {r.site_id: tuple(r)[1:] for r in queries.areal_proximity(spark, tiny_dir).collect()}
